@@ -1,0 +1,51 @@
+"""Small files on any file system that Spark can write to, through Hadoop's API."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The files under one root folder. All paths are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(root).getFileSystem(settings)
+
+    def exists(self, path: str = "") -> bool:
+        return self._files.exists(self._resolve(path))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._resolve(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file that appears complete or not at all."""
+        draft = self._resolve(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._files.rename(draft, self._resolve(path)):
+            raise FileExistsError(f"{self._root}/{path} was written by another job")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._resolve(pattern)) or []
+
+    def _resolve(self, path: str):
+        return self._hadoop_path(f"{self._root}/{path}")
