@@ -22,6 +22,7 @@ REPORTS = {
     LEADERBOARD: (messages.leaderboard_messages, ("builders",)),
     ORG_SHARE: (messages.org_share_messages, ("builders", "aliases")),
 }
+SQL_TABLES = ("deliveries", "builders", "aliases", "block_profits")
 
 
 def publish_reports(
@@ -90,7 +91,7 @@ def publish_sql_report(
     report: str,
     title: str,
     statement: str,
-    tables: Sequence[str] = ("deliveries", "builders", "aliases", "block_profits"),
+    tables: Sequence[str] = SQL_TABLES,
     as_of: datetime | None = None,
 ) -> None:
     """Publish the rows of a Spark SQL query over `tables` as the message of one more report.

@@ -11,20 +11,31 @@ MAX_SALTS = 8192
 MAX_BROADCAST_INTERVAL_HOURS = 500_000
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """(key, n_salts) for the busiest keys: into how many parts `lookup` should split each.
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a plan reads is within the session's broadcast threshold.
+
+    This runs no job. Inputs of unknown size, such as database tables, are never small.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return n_bytes <= settings.autoBroadcastJoinThreshold()
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """(key, n_salts) for the busiest keys: into how many parts a join should split each.
 
     There are at most `MAX_HOT_KEYS`, so the result can always be broadcast, and a key that is
     left out holds no more than one in `MAX_HOT_KEYS` of the rows.
     """
     return (
-        rows.where(F.isnotnull(key))
+        rows.where(f"{key} IS NOT NULL")
         .groupBy(key)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > rows_per_salt)
-        .orderBy(F.desc("n_rows"), key)
+        .count()
+        .where(f"count > {ROWS_PER_SALT}")
+        .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(n_rows / {rows_per_salt}), {MAX_SALTS}) AS n_salts")
+        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS n_salts")
     )
 
 
@@ -33,20 +44,39 @@ def lookup(
 ) -> DataFrame:
     """Left-join a `table` of any size to `rows` in which a few keys may dominate.
 
-    The rows of a hot key are salted by a hash of `spread_by`, which should differ between them,
-    and only that key's `table` rows are repeated for each salt. The salt depends on nothing but
-    the row, so retried tasks give the same result. Pass `hot_keys` where they can be found more
-    cheaply than by reading `rows` twice; they affect speed alone.
+    Unless `rows` is small, the rows of a hot key are salted by a hash of `spread_by`, which should
+    differ between them, and only that key's `table` rows are repeated for each salt. Pass
+    `hot_keys` where they can be found more cheaply than by reading `rows` twice; they affect
+    speed alone.
     """
-    hot_keys = F.broadcast(find_hot_keys(rows, key) if hot_keys is None else hot_keys)
+    if is_small(rows):
+        return rows.join(table, key, "left")
+    hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    salted, repeated = _salt(rows, hot_keys, key, spread_by), _repeat(table, hot_keys, key)
+    return salted.join(repeated, [key, "salt"], "left").drop("salt", "n_salts")
+
+
+def fan_out(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The mirror of `lookup`: a left join in which a few keys may dominate the right side."""
+    if is_small(entries):
+        return rows.join(entries, key, "left")
+    hot_keys = find_hot_keys(entries, key)
+    salted = _salt(entries, hot_keys, key, spread_by).withColumn("matched", F.lit(True))
+    joined = _repeat(rows, hot_keys, key).join(salted, [key, "salt"], "left")
+    # A hot key certainly has matches, so a salt that happens to have none must give no row.
+    return joined.where("matched OR n_salts IS NULL").drop("salt", "n_salts", "matched")
+
+
+def _salt(rows: DataFrame, hot_keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Spread hot and null keys. The salt depends on the row alone, so retried tasks agree."""
     n_salts = f"if({key} IS NULL, {MAX_SALTS}, coalesce(n_salts, 1))"
-    salted = rows.join(hot_keys, key, "left").select(
-        *rows.columns, F.expr(f"pmod(xxhash64({spread_by}), {n_salts}) AS salt")
-    )
-    repeated = table.join(hot_keys, key, "left").select(
-        *table.columns, F.expr("explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt")
-    )
-    return salted.join(repeated, [key, "salt"], "left").drop("salt")
+    marked = rows.join(F.broadcast(hot_keys), key, "left")
+    return marked.selectExpr(*rows.columns, f"pmod(xxhash64({spread_by}), {n_salts}) AS salt")
+
+
+def _repeat(rows: DataFrame, hot_keys: DataFrame, key: str) -> DataFrame:
+    marked = rows.join(F.broadcast(hot_keys), key, "left")
+    return marked.selectExpr("*", "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt")
 
 
 def join_intervals(
@@ -57,7 +87,8 @@ def join_intervals(
     Intervals are cut into clock hours, which turns the range condition into an equi-join. They
     are broadcast if a count shows that they are few, and shuffled by hour otherwise.
     """
-    hours = intervals.withColumn("hour", F.explode(F.sequence(HOURS.floor(start), HOURS.floor(end))))
+    touched = F.sequence(HOURS.floor(start), HOURS.floor(end))
+    hours = intervals.withColumn("hour", F.explode(touched))
     if hours.count() <= MAX_BROADCAST_INTERVAL_HOURS:
         hours = F.broadcast(hours)
     return (

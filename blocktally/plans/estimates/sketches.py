@@ -72,6 +72,8 @@ def heavy_builders(
             F.expr(f"approx_top_k_accumulate(builder_pubkey, {tracked}) AS sketch"),
             F.count("*").alias("n_rows"),
         )
+        # One group rather than none, because Spark fails on combining no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_reported}) AS leaders"),
             F.sum("n_rows").alias("total"),

@@ -100,7 +100,7 @@ def attribute_orgs(
     if examples.isEmpty():
         scored = keys.selectExpr("*", "string(NULL) AS predicted_org", "double(NULL) AS confidence")
     else:
-        model = train(examples)
-        model.save(model_path)
-        scored = score(model, keys)
+        train(examples).save(model_path)
+        # Unlike a freshly fitted model, the saved one has no training summary to ship to tasks.
+        scored = score(PipelineModel.load(model_path), keys)
     return scored.select("builder_pubkey", "known_org", "held_out", "predicted_org", "confidence")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import REPORT_ENDS
+from blocktally.operators.joins import fan_out, lookup
 from blocktally.operators.ranking import latest
 from blocktally.operators.sequences import with_next_time
 from blocktally.plans.registry.orgs import registered, with_org
@@ -19,7 +20,7 @@ _PROBLEM = """
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
-    """The edits that can be applied: (builder_pubkey, change_id, changed_at, deleted, description)."""
+    """(builder_pubkey, change_id, changed_at, deleted, description) for the usable edits."""
     return changes.where(f"{_PROBLEM} IS NULL").selectExpr(
         "builder_pubkey",
         "change_id",
@@ -49,13 +50,11 @@ def apply_changes(builders: DataFrame, changes: DataFrame) -> DataFrame:
         builders = builders.selectExpr("*", "CAST(NULL AS timestamp) AS changed_at")
     columns = ("builder_pubkey", "description", "changed_at")
     decisive = last_changes(valid_changes(changes))
-    untouched = (
-        builders.where("builder_pubkey IS NOT NULL")
-        .select(*columns)
-        .distinct()
-        .join(decisive, "builder_pubkey", "left_anti")
-    )
-    return untouched.unionByName(decisive.where("NOT deleted").select(*columns))
+    entries = builders.where("builder_pubkey IS NOT NULL").select(*columns).distinct()
+    edited_keys = decisive.select("builder_pubkey", "change_id")
+    untouched = lookup(entries, edited_keys, "builder_pubkey", spread_by="description")
+    untouched = untouched.where("change_id IS NULL").select(*columns)
+    return untouched.union(decisive.where("NOT deleted").select(*columns))
 
 
 def registry_history(builders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -73,7 +72,8 @@ def registry_history(builders: DataFrame, changes: DataFrame) -> DataFrame:
         .select("builder_pubkey", "change_id", "description", "valid_from", "valid_to")
     )
     first_edits = valid.groupBy("builder_pubkey").agg(F.min("changed_at").alias("valid_to"))
-    original = registered(builders).distinct().join(first_edits, "builder_pubkey", "left")
+    snapshot = registered(builders).distinct()
+    original = lookup(snapshot, first_edits, "builder_pubkey", spread_by="description")
     return edited.unionByName(original, allowMissingColumns=True)
 
 
@@ -81,19 +81,18 @@ def historic_org_blocks(
     daily_counts: DataFrame, builders: DataFrame, aliases: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """(report_end, org, blocks), with keys labelled as the registry stood at each `report_end`."""
-    snapshot = registered(builders).distinct()
-    snapshot = snapshot.toDF("snapshot_key", "snapshot_description")
-    still_unedited = F.expr("builder_pubkey = snapshot_key AND edit IS NULL")
-    described = (
-        _with_edit_in_force(daily_counts.where("builder_pubkey IS NOT NULL"), changes)
-        .join(snapshot, still_unedited, "left")
-        .selectExpr(
-            "report_end",
-            "builder_pubkey",
-            "blocks",
-            "coalesce(edit.description, snapshot_description) AS description",
-            "coalesce(NOT edit.deleted, snapshot_key IS NOT NULL) AS is_registered",
-        )
+    counts = _with_edit_in_force(daily_counts.where("builder_pubkey IS NOT NULL"), changes)
+    # Snapshot rows hold for a key only while it is unedited, so that is part of what must match.
+    counts = counts.selectExpr("*", "struct(builder_pubkey, edit IS NULL AS unedited) AS state")
+    snapshot = registered(builders).distinct().selectExpr(
+        "struct(builder_pubkey, true AS unedited) AS state", "description", "true AS in_snapshot"
+    )
+    described = fan_out(counts, snapshot, "state", spread_by="description").selectExpr(
+        "report_end",
+        "builder_pubkey",
+        "blocks",
+        "coalesce(edit.description, description) AS description",
+        "coalesce(NOT edit.deleted, in_snapshot, false) AS is_registered",
     )
     return (
         with_org(described, aliases)

@@ -19,11 +19,9 @@ def alias_chain_blocks(deliveries: DataFrame, builders: DataFrame, aliases: Data
     null `hops`.
     """
     chains = follow_chains(aliases.selectExpr("description AS name", "alias_org AS target"))
+    named = builders.select("builder_pubkey", "description").where("description != ''").distinct()
     entries = checkpoint(
-        builders.select("builder_pubkey", "description")
-        .where("description != ''")
-        .distinct()
-        .join(count_by_builder(deliveries), "builder_pubkey", "left")
+        lookup(named, count_by_builder(deliveries), "builder_pubkey", spread_by="description")
         .join(chains.withColumnRenamed("name", "description"), "description", "left")
         .selectExpr(
             "builder_pubkey",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import label_source, org_label
+from blocktally.operators.joins import fan_out
 
 
 def registered(builders: DataFrame) -> DataFrame:
@@ -57,7 +58,11 @@ def primary_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def credit_to_orgs(counts: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Repeat each count for every `org` that `orgs` gives its key; unknown keys get a null one."""
+    return fan_out(counts, orgs.select("builder_pubkey", "org"), "builder_pubkey", spread_by="org")
+
+
 def blocks_by_org(counts: DataFrame, orgs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(*by, org, blocks): counts per key added up by organisation; unknown keys under null."""
-    labelled = counts.join(orgs.select("builder_pubkey", "org"), "builder_pubkey", "left")
-    return labelled.groupBy(*by, "org").agg(F.sum("blocks").alias("blocks"))
+    return credit_to_orgs(counts, orgs).groupBy(*by, "org").agg(F.sum("blocks").alias("blocks"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.times import DAY, EPOCH, HOUR, Ticks, TimeWindow, instant, report_end_on
 from blocktally.operators.counting import count_by_builder, with_report_end
+from blocktally.operators.fence import fence
 from blocktally.rules import LOOKBACK, REPORT_HOUR
 
 
@@ -49,7 +50,7 @@ def daily_counts(
         first_end = report_end_on(first_day, hour)
         deliveries = deliveries.where(F.col("inserted_at") >= instant(first_end - DAY))
         wanted &= F.col("report_end") >= instant(first_end)
-    return count_by_builder(with_report_end(deliveries, ends).where(wanted), ["report_end"])
+    return fence(count_by_builder(with_report_end(deliveries, ends).where(wanted), ["report_end"]))
 
 
 def _newest_day(deliveries: DataFrame, ends: Ticks) -> date | None:

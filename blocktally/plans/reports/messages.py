@@ -9,7 +9,7 @@ from blocktally.functions.times import utc_date
 from blocktally.operators.counting import count_by_builder, with_total
 from blocktally.operators.ranking import most_first, top_k
 from blocktally.operators.text_table import render_table
-from blocktally.plans.registry.orgs import memberships
+from blocktally.plans.registry.orgs import credit_to_orgs, memberships
 from blocktally.plans.reports import leaderboards, shares
 from blocktally.rules import LEADERBOARD, LEADERBOARD_SIZE, ORG_SHARE, TITLES
 
@@ -50,8 +50,9 @@ def org_digests(
     deliveries: DataFrame, builders: DataFrame, aliases: DataFrame, k: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """(org, table_text): for every organisation, a table of its `k` busiest keys of all time."""
-    keys = count_by_builder(deliveries).join(memberships(builders, aliases), "builder_pubkey")
-    listed = top_k(keys, most_first("blocks", "builder_pubkey"), k, ["org"])
+    keys = credit_to_orgs(count_by_builder(deliveries), memberships(builders, aliases))
+    named = keys.where("org IS NOT NULL")
+    listed = top_k(named, most_first("blocks", "builder_pubkey"), k, ["org"])
     return render_table(listed, ["builder_pubkey", "blocks"], ["org"])
 
 

@@ -16,7 +16,13 @@ from blocktally.operators.counting import (
     with_total,
 )
 from blocktally.operators.ranking import most_first, top_k
-from blocktally.plans.registry.orgs import blocks_by_org, memberships, primary_orgs, resolve_orgs
+from blocktally.plans.registry.orgs import (
+    blocks_by_org,
+    credit_to_orgs,
+    memberships,
+    primary_orgs,
+    resolve_orgs,
+)
 from blocktally.plans.reports.counts import daily_counts, window_counts
 from blocktally.rules import LOOKBACK, ORG_REPORT_SIZE
 
@@ -163,11 +169,8 @@ def org_top_builders(
     counts: DataFrame, builders: DataFrame, aliases: DataFrame, k: int = 3
 ) -> DataFrame:
     """Each organisation's `k` busiest keys in one window, then one row for its other keys."""
-    keys = (
-        counts.where("builder_pubkey IS NOT NULL")
-        .join(memberships(builders, aliases), "builder_pubkey", "left")
-        .selectExpr("org", "builder_pubkey", "1L AS n_keys", "blocks")
-    )
+    keys = credit_to_orgs(counts.where("blocks > 0"), memberships(builders, aliases))
+    keys = keys.selectExpr("org", "builder_pubkey", "1L AS n_keys", "blocks")
     listed = top_k(keys, most_first("blocks", "builder_pubkey"), k, ["org"])
     others = (
         keys.select("org", "n_keys", "blocks")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions import labels, shares
 from blocktally.operators import counting
+from blocktally.operators.joins import fan_out
 from blocktally.operators.text_table import render_table
 from blocktally.plans import EXAMPLE_AS_OF
 from blocktally.plans.registry import orgs
@@ -95,9 +96,11 @@ def count_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidates for each day's leaderboard: qualifying keys with their registry rows."""
-    builders = Folder(spark, data_dir).table("builders")
-    return count_threshold(spark, data_dir).join(builders, "builder_pubkey", "left")
+    """Each day's qualifying keys with their descriptions, and the places that each would take."""
+    registry = orgs.registered(Folder(spark, data_dir).table("builders"))
+    entries = registry.groupBy("builder_pubkey", "description").agg(F.count("*").alias("n_places"))
+    candidates = fan_out(count_threshold(spark, data_dir), entries, "builder_pubkey", "description")
+    return candidates.fillna({"n_places": 1})
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +147,7 @@ def abbreviate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts with every organisation they are credited to; null for unknown keys."""
-    resolved = _orgs(spark, data_dir).select("builder_pubkey", "org")
-    return _counts(spark, data_dir).drop("n_rows").join(resolved, "builder_pubkey", "left")
+    return orgs.credit_to_orgs(_counts(spark, data_dir).drop("n_rows"), _orgs(spark, data_dir))
 
 
 def sum_by_org(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.functions.times import TimeWindow
+from blocktally.sources.inline import alias_table
 from blocktally.sources.schemas import column_types
 
 REPORT_COLUMNS = ("builder_pubkey", "inserted_at")
@@ -20,20 +23,33 @@ class Source(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._alias_pairs: Mapping[str, str] | None = None
 
     @abstractmethod
     def _scan(self, table: str, types: Mapping[str, str]) -> DataFrame:
         """The stored table. It may have more columns than `types`, and other types."""
 
+    def with_aliases(self, pairs: Mapping[str, str]) -> Self:
+        """This source with the caller's (description, organisation) pairs as its `aliases`."""
+        source = copy(self)
+        source._alias_pairs = pairs
+        return source
+
     def table(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
         """An input table with its declared types. Only the `columns` asked for must exist."""
         types = column_types(table, columns)
+        if table == "aliases" and self._alias_pairs is not None:
+            return alias_table(self.spark, self._alias_pairs).select(*types)
         return conform(self._scan(table, types), table, types)
 
     def tables(self, *tables: str) -> list[DataFrame]:
         """Several input tables, in the order given."""
         return [self.table(table) for table in tables]
 
+    def uninspected(self, table: str) -> DataFrame:
+        """Any table as it is stored, for jobs that do not care about its columns."""
+        return self._scan(table, {})
+
     def deliveries_in(
         self, window: TimeWindow, columns: Sequence[str] = REPORT_COLUMNS
     ) -> DataFrame:
@@ -70,8 +86,14 @@ def conform(stored: DataFrame, table: str, types: Mapping[str, str]) -> DataFram
     found = require_columns(stored, table, types)
 
     def value(name: str) -> str:
-        if found[name] == "timestamp_ntz":
-            return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name}))"
-        return f"CAST({name} AS {types[name]})"
+        if found[name] == types[name]:
+            return name
+        if found[name] == "timestamp_ntz" and not _in_utc(stored.sparkSession):
+            return f"CAST(concat(string({name}), 'Z') AS timestamp) AS {name}"
+        return f"CAST({name} AS {types[name]}) AS {name}"
+
+    return stored.selectExpr(*map(value, types))
+
 
-    return stored.selectExpr(*(f"{value(name)} AS {name}" for name in types))
+def _in_utc(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from blocktally.functions.notices import notice_in, read_envelope, valid_id, valid_key, valid_time
+from blocktally.operators.fence import fence
 
 NOTICE_COLUMNS = ("delivery_id", "builder_pubkey", "inserted_at")
 
@@ -33,7 +34,6 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{_STATUS} AS status")
     )
-    fields = ", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in NOTICE_COLUMNS)
-    # Filters are not pushed through a generator. Through a plain projection they would be, and
-    # would parse the line again for every mention of a field.
-    return checked.selectExpr(*feed.columns, f"inline(array(struct(status, {fields})))")
+    fields = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in NOTICE_COLUMNS)
+    # A filter that was pushed down would parse the line again for every mention of a field.
+    return fence(checked.selectExpr(*feed.columns, "status", *fields))

@@ -14,7 +14,10 @@ from blocktally.catalogue import Query
 def specification(query: Query) -> str | None:
     """The complete statement of a query, over views named after the input tables."""
     statement = files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_definitions(statement.read_text()) if statement.is_file() else None
+
+
+def with_shared_definitions(statement: str) -> str:
+    """A statement that may use the definitions of `shared.sql`, made complete."""
     shared = files("blocktally") / "shared.sql"
-    return f"{shared.read_text()}SELECT * FROM (\n{statement.read_text()})"
+    return f"{shared.read_text()}SELECT * FROM (\n{statement})"
