@@ -26,7 +26,9 @@ def read_envelope(line: str) -> Column:
     parsed as the first item of a list that ends in a seal, the line's own hash. The seal comes
     out as the second item only if the line was exactly one value.
     """
-    text = F.concat(F.lit('{"items":['), line, F.lit(',{"seal":"'), _seal(line), F.lit('"}]}'))
+    # The parser would hand a bare -0 on as '0', which passes for digits.
+    value = F.regexp_replace(line, r"-0(?=[\s,}])", "-1")
+    text = F.concat(F.lit('{"items":['), value, F.lit(',{"seal":"'), _seal(line), F.lit('"}]}'))
     return F.from_json(text, _ENVELOPE, _STRICT_JSON)
 
 

@@ -30,8 +30,8 @@ def publish_reports(
     outbox: Outbox,
     as_of: datetime | None = None,
     reports: Sequence[str] = tuple(REPORTS),
-) -> None:
-    """Publish the reports of the day up to `as_of` (default now), replacing earlier versions.
+) -> DataFrame:
+    """Publish the reports of the day up to `as_of` (default now), and return that day's messages.
 
     The deliveries are counted once, so the reports agree with each other. From there they run side
     by side, and one that fails does not stop the other; failures are raised together at the end.
@@ -51,6 +51,7 @@ def publish_reports(
         }
     if failures := {report: run.exception() for report, run in runs.items() if run.exception()}:
         raise ExceptionGroup(f"Could not publish {', '.join(failures)}", list(failures.values()))
+    return outbox.read().where(F.col("report_date") == window.end.date())
 
 
 def due_date(now: datetime) -> date | None:

@@ -58,8 +58,8 @@ TOP_EARNERS = """
 def daily_stats_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one day's two reports as messages."""
     outbox = Outbox(spark, new_folder(spark, "outbox"))
-    publishing.publish_reports(Folder(spark, data_dir), outbox, EXAMPLE_AS_OF)
-    return outbox.read().drop("window_rows")
+    messages = publishing.publish_reports(Folder(spark, data_dir), outbox, EXAMPLE_AS_OF)
+    return messages.drop("window_rows")
 
 
 def daily_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Following links of any length in a logarithmic number of passes.
 
-Every pass ends in a checkpoint, which keeps plans short and lets the job survive lost executors.
+Checkpoints between passes keep plans short and let a job survive lost executors.
 """
 
 from collections.abc import Iterator
@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.operators.joins import find_hot_keys, lookup
-from blocktally.workspace import checkpoint, checkpoint_measuring
+from blocktally.operators.joins import find_hot_keys, is_small, lookup
+from blocktally.workspace import checkpoint
 
+DOUBLINGS_PER_CHECKPOINT = 3
 MAX_EDGES_PER_TASK = 200_000
 
 
@@ -19,35 +20,38 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """Follow (name, target) links, one per name, to their end: (name, final, hops).
 
     `final` is the first name that has no link. If the path runs into a loop instead, it is the
-    loop's least name and `hops` is null. Each pass doubles the distance covered from every name.
+    loop's least name and `hops` is null.
+
+    Each pass doubles the distance covered from every name. Once that exceeds the number of links,
+    every path has either ended or been all the way around its loop.
     """
     paths = links.selectExpr(
         "name", "target AS reached", "1L AS hops", "target AS least_seen", "false AS ended"
     )
-    n_open, distance = None, 1
-    while True:
-        before, distance = n_open, 2 * distance
-        paths, n_open = checkpoint_measuring(_double(paths), F.expr("count_if(NOT ended)"))
-        # If no path ended in this pass, the rest never will; and once they have covered as many
-        # links as there are open names, each has been all the way around its loop.
-        if n_open == 0 or (n_open == before and distance >= n_open):
-            break
-    loops = paths.where("NOT ended").selectExpr("name AS reached", "least_seen AS least_in_loop")
-    return paths.join(loops, "reached", "left").selectExpr(
-        "name", "if(ended, reached, least_in_loop) AS final", "if(ended, int(hops), NULL) AS hops"
+    small = is_small(links)
+    for n_passes in range(1, links.count().bit_length() + 1):
+        paths = _with_onward_path(paths, small).selectExpr(
+            "name",
+            "coalesce(onward.reached, reached) AS reached",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "least(least_seen, onward.least_seen) AS least_seen",
+            "coalesce(onward.ended, true) AS ended",
+        )
+        if n_passes % DOUBLINGS_PER_CHECKPOINT == 0:
+            paths = checkpoint(paths)
+    return checkpoint(
+        _with_onward_path(paths, small).selectExpr(
+            "name",
+            "if(ended, reached, onward.least_seen) AS final",
+            "if(ended, int(hops), NULL) AS hops",
+        )
     )
 
 
-def _double(paths: DataFrame) -> DataFrame:
-    """Extend each path by the path that starts at the name it has reached."""
+def _with_onward_path(paths: DataFrame, small: bool) -> DataFrame:
+    """Add to each path the `onward` one that starts at the name it has reached."""
     onward = paths.selectExpr("name AS reached", "struct(*) AS onward")
-    return paths.join(onward, "reached", "left").selectExpr(
-        "name",
-        "coalesce(onward.reached, reached) AS reached",
-        "hops + coalesce(onward.hops, 0) AS hops",
-        "least(least_seen, onward.least_seen) AS least_seen",
-        "coalesce(onward.ended, true) AS ended",
-    )
+    return paths.join(F.broadcast(onward) if small else onward, "reached", "left")
 
 
 def connected_components(
@@ -63,11 +67,11 @@ def connected_components(
     left once a count shows at most `max_edges_per_task` edges is finished in one task.
     """
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    edges, n_edges = _store_edges(both_ways)
+    edges = _store_edges(both_ways)
     merges = []
-    while n_edges > max_edges_per_task:
+    while edges.count() > max_edges_per_task:
         merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges, n_edges = _store_edges(_contract(edges, merges[-1]))
+        edges = _store_edges(_contract(edges, merges[-1]))
     components = checkpoint(_finish_in_one_task(edges))
     for leaders in reversed(merges):
         of_leaders = components.withColumnRenamed("node", "leader")
@@ -79,8 +83,8 @@ def connected_components(
     return components
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    return checkpoint_measuring(edges.where("node != neighbour").distinct(), F.count("*"))
+def _store_edges(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.where("node != neighbour").distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -22,6 +22,15 @@ def is_small(rows: DataFrame) -> bool:
     return n_bytes <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it `is_small`, and leave it to be shuffled otherwise.
+
+    Spark's own estimate of a table that was itself joined is the product of the two sizes, so it
+    would shuffle both sides before finding out.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """(key, n_salts) for the busiest keys: into how many parts a join should split each.
 
@@ -44,11 +53,13 @@ def lookup(
 ) -> DataFrame:
     """Left-join a `table` of any size to `rows` in which a few keys may dominate.
 
-    Unless `rows` is small, the rows of a hot key are salted by a hash of `spread_by`, which should
-    differ between them, and only that key's `table` rows are repeated for each salt. Pass
-    `hot_keys` where they can be found more cheaply than by reading `rows` twice; they affect
-    speed alone.
+    A small `table` is broadcast. If neither side is small, the rows of a hot key are salted by a
+    hash of `spread_by`, which should differ between them, and only that key's `table` rows are
+    repeated for each salt. Pass `hot_keys` where they can be found more cheaply than by reading
+    `rows` twice; they affect speed alone.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, "left")
     if is_small(rows):
         return rows.join(table, key, "left")
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
@@ -59,7 +70,7 @@ def lookup(
 def fan_out(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The mirror of `lookup`: a left join in which a few keys may dominate the right side."""
     if is_small(entries):
-        return rows.join(entries, key, "left")
+        return rows.join(F.broadcast(entries), key, "left")
     hot_keys = find_hot_keys(entries, key)
     salted = _salt(entries, hot_keys, key, spread_by).withColumn("matched", F.lit(True))
     joined = _repeat(rows, hot_keys, key).join(salted, [key, "salt"], "left")

@@ -15,7 +15,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty strings, distinct values and longest text of every column in the main tables."""
     source = Folder(spark, data_dir)
     names = ("deliveries", "builders", "aliases", "block_profits")
-    return sources.profile({name: source.table(name) for name in names})
+    return sources.profile({name: source.uninspected(name) for name in names})
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.shares import percent
 from blocktally.operators.counting import with_total
-from blocktally.plans.registry.orgs import blocks_by_org, primary_orgs
+from blocktally.plans.registry.orgs import with_primary_org
 
 ONE_IN = 10
 
@@ -31,7 +31,8 @@ def estimate_org_share(
 ) -> DataFrame:
     """(org, sample_blocks, est_blocks, est_pct). Null and unknown keys form the null org."""
     counts = sample.groupBy("builder_pubkey").agg(F.sum("copies").alias("n_rows"))
-    orgs = blocks_by_org(counts.withColumnRenamed("n_rows", "blocks"), primary_orgs(builders, aliases))
+    labelled = with_primary_org(counts, builders, aliases)
+    orgs = labelled.groupBy("org").agg(F.sum("n_rows").alias("blocks"))
     return with_total(orgs, counts).select(
         "org",
         F.col("blocks").alias("sample_blocks"),

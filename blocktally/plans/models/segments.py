@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.times import MIDNIGHTS
 from blocktally.rules import BLOCK_THRESHOLD
-from blocktally.workspace import checkpoint_measuring
+from blocktally.workspace import checkpoint
 
 DIMENSIONS = ("ln(blocks)", "active_days", "mean_tx", "mean_gas")
 
@@ -40,9 +40,9 @@ def segment_builders(deliveries: DataFrame, k: int = 5, seed: int = 0) -> DataFr
 
     Each dimension is scaled to unit variance, so that all weigh the same.
     """
-    spreads = F.expr(f"array({', '.join(f'stddev_pop({value})' for value in DIMENSIONS)})")
-    profiles, deviations = checkpoint_measuring(builder_profiles(deliveries), spreads)
-    varying = [F.expr(value) / spread for value, spread in zip(DIMENSIONS, deviations) if spread]
+    profiles = checkpoint(builder_profiles(deliveries))
+    spreads = profiles.selectExpr(*(f"stddev_pop({value})" for value in DIMENSIONS)).first()
+    varying = [F.expr(value) / spread for value, spread in zip(DIMENSIONS, spreads) if spread]
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.shares import percent
 from blocktally.functions.times import utc_date
 from blocktally.operators.ranking import latest
-from blocktally.plans.registry.orgs import primary_orgs
+from blocktally.plans.registry.orgs import with_primary_org
 from blocktally.plans.trends.builders import block_owners
 from blocktally.workspace import checkpoint
 
@@ -34,7 +34,7 @@ def org_profit_share(
         )
     )
     orgs = checkpoint(
-        keys.join(primary_orgs(builders, aliases), "builder_pubkey", "left")
+        with_primary_org(keys, builders, aliases)
         .groupBy("org")
         .agg(*(F.sum(name).alias(name) for name in keys.columns[1:]))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.operators.counting import count_by_builder
+from blocktally.operators.fence import fence
 from blocktally.operators.graph import connected_components, follow_chains
 from blocktally.operators.joins import lookup
 from blocktally.plans.registry.orgs import registered, with_alias
@@ -54,18 +55,18 @@ def operator_clusters(
     and links that name to its others. So the graph holds names only, and a name with millions of
     keys is a single node.
     """
-    names = checkpoint(_names_ever_carried(builders, aliases, changes))
-    anchors = names.groupBy("builder_pubkey").agg(F.min("name").alias("anchor"))
-    keys = checkpoint(
-        anchors.join(count_by_builder(deliveries), "builder_pubkey", "left").selectExpr(
-            "builder_pubkey", "anchor", "coalesce(blocks, 0) AS blocks"
-        )
-    )
-    links = lookup(names, keys, "builder_pubkey", spread_by="name")
+    names = fence(_names_ever_carried(builders, aliases, changes))
+    anchors = fence(names.groupBy("builder_pubkey").agg(F.min("name").alias("anchor")))
+    links = lookup(names, anchors, "builder_pubkey", spread_by="name")
     components = connected_components(links.selectExpr("anchor AS node", "name AS neighbour"))
     members = checkpoint(
-        lookup(keys, components.withColumnRenamed("node", "anchor"), "anchor", "builder_pubkey")
-        .selectExpr("builder_pubkey", "blocks", "coalesce(component, anchor) AS cluster")
+        lookup(anchors, components.toDF("anchor", "component"), "anchor", "builder_pubkey")
+        .join(count_by_builder(deliveries), "builder_pubkey", "left")
+        .selectExpr(
+            "builder_pubkey",
+            "coalesce(component, anchor) AS cluster",
+            "coalesce(blocks, 0) AS blocks",
+        )
     )
     clusters = members.groupBy("cluster").agg(
         F.min("builder_pubkey").alias("cluster_key"),

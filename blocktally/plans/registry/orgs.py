@@ -3,8 +3,7 @@
 The registry may give a key several descriptions, so there are three ways to read it:
 `resolve_orgs` has a row per description, `memberships` per organisation, `primary_orgs` per key.
 
-The registry grows with the number of keys and is never broadcast by hint. Spark broadcasts it, and
-the alias list, when their measured size allows.
+The registry grows with the number of keys, so it is broadcast only while its files are small.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import label_source, org_label
-from blocktally.operators.joins import fan_out
+from blocktally.operators.joins import broadcast_if_small, fan_out
 
 
 def registered(builders: DataFrame) -> DataFrame:
@@ -58,6 +57,12 @@ def primary_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def with_primary_org(counts: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add each key's one `org` to counts per key; unknown keys get a null one."""
+    orgs = primary_orgs(builders, aliases).drop("n_orgs")
+    return counts.join(broadcast_if_small(orgs), "builder_pubkey", "left")
+
+
 def credit_to_orgs(counts: DataFrame, orgs: DataFrame) -> DataFrame:
     """Repeat each count for every `org` that `orgs` gives its key; unknown keys get a null one."""
     return fan_out(counts, orgs.select("builder_pubkey", "org"), "builder_pubkey", spread_by="org")

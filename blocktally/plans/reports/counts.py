@@ -22,7 +22,7 @@ def window_counts(
     deliveries: DataFrame, as_of: datetime | None = None, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """(builder_pubkey, blocks, n_rows) for one trailing window."""
-    return count_by_builder(trailing(deliveries, as_of, lookback))
+    return fence(count_by_builder(trailing(deliveries, as_of, lookback)))
 
 
 def daily_counts(

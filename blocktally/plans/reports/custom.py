@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.times import TimeWindow
 from blocktally.operators.text_table import render_table
-from blocktally.workspace import checkpoint_measuring
+from blocktally.workspace import checkpoint
 
 MAX_MESSAGE_ROWS = 1000
 
@@ -39,8 +39,7 @@ def render_result(result: DataFrame, max_rows: int = MAX_MESSAGE_ROWS) -> DataFr
     """One `table_text` of any result, in the result's order. Too many rows fail; none are cut."""
     names = [f"column_{i}" for i in range(len(result.columns))]
     rows = result.toDF(*names).limit(max_rows + 1)
-    numbered = rows.withColumn("place", F.monotonically_increasing_id())
-    numbered, n_rows = checkpoint_measuring(numbered, F.count("*"))
-    if n_rows > max_rows:
+    numbered = checkpoint(rows.withColumn("place", F.monotonically_increasing_id()))
+    if numbered.count() > max_rows:
         raise ReportTooLong(f"The statement returns more than {max_rows} rows")
     return render_table(numbered, names, headers=result.columns)

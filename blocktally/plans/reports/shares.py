@@ -20,8 +20,8 @@ from blocktally.plans.registry.orgs import (
     blocks_by_org,
     credit_to_orgs,
     memberships,
-    primary_orgs,
     resolve_orgs,
+    with_primary_org,
 )
 from blocktally.plans.reports.counts import daily_counts, window_counts
 from blocktally.rules import LOOKBACK, ORG_REPORT_SIZE
@@ -108,19 +108,18 @@ def balanced_org_share(
     Every delivery counts once, and all that is not listed forms a last row without a name. Shares
     are tenths of a percent that total exactly 1000, by the largest remainder method.
     """
-    orgs = blocks_by_org(counts, primary_orgs(builders, aliases))
-    # Ranking the nameless organisation last, instead of filtering it out, leaves the counts of
-    # both branches identical, so that Spark computes them once.
-    listed = top_k(orgs, [F.isnull("org"), *most_first("blocks", "org")], k)
-    listed = listed.where("org IS NOT NULL").select("org", "blocks")
-    rows = (
-        listed.selectExpr("stack(2, org, blocks, NULL, -blocks) AS (org, blocks)")
-        .unionByName(counts.selectExpr("NULL AS org", "n_rows AS blocks"))
-        .groupBy("org")
-        .agg(F.sum("blocks").alias("blocks"))
-        .where("blocks > 0")
+    named = with_primary_org(counts, builders, aliases).where("org IS NOT NULL")
+    orgs = named.groupBy("org").agg(F.sum("blocks").alias("blocks"))
+    listed = top_k(orgs, most_first("blocks", "org"), k)
+    unlisted = (
+        counts.select("n_rows")
+        .unionByName(listed.select("blocks"), allowMissingColumns=True)
+        .agg(
+            F.expr("int(count(blocks) + 1) AS place"),
+            F.expr("sum(n_rows) - coalesce(sum(blocks), 0) AS blocks"),
+        )
     )
-    report = top_k(rows, [F.isnull("org"), *most_first("blocks", "org")], k + 1)
+    report = listed.unionByName(unlisted.where("blocks > 0"), allowMissingColumns=True)
     return _apportion_tenths(report).select("place", "org", "blocks", "share_tenths")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import MIDNIGHTS, MONDAYS
-from blocktally.plans.registry.orgs import primary_orgs
+from blocktally.plans.registry.orgs import with_primary_org
 
 
 def org_concentration(daily_counts: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def org_concentration(daily_counts: DataFrame, builders: DataFrame, aliases: Dat
     """
     sizes = (
         daily_counts.where("builder_pubkey IS NOT NULL")
-        .join(primary_orgs(builders, aliases), "builder_pubkey", "left")
+        .transform(with_primary_org, builders, aliases)
         .groupBy("report_end", "org", F.expr("if(org IS NULL, builder_pubkey, NULL)"))
         .agg(F.sum("blocks").alias("size"))
         .groupBy("report_end", "size")
@@ -56,7 +56,7 @@ def weekly_org_rollup(deliveries: DataFrame, builders: DataFrame, aliases: DataF
         .groupBy("builder_pubkey", "week_start")
         .agg(F.count("*").alias("blocks"), F.expr("bit_or(shiftleft(1, day)) AS days"))
         .withColumn("first_week", F.min("week_start").over(Window.partitionBy("builder_pubkey")))
-        .join(primary_orgs(builders, aliases), "builder_pubkey", "left")
+        .transform(with_primary_org, builders, aliases)
     )
     weeks = key_weeks.groupingSets([["week_start", "org"], ["week_start"]], "week_start", "org").agg(
         F.expr("grouping(org) = 0 AS by_org"),

@@ -12,7 +12,7 @@ from blocktally.plans.reports.messages import daily_messages
 from blocktally.rules import REPORT_HOUR
 from blocktally.sinks import Outbox
 from blocktally.streaming.job import StreamJob, interval
-from blocktally.workspace import checkpoint_measuring
+from blocktally.workspace import checkpoint
 
 LATENESS = HOUR
 
@@ -79,6 +79,6 @@ class DailyReportsStream(StreamJob):
         return closed_day_counts(deliveries, self.lateness).writeStream.foreachBatch(self._publish)
 
     def _publish(self, closed_days: DataFrame, batch_id: int) -> None:
-        counts, n_counts = checkpoint_measuring(closed_days, F.count("*"))
-        if n_counts:
+        counts = checkpoint(closed_days)
+        if not counts.isEmpty():
             self.outbox.publish(daily_messages(counts, self.builders, self.aliases))

@@ -11,7 +11,7 @@ from blocktally.operators.counting import with_report_end
 from blocktally.sources.schemas import as_ddl, column_types
 from blocktally.streaming.closed_days import LATENESS
 from blocktally.streaming.job import StreamJob, holds_batch
-from blocktally.workspace import checkpoint_measuring
+from blocktally.workspace import checkpoint
 
 _DAY_SCHEMA = "report_end timestamp, counted_rows bigint, last_inserted_at timestamp"
 _LATE_SCHEMA = f"report_end timestamp, {as_ddl(column_types('deliveries'))}"
@@ -52,16 +52,16 @@ class LateRowsStream(StreamJob):
         is_late = self._is_closed(self.open_days.progress().get("newest_micros"))
         if not holds_batch(self.late_rows, batch_id):
             self.late_rows.append(rows.where(is_late), batch_id=batch_id)
-        days, newest = checkpoint_measuring(
+        days = checkpoint(
             self.open_days.read()
             .union(rows.where(~is_late).selectExpr("report_end", "1L", "inserted_at"))
             .groupBy("report_end")
             .agg(
                 F.sum("counted_rows").alias("counted_rows"),
                 F.max("last_inserted_at").alias("last_inserted_at"),
-            ),
-            F.unix_micros(F.max("last_inserted_at")),
+            )
         )
+        (newest,) = days.agg(F.unix_micros(F.max("last_inserted_at"))).first()
         closes = self._is_closed(newest)
         if not holds_batch(self.closed_days, batch_id):
             self.closed_days.append(days.where(closes), batch_id=batch_id)

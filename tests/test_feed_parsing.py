@@ -41,7 +41,7 @@ LINES = {
         line(str(2**63)),
         line("null", key="null"),
         line().replace("delivery_id", "DELIVERY_ID"),
-        *map(line, ["-7", "7.0", "7e2", '" 7"', '"+7"', r'"7\n"', '""', '"٧"', "true", "[7]"]),
+        *map(line, ["-0", "7.0", "7e2", '" 7"', '"+7"', r'"7\n"', '""', '"٧"', "true", "[7]"]),
     ],
     "bad_key": [
         line(key="null", time="null"),

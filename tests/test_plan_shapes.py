@@ -12,7 +12,8 @@ def final_plan(spark, name, data_dir):
     lines, skipped_from = [], None
     for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
         depth = len(line) - len(line.lstrip(" :+-"))
-        if skipped_from is None or depth < skipped_from:
+        # A line without indentation continues a text constant that holds a newline.
+        if skipped_from is None or 0 < depth < skipped_from:
             skipped_from = depth if "== Initial Plan ==" in line else None
             lines.append(line)
     return lines

@@ -1,6 +1,7 @@
 """Reading the input tables from files, the catalog and a database."""
 
 import uuid
+from calendar import timegm
 from datetime import datetime
 
 import pyarrow as pa
@@ -27,20 +28,34 @@ IN_WINDOW = [
 OUTSIDE = [(5, "a", END - DAY - MICROSECOND), (6, "a", END + MICROSECOND), (-7, "a", None)]
 OUTSIDE += [(8 + n, "a", time) for n, time in enumerate(CLOCK_CHANGES)]
 BUILDERS = [("0x0a", "low"), ("0x8000", "on a cut"), ("0xff", None), ("Z", ""), (None, "no key")]
+DATABASE_TABLES = {
+    "blocks": (
+        "delivery_id BIGINT, builder_pubkey VARCHAR(99), inserted_at TIMESTAMP",
+        IN_WINDOW + OUTSIDE,
+    ),
+    "builders": ("builder_pubkey VARCHAR(99), description VARCHAR(99)", BUILDERS),
+}
 
 
 @pytest.fixture(scope="module")
 def database_url(spark):
     """A database inside the session's own process, on the engine that ships with Spark."""
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
-    execute = connection.createStatement().execute
-    execute("CREATE TABLE blocks (delivery_id BIGINT, builder_pubkey VARCHAR(99), inserted_at TIMESTAMP)")
-    execute("CREATE TABLE builders (builder_pubkey VARCHAR(99), description VARCHAR(99))")
-    for table, rows in {"blocks": IN_WINDOW + OUTSIDE, "builders": BUILDERS}.items():
+    java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    utc = java.util.Calendar.getInstance(java.util.TimeZone.getTimeZone("UTC"))
+    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
+    for table, (columns, rows) in DATABASE_TABLES.items():
+        connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
+        marks = ", ".join("?" * len(rows[0]))
+        insert = connection.prepareStatement(f"INSERT INTO {table} VALUES ({marks})")
         for row in rows:
-            values = ("NULL" if v is None else str(v) if type(v) is int else f"'{v}'" for v in row)
-            execute(f"INSERT INTO {table} VALUES ({', '.join(values)})")
+            for position, value in enumerate(row, 1):
+                if isinstance(value, datetime):
+                    time = java.sql.Timestamp(timegm(value.timetuple()) * 1000)
+                    time.setNanos(value.microsecond * 1000)
+                    insert.setTimestamp(position, time, utc)
+                else:
+                    insert.setString(position, None if value is None else str(value))
+            insert.execute()
     connection.close()
     return url
 
