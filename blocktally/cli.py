@@ -43,7 +43,8 @@ def daily(source: Source, args: Namespace) -> None:
 
 def due(source: Source, args: Namespace) -> None:
     """Publish whatever is missing for the latest day that has ended; safe to run on a timer."""
-    published = publishing.publish_due_reports(source, Outbox(source.spark, args.output), args.as_of)
+    outbox = Outbox(source.spark, args.output)
+    published = publishing.publish_due_reports(source, outbox, args.as_of)
     print(f"Published: {', '.join(published) or 'nothing'}")
 
 
@@ -123,7 +124,7 @@ def build_parser() -> ArgumentParser:
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--folder", help="read <table>.parquet from this folder")
     origin.add_argument("--catalog", metavar="SCHEMA", help="read tables of this catalog schema")
-    origin.add_argument("--database", type=Path, metavar="JSON", help="read through this connection")
+    origin.add_argument("--database", type=Path, metavar="JSON", help="use this JDBC connection")
     parser.add_argument("--aliases", type=Path, metavar="JSON", help="use these alias pairs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
@@ -133,7 +134,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if writes:
-            command.add_argument("--output", required=True, help="the job's outbox, table or folder")
+            command.add_argument("--output", required=True, help="the outbox or table to write")
         return command
 
     moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
@@ -160,7 +161,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(stream)
     command.add_argument("job", choices=STREAMS)
-    command.add_argument("--every", type=float, metavar="SECONDS", help="default: catch up and stop")
+    command.add_argument("--every", type=float, metavar="SECONDS", help="default: catch up, stop")
 
     command = add(query, writes=False)
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")

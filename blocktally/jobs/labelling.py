@@ -20,13 +20,8 @@ def label_deliveries(deliveries: DataFrame, builders: DataFrame, aliases: DataFr
     the busiest keys are salted.
     """
     distinct = deliveries.select("delivery_id", "builder_pubkey", "inserted_at").distinct()
-    labelled = lookup(
-        distinct,
-        primary_orgs(builders, aliases),
-        "builder_pubkey",
-        spread_by="delivery_id",
-        hot_keys=find_hot_keys(deliveries, "builder_pubkey"),
-    )
+    hot_keys = find_hot_keys(deliveries, "builder_pubkey")
+    labelled = lookup(distinct, primary_orgs(builders, aliases), "builder_pubkey", hot_keys)
     return labelled.fillna({"n_orgs": 0}).withColumn("insert_date", utc_date("inserted_at"))
 
 

@@ -55,7 +55,8 @@ def with_total(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> Da
     """Add to each row the `total` of its window, taken from `counts` before any join or limit."""
     totals = window_totals(counts, by)
     if by:
-        return rows.join(totals, list(by), "left")
+        # One row per window, however many deliveries and builders there are.
+        return rows.join(F.broadcast(totals), list(by), "left")
     return rows.withColumn("total", totals.scalar())
 
 

@@ -74,12 +74,8 @@ def connected_components(
         edges = _store_edges(_contract(edges, merges[-1]))
     components = checkpoint(_finish_in_one_task(edges))
     for leaders in reversed(merges):
-        of_leaders = components.withColumnRenamed("node", "leader")
-        components = checkpoint(
-            lookup(leaders, of_leaders, "leader", spread_by="node").selectExpr(
-                "node", "coalesce(component, leader) AS component"
-            )
-        )
+        merged = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader")
+        components = checkpoint(merged.selectExpr("node", "nvl(component, leader) AS component"))
     return components
 
 
@@ -100,7 +96,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     hubs = find_hot_keys(edges, "node")
     for _ in range(2):
         edges = (
-            lookup(edges, leaders, "node", spread_by="neighbour", hot_keys=hubs)
+            lookup(edges, leaders, "node", hot_keys=hubs)
             .selectExpr("neighbour AS node", "leader AS neighbour")
             .distinct()
         )

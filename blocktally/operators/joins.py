@@ -49,40 +49,39 @@ def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot_keys: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame | None = None
 ) -> DataFrame:
     """Left-join a `table` of any size to `rows` in which a few keys may dominate.
 
-    A small `table` is broadcast. If neither side is small, the rows of a hot key are salted by a
-    hash of `spread_by`, which should differ between them, and only that key's `table` rows are
-    repeated for each salt. Pass `hot_keys` where they can be found more cheaply than by reading
-    `rows` twice; they affect speed alone.
+    A small `table` is broadcast. If neither side is small, the rows of a hot key are salted, and
+    only that key's `table` rows are repeated for each salt. Pass `hot_keys` where they can be
+    found more cheaply than by reading `rows` twice; they affect speed alone.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     if is_small(rows):
         return rows.join(table, key, "left")
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
-    salted, repeated = _salt(rows, hot_keys, key, spread_by), _repeat(table, hot_keys, key)
+    salted, repeated = _salt(rows, hot_keys, key), _repeat(table, hot_keys, key)
     return salted.join(repeated, [key, "salt"], "left").drop("salt", "n_salts")
 
 
-def fan_out(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
+def fan_out(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """The mirror of `lookup`: a left join in which a few keys may dominate the right side."""
     if is_small(entries):
         return rows.join(F.broadcast(entries), key, "left")
     hot_keys = find_hot_keys(entries, key)
-    salted = _salt(entries, hot_keys, key, spread_by).withColumn("matched", F.lit(True))
+    salted = _salt(entries, hot_keys, key).withColumn("matched", F.lit(True))
     joined = _repeat(rows, hot_keys, key).join(salted, [key, "salt"], "left")
     # A hot key certainly has matches, so a salt that happens to have none must give no row.
     return joined.where("matched OR n_salts IS NULL").drop("salt", "n_salts", "matched")
 
 
-def _salt(rows: DataFrame, hot_keys: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Spread hot and null keys. The salt depends on the row alone, so retried tasks agree."""
-    n_salts = f"if({key} IS NULL, {MAX_SALTS}, coalesce(n_salts, 1))"
-    marked = rows.join(F.broadcast(hot_keys), key, "left")
-    return marked.selectExpr(*rows.columns, f"pmod(xxhash64({spread_by}), {n_salts}) AS salt")
+def _salt(rows: DataFrame, hot_keys: DataFrame, key: str) -> DataFrame:
+    """Spread hot and null keys by a hash of the whole row, on which retried tasks agree."""
+    n_salts = F.expr(f"if({key} IS NULL, {MAX_SALTS}, coalesce(n_salts, 1))")
+    salt = F.pmod(F.xxhash64(*rows.columns), n_salts).alias("salt")
+    return rows.join(F.broadcast(hot_keys), key, "left").select(*rows.columns, salt)
 
 
 def _repeat(rows: DataFrame, hot_keys: DataFrame, key: str) -> DataFrame:

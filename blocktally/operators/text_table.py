@@ -16,9 +16,8 @@ _NUMBERED_ROWS = "transform(ranked, (entry, i) -> concat(array(string(i)), entry
 _WIDTHS = "transform(grid[0], (header, i) -> array_max(transform(grid, line -> length(line[i]))))"
 _RULE = "concat('+', array_join(transform(widths, width -> repeat('-', width + 2)), '+'), '+')"
 _CENTRED = "(cell, width) -> rpad(concat(space(int((width - length(cell)) div 2)), cell), width)"
-_LINES = f"""
-    transform(grid, line -> concat('| ', array_join(zip_with(line, widths, {_CENTRED}), ' | '), ' |'))
-"""
+_LINE = f"concat('| ', array_join(zip_with(line, widths, {_CENTRED}), ' | '), ' |')"
+_LINES = f"transform(grid, line -> {_LINE})"
 _TABLE = r"concat_ws('\n', rule, lines[0], rule, slice(lines, 2, size(lines)), rule)"
 
 

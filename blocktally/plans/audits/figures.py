@@ -19,9 +19,8 @@ def report_reconciliation(
     descriptions, and `small_builder_rows` belong to keys that miss the leaderboard's threshold.
     """
     rows = with_report_end(deliveries)
-    entries = registered(builders).distinct().groupBy("builder_pubkey").agg(
-        F.count("*").alias("n_entries")
-    )
+    registry = registered(builders).distinct()
+    entries = registry.groupBy("builder_pubkey").agg(F.count("*").alias("n_entries"))
     causes = {
         "null_key_rows": "if(builder_pubkey IS NULL, n_rows, 0)",
         "unregistered_rows": "if(n_entries IS NULL, blocks, 0)",
@@ -38,7 +37,8 @@ def report_reconciliation(
             *(F.expr(f"sum({rows_of_key}) AS {name}") for name, rows_of_key in causes.items()),
         )
     )
-    return days.join(count_distinct_ids(rows, ["report_end"], "delivery_id"), "report_end").selectExpr(
+    ids = count_distinct_ids(rows, ["report_end"], "delivery_id")
+    return days.join(ids, "report_end").selectExpr(
         "report_end", "total", "total - n_distinct AS repeated_rows", *causes
     )
 
@@ -51,7 +51,10 @@ def late_restatement(deliveries: DataFrame) -> DataFrame:
     counts = (
         with_report_end(deliveries.where("builder_pubkey IS NOT NULL"))
         .groupBy("report_end", "builder_pubkey")
-        .agg(F.expr("count_if(arrived_at <= report_end) AS prev_blocks"), F.expr("count(*) AS blocks"))
+        .agg(
+            F.expr("count_if(arrived_at <= report_end) AS prev_blocks"),
+            F.expr("count(*) AS blocks"),
+        )
     )
     return (
         compare_boards(counts)

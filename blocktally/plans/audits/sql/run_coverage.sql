@@ -5,8 +5,7 @@ WITH starts AS (
 ), seen AS (
     SELECT report, inserted_at::DATE AS insert_date,
         [t FOR t IN times IF inserted_at BETWEEN t - INTERVAL 24 HOURS AND t] AS windows,
-        len([t FOR t IN times IF inserted_at BETWEEN t - INTERVAL 24 HOURS AND t AND arrived_at <= t])
-            AS n_covering
+        len([t FOR t IN windows IF arrived_at <= t]) AS n_covering
     FROM (SELECT *, unnest((SELECT list(report) FROM starts)) AS report FROM delivered)
     JOIN starts USING (report)
     WHERE inserted_at IS NOT NULL

@@ -11,8 +11,9 @@ WITH runs AS (
             PARTITION BY run_id ORDER BY blocks DESC, builder_pubkey, description NULLS LAST
         )::INT AS place,
         builder_pubkey, blocks, description
-    FROM (SELECT run_id, builder_pubkey, count(builder_pubkey) AS blocks FROM window_rows GROUP BY ALL)
-    LEFT JOIN builders USING (builder_pubkey)
+    FROM (
+        SELECT run_id, builder_pubkey, count(builder_pubkey) AS blocks FROM window_rows GROUP BY ALL
+    ) LEFT JOIN builders USING (builder_pubkey)
     WHERE blocks > 10
     QUALIFY place <= 20
 )

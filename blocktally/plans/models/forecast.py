@@ -47,12 +47,14 @@ def forecast_examples(daily_counts: DataFrame, threshold: int = BLOCK_THRESHOLD)
 
 def fit(examples: DataFrame) -> DataFrame:
     """(tenure, smoothing, scale): the best weights on a grid, all tried in one pass."""
+    # In whole thousandths, so that the order of adding cannot decide between equally good weights.
+    error = F.expr(f"bigint(1000 * abs({_PREDICTION} - blocks) + 0.5)")
     errors = (
         examples.withColumn("smoothing", F.explode(F.lit(SMOOTHINGS)))
         .withColumn("scale", F.explode(F.lit(SCALES)))
         .groupBy("tenure", "smoothing", "scale")
-        .agg(F.expr(f"round(avg(abs({_PREDICTION} - blocks)), 6) AS error"), F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_EXAMPLES)
+        .agg(F.sum(error).alias("error"), F.count("*").alias("n_examples"))
+        .where(F.col("n_examples") >= MIN_EXAMPLES)
     )
     simplest_best = [F.col("error"), F.expr("abs(scale - 1)"), F.col("smoothing"), F.col("scale")]
     return top_k(errors, simplest_best, 1, ["tenure"]).select("tenure", "smoothing", "scale")

@@ -1,7 +1,9 @@
 WITH relayed AS (
-    SELECT block_number, min(inserted_at) AS inserted_at, count(*) AS n FROM delivered GROUP BY ALL
+    SELECT block_number, min(inserted_at) AS inserted_at, count(*) AS n
+    FROM delivered GROUP BY ALL
 ), measured AS (
-    SELECT block_number, min(measured_at) AS measured_at, count(*) AS n FROM measurements GROUP BY ALL
+    SELECT block_number, min(measured_at) AS measured_at, count(*) AS n
+    FROM measurements GROUP BY ALL
 )
 SELECT coalesce(inserted_at, measured_at)::DATE AS block_date,
     count(relayed.n + measured.n) AS measured_blocks,

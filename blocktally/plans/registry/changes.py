@@ -52,7 +52,7 @@ def apply_changes(builders: DataFrame, changes: DataFrame) -> DataFrame:
     decisive = last_changes(valid_changes(changes))
     entries = builders.where("builder_pubkey IS NOT NULL").select(*columns).distinct()
     edited_keys = decisive.select("builder_pubkey", "change_id")
-    untouched = lookup(entries, edited_keys, "builder_pubkey", spread_by="description")
+    untouched = lookup(entries, edited_keys, "builder_pubkey")
     untouched = untouched.where("change_id IS NULL").select(*columns)
     return untouched.union(decisive.where("NOT deleted").select(*columns))
 
@@ -73,7 +73,7 @@ def registry_history(builders: DataFrame, changes: DataFrame) -> DataFrame:
     )
     first_edits = valid.groupBy("builder_pubkey").agg(F.min("changed_at").alias("valid_to"))
     snapshot = registered(builders).distinct()
-    original = lookup(snapshot, first_edits, "builder_pubkey", spread_by="description")
+    original = lookup(snapshot, first_edits, "builder_pubkey")
     return edited.unionByName(original, allowMissingColumns=True)
 
 
@@ -84,10 +84,11 @@ def historic_org_blocks(
     counts = _with_edit_in_force(daily_counts.where("builder_pubkey IS NOT NULL"), changes)
     # Snapshot rows hold for a key only while it is unedited, so that is part of what must match.
     counts = counts.selectExpr("*", "struct(builder_pubkey, edit IS NULL AS unedited) AS state")
-    snapshot = registered(builders).distinct().selectExpr(
+    entries = registered(builders).distinct()
+    snapshot = entries.selectExpr(
         "struct(builder_pubkey, true AS unedited) AS state", "description", "true AS in_snapshot"
     )
-    described = fan_out(counts, snapshot, "state", spread_by="description").selectExpr(
+    described = fan_out(counts, snapshot, "state").selectExpr(
         "report_end",
         "builder_pubkey",
         "blocks",

@@ -19,12 +19,12 @@ def alias_chain_blocks(deliveries: DataFrame, builders: DataFrame, aliases: Data
     `final_org`, each key counted once. A chain that ends in a loop has the loop's least name and
     null `hops`.
     """
-    chains = follow_chains(aliases.selectExpr("description AS name", "alias_org AS target"))
+    renames = aliases.selectExpr("description AS name", "alias_org AS target")
+    chains = follow_chains(renames).withColumnRenamed("name", "description")
     named = builders.select("builder_pubkey", "description").where("description != ''").distinct()
+    chained = lookup(named, chains, "description")
     entries = checkpoint(
-        lookup(named, count_by_builder(deliveries), "builder_pubkey", spread_by="description")
-        .join(chains.withColumnRenamed("name", "description"), "description", "left")
-        .selectExpr(
+        lookup(chained, count_by_builder(deliveries), "builder_pubkey").selectExpr(
             "builder_pubkey",
             "description",
             "coalesce(final, description) AS final_org",
@@ -57,10 +57,10 @@ def operator_clusters(
     """
     names = fence(_names_ever_carried(builders, aliases, changes))
     anchors = fence(names.groupBy("builder_pubkey").agg(F.min("name").alias("anchor")))
-    links = lookup(names, anchors, "builder_pubkey", spread_by="name")
+    links = lookup(names, anchors, "builder_pubkey")
     components = connected_components(links.selectExpr("anchor AS node", "name AS neighbour"))
     members = checkpoint(
-        lookup(anchors, components.toDF("anchor", "component"), "anchor", "builder_pubkey")
+        lookup(anchors, components.toDF("anchor", "component"), "anchor")
         .join(count_by_builder(deliveries), "builder_pubkey", "left")
         .selectExpr(
             "builder_pubkey",
@@ -74,7 +74,7 @@ def operator_clusters(
         F.sum("blocks").alias("cluster_blocks"),
     )
     # A key without a name has a null cluster, which matches nothing: it stands alone.
-    return lookup(members, clusters, "cluster", spread_by="builder_pubkey").selectExpr(
+    return lookup(members, clusters, "cluster").selectExpr(
         "builder_pubkey",
         "coalesce(cluster_key, builder_pubkey) AS cluster_key",
         "coalesce(n_keys, 1) AS n_keys",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import label_source, org_label
-from blocktally.operators.joins import broadcast_if_small, fan_out
+from blocktally.operators.joins import broadcast_if_small, fan_out, lookup
 
 
 def registered(builders: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def registered_keys(builders: DataFrame) -> DataFrame:
 
 
 def with_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the `alias_org` of each row's exact `description`. An alias is not aliased again."""
-    return rows.join(aliases.select("description", "alias_org"), "description", "left")
+    """Add the `alias_org` of each key's exact `description`. An alias is not aliased again."""
+    pairs = aliases.select("description", "alias_org")
+    return lookup(rows, pairs, "description")
 
 
 def with_org(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def with_primary_org(counts: DataFrame, builders: DataFrame, aliases: DataFrame)
 
 def credit_to_orgs(counts: DataFrame, orgs: DataFrame) -> DataFrame:
     """Repeat each count for every `org` that `orgs` gives its key; unknown keys get a null one."""
-    return fan_out(counts, orgs.select("builder_pubkey", "org"), "builder_pubkey", spread_by="org")
+    return fan_out(counts, orgs.select("builder_pubkey", "org"), "builder_pubkey")
 
 
 def blocks_by_org(counts: DataFrame, orgs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

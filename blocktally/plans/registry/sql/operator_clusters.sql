@@ -1,7 +1,7 @@
 WITH RECURSIVE names AS (
     SELECT DISTINCT builder_pubkey,
-        if(trim(description, ' ') = '' OR description = 'others', NULL, coalesce(alias_org, description))
-            AS name
+        CASE WHEN trim(description, ' ') <> '' AND description <> 'others'
+            THEN coalesce(alias_org, description) END AS name
     FROM (
         SELECT builder_pubkey, description FROM builders
         UNION ALL
@@ -18,7 +18,8 @@ WITH RECURSIVE names AS (
     SELECT other, origin FROM reached JOIN links USING (name)
 ), members AS (
     SELECT builder_pubkey, coalesce(min(origin), builder_pubkey) AS cluster_key
-    FROM names LEFT JOIN (SELECT name, min(origin) AS origin FROM reached GROUP BY name) USING (name)
+    FROM names
+    LEFT JOIN (SELECT name, min(origin) AS origin FROM reached GROUP BY name) USING (name)
     GROUP BY builder_pubkey
 )
 SELECT builder_pubkey, cluster_key, count(*) OVER cluster AS n_keys,

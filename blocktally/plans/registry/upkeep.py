@@ -78,7 +78,7 @@ def idle_builders(
     as_of: datetime | None = None,
     idle_for: timedelta = WEEK,
 ) -> DataFrame:
-    """Registered keys without a delivery in the `idle_for` up to `as_of`, and their record before."""
+    """Registered keys without a delivery in the `idle_for` up to `as_of`, with their past."""
     window = TimeWindow.ending(as_of, idle_for)
     records = (
         deliveries.where(F.col("inserted_at") <= instant(window.end))
@@ -111,7 +111,7 @@ def alias_candidates(builders: DataFrame, aliases: DataFrame, min_stem: int = 3)
         F.expr("min_by(nvl(alias_org, description), struct(-n_keys, description)) AS suggested_org")
     )
     return (
-        lookup(descriptions.where("alias_org IS NULL"), leads, "stem", spread_by="description")
+        lookup(descriptions.where("alias_org IS NULL"), leads, "stem")
         .where("description != suggested_org")
         .select("description", "stem", "suggested_org", "n_keys")
     )

@@ -1,2 +1,3 @@
-SELECT 'blocks' AS metric, report_end AS measured_at, builder_pubkey AS builder, blocks::INT AS value
+SELECT 'blocks' AS metric, report_end AS measured_at, builder_pubkey AS builder,
+    blocks::INT AS value
 FROM day_counts

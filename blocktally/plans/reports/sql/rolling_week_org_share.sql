@@ -1,7 +1,8 @@
 WITH window_rows AS (
     SELECT report_end, builder_pubkey, count(*) OVER (PARTITION BY report_end) AS total
     FROM (
-        SELECT *, inserted_at::DATE + to_hours(8 + 24 * unnest(range(9))) AS report_end FROM delivered
+        SELECT *, inserted_at::DATE + to_hours(8 + 24 * unnest(range(9))) AS report_end
+        FROM delivered
     )
     WHERE inserted_at BETWEEN report_end - INTERVAL 168 HOURS AND report_end
 ), orgs AS (

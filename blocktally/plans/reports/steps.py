@@ -99,7 +99,7 @@ def join_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's qualifying keys with their descriptions, and the places that each would take."""
     registry = orgs.registered(Folder(spark, data_dir).table("builders"))
     entries = registry.groupBy("builder_pubkey", "description").agg(F.count("*").alias("n_places"))
-    candidates = fan_out(count_threshold(spark, data_dir), entries, "builder_pubkey", "description")
+    candidates = fan_out(count_threshold(spark, data_dir), entries, "builder_pubkey")
     return candidates.fillna({"n_places": 1})
 
 

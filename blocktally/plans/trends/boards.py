@@ -17,8 +17,8 @@ def compare_boards(
 
     Keys on either board are returned with `prev_place` and `place`, null where not listed.
     """
-    entries = counts.selectExpr("*", "stack(2, true, prev_blocks, false, blocks) AS (is_prev, score)")
-    qualified = entries.where(F.col("score") > max(threshold, 0))
+    once_per_board = "stack(2, true, prev_blocks, false, blocks) AS (is_prev, score)"
+    qualified = counts.selectExpr("*", once_per_board).where(F.col("score") > max(threshold, 0))
     listed = top_k(qualified, most_first("score", "builder_pubkey"), k, ["report_end", "is_prev"])
     return listed.groupBy(*counts.columns).agg(
         F.expr("max(place) FILTER (WHERE is_prev) AS prev_place"),

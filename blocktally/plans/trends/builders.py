@@ -34,7 +34,7 @@ def weekly_retention(deliveries: DataFrame) -> DataFrame:
 
 
 def block_owners(deliveries: DataFrame) -> DataFrame:
-    """(block_number, builder_pubkey): a block delivered more than once goes to the last delivery."""
+    """(block_number, builder_pubkey): a block delivered repeatedly goes to its last delivery."""
     numbered = deliveries.where("block_number IS NOT NULL")
     rows = numbered.select("block_number", "delivery_id", "builder_pubkey")
     return latest(rows, ["block_number"], ["delivery_id"]).drop("delivery_id")
@@ -73,7 +73,7 @@ def share_anomalies(
     kind = f"""CASE WHEN {share} > {usual_share} * {factor} THEN 'spike'
                     WHEN {share} * {factor} < {usual_share} THEN 'drop' END"""
     return (
-        usual.join(counts.select("builder_pubkey", "tick", "blocks"), ["builder_pubkey", "tick"], "left")
+        usual.join(counts, ["builder_pubkey", "tick"], "left")
         .fillna({"blocks": 0})
         # One row per calendar day.
         .join(F.broadcast(totals), "tick")

@@ -7,7 +7,9 @@ from blocktally.functions.times import MIDNIGHTS, MONDAYS
 from blocktally.plans.registry.orgs import with_primary_org
 
 
-def org_concentration(daily_counts: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
+def org_concentration(
+    daily_counts: DataFrame, builders: DataFrame, aliases: DataFrame
+) -> DataFrame:
     """For each report day, how far blocks are concentrated in a few organisations.
 
     `top1` and `top3` are the fractions held by the largest one and three, `hhi` is the
@@ -58,20 +60,20 @@ def weekly_org_rollup(deliveries: DataFrame, builders: DataFrame, aliases: DataF
         .withColumn("first_week", F.min("week_start").over(Window.partitionBy("builder_pubkey")))
         .transform(with_primary_org, builders, aliases)
     )
-    weeks = key_weeks.groupingSets([["week_start", "org"], ["week_start"]], "week_start", "org").agg(
+    with_and_without_org = [["week_start", "org"], ["week_start"]]
+    weeks = key_weeks.groupingSets(with_and_without_org, "week_start", "org").agg(
         F.expr("grouping(org) = 0 AS by_org"),
         F.expr("sum(blocks) AS blocks"),
         F.expr("count(*) AS active_keys"),
         F.expr("count_if(week_start = first_week) AS new_keys"),
         F.expr("bit_count(bit_or(days)) AS n_days"),
     )
-    parts = weeks.selectExpr(
-        """stack(2, if(by_org, 'week_org', 'week'), week_start, active_keys,
-                    if(by_org, 'org', 'total'), NULL, new_keys) AS (grain, week_start, n_builders)""",
-        "org",
-        "blocks",
-        "n_days",
-    )
+    for_its_week_and_for_all_weeks = """stack(
+        2,
+        if(by_org, 'week_org', 'week'), week_start, active_keys,
+        if(by_org, 'org', 'total'), NULL, new_keys
+    ) AS (grain, week_start, n_builders)"""
+    parts = weeks.selectExpr(for_its_week_and_for_all_weeks, "org", "blocks", "n_days")
     total_if_empty = deliveries.sparkSession.sql("SELECT 'total' AS grain")
     measures = ("blocks", "n_builders", "n_days")
     return (

@@ -33,7 +33,7 @@ def consecutive_block_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def builder_share_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a regular builder's share tripled, or fell to a third, against its last week."""
+    """Days on which a regular builder's usual share tripled or fell to a third."""
     return builders.share_anomalies(daily_counts(Folder(spark, data_dir).table("deliveries")))
 
 

@@ -77,7 +77,9 @@ report_days AS (
 ),
 day_leaders AS (
     SELECT report_end, builder_pubkey, blocks,
-        row_number() OVER (PARTITION BY report_end ORDER BY blocks DESC, builder_pubkey)::INT AS place
+        row_number() OVER (
+            PARTITION BY report_end ORDER BY blocks DESC, builder_pubkey
+        )::INT AS place
     FROM day_counts
     WHERE blocks > 10
     QUALIFY place <= 20
@@ -111,7 +113,9 @@ day_org_texts AS (
 ),
 day_shares AS (
     SELECT report_end,
-        row_number() OVER (PARTITION BY report_end ORDER BY blocks DESC, org NULLS LAST)::INT AS place,
+        row_number() OVER (
+            PARTITION BY report_end ORDER BY blocks DESC, org NULLS LAST
+        )::INT AS place,
         org, blocks::INT AS blocks, share
     FROM day_org_texts
     QUALIFY place <= 10

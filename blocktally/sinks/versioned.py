@@ -28,10 +28,12 @@ class VersionedTable:
     the change itself can read from it. The same file records `progress`, such as the last batch
     merged, so a restarted job knows exactly what the table holds.
 
-    A table has one writer at a time. Nothing is ever deleted.
+    A table has one writer at a time. Nothing is ever deleted; see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
@@ -79,6 +81,15 @@ class VersionedTable:
         kept = [folder for folder in before.folders if basename(folder) not in replaced]
         self._commit(before, kept + written, progress)
 
+    def compact(self) -> None:
+        """Rewrite the table as one set of files, after many small appends."""
+        self.overwrite(self.read(), **self.progress())
+
+    def unused_folders(self) -> list[str]:
+        """The folders that hold only replaced or uncommitted rows, for a retention policy."""
+        used = {folder.split("/")[0] for folder in self._current().folders}
+        return [f"{self.path}/{name}" for name in self._files.names("write=*") if name not in used]
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the folders in it that hold data."""
         folder = f"write=w{uuid.uuid4().hex}"

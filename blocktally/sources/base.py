@@ -57,7 +57,8 @@ class Source(ABC):
         types = column_types("deliveries", [*columns, "inserted_at"])
         stored = self._scan("deliveries", types)
         if "insert_date" in stored.columns:
-            stored = stored.where(stored.insert_date.between(window.start.date(), window.end.date()))
+            dates = window.start.date(), window.end.date()
+            stored = stored.where(stored.insert_date.between(*dates))
         deliveries = conform(stored, "deliveries", types)
         return deliveries.where(window.holds("inserted_at")).select(*columns)
 

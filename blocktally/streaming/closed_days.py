@@ -67,10 +67,11 @@ class DailyReportsStream(StreamJob):
         builders: DataFrame,
         aliases: DataFrame,
         lateness: timedelta = LATENESS,
+        outbox: Outbox | None = None,
     ):
         super().__init__(spark, folder)
         self.builders, self.aliases, self.lateness = builders, aliases, lateness
-        self.outbox = Outbox(spark, f"{self.folder}/outbox")
+        self.outbox = outbox or Outbox(spark, f"{self.folder}/outbox")
 
     def result(self) -> DataFrame:
         return self.outbox.read()

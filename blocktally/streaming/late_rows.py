@@ -33,12 +33,12 @@ class LateRowsStream(StreamJob):
 
     def result(self) -> DataFrame:
         """(report_end, counted_rows, late_rows) for the closed days that have rows."""
-        counted = self.closed_days.read().selectExpr("report_end", "counted_rows", "0L AS late_rows")
+        counted = self.closed_days.read().selectExpr("report_end", "counted_rows", "0L AS late")
         late = self.late_rows.read().selectExpr("report_end", "0L", "1L")
         return (
             counted.union(late)
             .groupBy("report_end")
-            .agg(F.sum("counted_rows").alias("counted_rows"), F.sum("late_rows").alias("late_rows"))
+            .agg(F.sum("counted_rows").alias("counted_rows"), F.sum("late").alias("late_rows"))
         )
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:

@@ -10,18 +10,20 @@ from blocktally.session import create_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+# Far from UTC and with clock changes, which no result may notice.
+ZONE = "America/New_York"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Duser.timezone=America/New_York -Dderby.system.home={scratch}"
+    java_options = f"-XX:+UseParallelGC -Duser.timezone={ZONE} -Dderby.system.home={scratch}"
     session = create_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Far from UTC and with clock changes, which no result may notice.
-            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.session.timeZone": ZONE,
             "spark.driver.extraJavaOptions": java_options,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         }

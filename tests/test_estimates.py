@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -32,7 +33,8 @@ def test_active_builders_are_exact_while_keys_are_few(spark, data_dir):
     statement = """
         SELECT report_end, sum(blocks)::BIGINT AS blocks, count(*) AS builders_day,
             (SELECT count(DISTINCT builder_pubkey) FROM delivered
-             WHERE inserted_at BETWEEN report_end - INTERVAL 7 DAYS AND report_end) AS builders_week,
+             WHERE inserted_at BETWEEN report_end - INTERVAL 7 DAYS AND report_end
+            ) AS builders_week,
             (SELECT count(DISTINCT builder_pubkey) FROM delivered
              WHERE inserted_at <= report_end) AS builders_ever
         FROM day_counts WHERE builder_pubkey IS NOT NULL GROUP BY report_end
@@ -46,9 +48,10 @@ def test_summaries_stay_small_and_ignore_repeats(spark):
     summaries = sketches.summarise_days(deliveries)
     repeated = sketches.summarise_days(deliveries.union(deliveries).repartition(5))
     days = date(2024, 1, 2), date(2024, 1, 4)
-    estimate, again = (sketches.builders_between(s, *days).first()[0] for s in (summaries, repeated))
-    assert estimate == again
-    assert estimate == pytest.approx(deliveries.select("builder_pubkey").distinct().count(), rel=0.03)
+    estimate = sketches.builders_between(summaries, *days).first().builders
+    n_keys = deliveries.select("builder_pubkey").distinct().count()
+    assert estimate == pytest.approx(n_keys, rel=0.03)
+    assert estimate == sketches.builders_between(repeated, *days).first().builders
     assert max(len(row.builders) for row in summaries.collect()) < 2**17 + 100
 
 
@@ -75,12 +78,13 @@ def test_lag_quantiles(spark, data_dir):
     """
     lags = dict(exact(statement, data_dir))
     result = sorted(rows_of(queries.approx_lag_quantiles(spark, data_dir)))
-    assert [row[:2] for row in result] == [(d, p) for d in sorted(lags) for p in (500, 900, 990, 999)]
+    assert [row[:2] for row in result] == list(product(sorted(lags), (500, 900, 990, 999)))
     assert result == sorted(result, key=lambda row: (row[0], row[3]))
     for day, per_mille, n_rows, estimate in result:
         places = [place for place, lag in enumerate(lags[day], 1) if lag == estimate]
         assert n_rows == len(lags[day])
-        assert min(abs(place - n_rows * per_mille / 1000) for place in places) <= 0.0005 * n_rows + 1
+        rank_error = min(abs(place - n_rows * per_mille / 1000) for place in places)
+        assert rank_error <= 0.0005 * n_rows + 1
 
 
 def test_sampled_org_share(spark, data_dir):
@@ -91,7 +95,8 @@ def test_sampled_org_share(spark, data_dir):
     expected = dict(exact(statement, data_dir))
     result = rows_of(queries.sampled_org_share(spark, data_dir))
     drawn = Counter({org: n for org, n, *_ in result})
-    pairs = [(drawn[org], n) for org, n in expected.items()] + [(drawn.total(), sum(expected.values()))]
+    pairs = [(drawn[org], n) for org, n in expected.items()]
+    pairs.append((drawn.total(), sum(expected.values())))
     assert drawn.keys() <= expected.keys()
     assert all(abs(found - n) <= 6 * (1 + n**0.5) for found, n in pairs)
     for _, n, est_blocks, est_pct in result:

@@ -5,7 +5,7 @@ import re
 from datetime import datetime
 from random import Random
 
-from blocktally.sources.feed import parse_feed
+from blocktally.sources.feed import NOTICE_COLUMNS, parse_feed
 from tests.comparison import assert_rows, rows_of
 from tests.tables import END, frame
 
@@ -73,10 +73,9 @@ def parsed(spark, lines):
 def read_in_python(text):
     try:
         notice = json.loads(text, parse_int=str)
-        fields = [str(notice.get(name)) for name in ("delivery_id", "builder_pubkey", "inserted_at")]
+        number, key, time = (str(notice.get(name)) for name in NOTICE_COLUMNS)
     except (ValueError, AttributeError):
         return "malformed", None, None, None
-    number, key, time = fields
     if not re.fullmatch("[0-9]+", number) or int(number) >= 2**63:
         return "bad_id", None, None, None
     if not re.fullmatch("0x[0-9a-f]{96}", key):

@@ -66,7 +66,8 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
         WHERE inserted_at BETWEEN :window_start AND :window_end
         GROUP BY 1 ORDER BY 2 DESC;
     """
-    source, outbox = Folder(spark, write_tables(tmp_path, deliveries=rows)), Outbox(spark, tmp_path / "o")
+    source = Folder(spark, write_tables(tmp_path, deliveries=rows))
+    outbox = Outbox(spark, tmp_path / "outbox")
     publish_sql_report(source, outbox, "mine", "My report", statement, as_of=END)
     lines = [
         "My report",
@@ -108,7 +109,8 @@ def test_feed_lines_are_stored_once_across_stops_and_overlapping_feeds(spark, tm
 
 def test_merging_a_feed_into_its_own_result_only_confirms_it(spark, tmp_path):
     deliveries = frame(spark, "deliveries", [(1, None, NOON, NOON, 77), (2, "b", NOON, NOON, 78)])
-    feed = frame(spark, "delivery_feed", [notice(2, 1, END), notice(1, 1, NOON), notice(3, 3, NOON)])
+    lines = [notice(2, 1, END), notice(1, 1, NOON), notice(3, 3, NOON)]
+    feed = frame(spark, "delivery_feed", lines)
     merged = [(1, KEY, END, NOON, 77), (2, "b", NOON, NOON, 78), (3, KEY, NOON, END, None)]
     for outcomes in (["updated", "kept", "inserted"], ["confirmed", "kept", "confirmed"]):
         deliveries = merge_feed(deliveries, feed, tmp_path).read()
@@ -135,7 +137,8 @@ def test_a_retried_refresh_counts_once_and_leaves_other_days_alone(spark, tmp_pa
     with stopped_before_commit(counts.table):
         counts.run(deliveries)
     assert counts.run(deliveries) and not counts.run(deliveries)
-    assert_rows(counts.changes_since(1), [(END - DAY, "a", 1, 1, "kept"), (END, "a", 1, 2, "updated")])
+    expected = [(END - DAY, "a", 1, 1, "kept"), (END, "a", 1, 2, "updated")]
+    assert_rows(counts.changes_since(1), expected)
     (shared_file,) = set(counts.table.read(1).inputFiles()) & set(counts.table.read().inputFiles())
     assert "report_date=2024-01-20" in shared_file
 

@@ -23,7 +23,8 @@ def test_attribution_beats_guessing_and_its_saved_model_scores_alike(spark, samp
         FROM key_blocks LEFT JOIN entries USING (builder_pubkey)
         WHERE blocks > 0 GROUP BY builder_pubkey
     """
-    assert_same_table(result.select([0, 1, 2]), run_sql(with_shared_definitions(statement), sample_dir))
+    expected = run_sql(with_shared_definitions(statement), sample_dir)
+    assert_same_table(result.select(expected.column_names), expected)
 
     keys = result.to_pandas()
     known = keys.dropna(subset="known_org")
@@ -40,7 +41,8 @@ def test_attribution_beats_guessing_and_its_saved_model_scores_alike(spark, samp
 
 @pytest.mark.parametrize("known_key, prediction", [("a9", ("alpha", 1.0)), ("b0", (None, None))])
 def test_attribution_with_one_training_key_or_none(spark, tmp_path, known_key, prediction):
-    deliveries = frame(spark, "deliveries", [(1, "a9"), (2, "b0", NOON, NOON, 1, -5, 0, ""), (3, None)])
+    rows = [(1, "a9"), (2, "b0", NOON, NOON, 1, -5, 0, ""), (3, None)]
+    deliveries = frame(spark, "deliveries", rows)
     registry = frame(spark, "builders", [(known_key, "x")]), alias_table(spark, {"x": "alpha"})
     result = attribution.attribute_orgs(deliveries, *registry, str(tmp_path / "model"))
     assert_rows(result.drop("known_org"), [("a9", False, *prediction), ("b0", True, *prediction)])
@@ -54,14 +56,16 @@ def test_forecast_is_no_worse_than_repeating_yesterday(spark, sample_dir):
         FROM day_totals
         JOIN day_counts past ON past.report_end = day_totals.report_end - INTERVAL 1 DAY
         LEFT JOIN day_counts today
-            ON today.report_end = day_totals.report_end AND today.builder_pubkey = past.builder_pubkey
+            ON today.report_end = day_totals.report_end
+            AND today.builder_pubkey = past.builder_pubkey
         WHERE past.blocks > 10 AND day_totals.report_end > (SELECT report_end FROM example_day)
     """
     expected = run_sql(with_shared_definitions(statement), sample_dir)
     assert_same_table(result.drop_columns("predicted_blocks"), expected)
     days = result.to_pandas()
     assert np.isfinite(days.predicted_blocks).all() and (days.predicted_blocks >= 0).all()
-    assert (days.predicted_blocks - days.blocks).abs().mean() <= (days.prev_blocks - days.blocks).abs().mean()
+    errors = days[["predicted_blocks", "prev_blocks"]].sub(days.blocks, axis=0).abs().mean()
+    assert errors.predicted_blocks <= errors.prev_blocks
 
 
 def test_forecast_does_not_look_at_the_day_it_predicts(spark, sample_dir):

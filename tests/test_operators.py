@@ -14,10 +14,19 @@ from blocktally.plans.trends.peaks import peak_windows
 from tests.comparison import assert_rows, rows_of
 from tests.tables import END, delivery, frame
 
-SKEWED = [("hot", n // 2) for n in range(40)] + [("cold", 1), ("unmatched", 2), (None, 3), (None, 4)]
+SKEWED = [("hot", n // 2) for n in range(40)]
+SKEWED += [("cold", 1), ("unmatched", 2), (None, 3), (None, 4)]
 LABELS = [("hot", "h1"), ("hot", "h2"), ("cold", "c"), ("unused", "u"), (None, "null")]
 
 
+def times_around_ticks(random, middle, step, n):
+    """Times up to ten steps from `middle` that are on a step or a microsecond beside it."""
+    return [
+        middle + random.randint(-10, 10) * step + random.randint(-1, 1) * MICROSECOND
+        for _ in range(n)
+    ]
+
+
 def left_join(left, right):
     return [
         (key, value, other)
@@ -30,8 +39,8 @@ def test_salted_joins_equal_a_plain_left_join(large_spark):
     skewed = frame(large_spark, "key string, n int", SKEWED)
     labels = frame(large_spark, "key string, label string", LABELS)
     assert_rows(find_hot_keys(skewed, "key"), [("hot", 14)])
-    assert_rows(lookup(skewed, labels, "key", spread_by="n"), left_join(SKEWED, LABELS))
-    assert_rows(fan_out(labels, skewed, "key", spread_by="n"), left_join(LABELS, SKEWED))
+    assert_rows(lookup(skewed, labels, "key"), left_join(SKEWED, LABELS))
+    assert_rows(fan_out(labels, skewed, "key"), left_join(LABELS, SKEWED))
 
 
 def test_small_means_within_the_broadcast_threshold(spark, large_spark):
@@ -42,12 +51,12 @@ def test_small_means_within_the_broadcast_threshold(spark, large_spark):
 
 def test_sliding_sums_also_before_the_epoch(spark):
     random = Random(1)
-    times = [random.randrange(-6, 6) * HOUR + random.randint(-1, 1) * MICROSECOND for _ in range(60)]
-    rows = [delivery(random.choice(["a", "b", None]), EPOCH + time) for time in times]
+    times = times_around_ticks(random, EPOCH, HOUR, n=60)
+    rows = [delivery(random.choice(["a", "b", None]), time) for time in times]
     expected = Counter(
         (key, tick)
         for _, key, time, *_ in rows
-        for tick in range(-10, 12)
+        for tick in range(-12, 16)
         if (tick - 3) * HOUR <= time - EPOCH <= tick * HOUR
     )
     spans = count_window_spans(frame(spark, "deliveries", rows), HOURS, 3 * HOUR)
@@ -94,10 +103,8 @@ def test_consecutive_runs_are_joined_across_slices(spark):
 @pytest.mark.parametrize("slice_length", [MINUTE, 8 * HOUR, DAY])
 def test_peak_windows_do_not_depend_on_the_slices(spark, slice_length):
     random = Random(4)
-    times = {
-        key: [END + random.randrange(20) * 4 * HOUR + random.randint(-1, 1) * MICROSECOND for _ in range(n)]
-        for key, n in {"a": 80, "b": 25, "c": 1}.items()
-    }
+    blocks = {"a": 80, "b": 25, "c": 1}
+    times = {key: times_around_ticks(random, END, 4 * HOUR, n) for key, n in blocks.items()}
     expected = []
     for key, own in times.items():
         trailing = {end: sum(end - DAY <= time <= end for time in own) for end in sorted(own)}
@@ -119,7 +126,8 @@ def test_chains_end_at_their_last_name_or_the_least_name_of_their_loop(spark):
             path.append(links[path[-1]])
         hops = None if path[-1] in links else len(path) - 1
         expected.append((start, min(path[path.index(path[-1]) :]), hops))
-    assert_rows(follow_chains(frame(spark, "name string, target string", list(links.items()))), expected)
+    rows = frame(spark, "name string, target string", list(links.items()))
+    assert_rows(follow_chains(rows), expected)
 
 
 @pytest.mark.parametrize("max_edges_per_task", [40, 10_000])

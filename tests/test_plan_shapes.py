@@ -45,7 +45,7 @@ def verbose_spark(spark):
         ("builder_share_anomalies", False),
     ],
 )
-def test_reports_scan_two_columns_of_the_deliveries_once(verbose_spark, sample_dir, name, one_window):
+def test_two_columns_of_the_deliveries_are_read_once(verbose_spark, sample_dir, name, one_window):
     plan = final_plan(verbose_spark, name, sample_dir)
     scans = [line for line in plan if "FileScan" in line and "deliveries.parquet" in line]
     assert len(scans) == 1

@@ -103,7 +103,8 @@ def test_reports_in_ranking_order(spark, case):
 
 def test_window_ends_now_by_default(spark):
     now = datetime.now(UTC)
-    rows = [delivery("recent", now - HOUR), delivery("old", now - 25 * HOUR), delivery("new", now + HOUR)]
+    hours_ago = {"old": 25, "recent": 1, "future": -1}
+    rows = [delivery(key, now - hours * HOUR) for key, hours in hours_ago.items()]
     assert_rows(window_counts(frame(spark, "deliveries", rows)), [("recent", 1, 1)])
 
 
@@ -119,14 +120,15 @@ def test_window_length_threshold_and_size_can_be_chosen(spark):
 def test_share_report_fails_beyond_32_bits(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    counts = frame(session, "builder_pubkey string, blocks bigint, n_rows bigint", [("a", 2**31, 2**31)])
+    counts = session.sql(f"SELECT 'a' AS builder_pubkey, {2**31} AS blocks, {2**31} AS n_rows")
     report = share_report(counts, frame(session, "builders", []), alias_table(session, {}))
     with pytest.raises(Exception, match="exceed 32 bits"):
         report.collect()
 
 
 def test_balanced_shares_give_spare_tenths_to_the_first_places(spark):
-    counts = window_counts(frame(spark, "deliveries", deliveries_of({"a": 1, "b": 1, None: 1})), END)
+    rows = deliveries_of({"a": 1, "b": 1, None: 1})
+    counts = window_counts(frame(spark, "deliveries", rows), END)
     builders = frame(spark, "builders", [("a", "A"), ("a", "Z"), ("b", "B")])
     assert_rows(
         balanced_org_share(counts, builders, alias_table(spark, {})),

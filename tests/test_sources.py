@@ -62,7 +62,8 @@ def database_url(spark):
 
 @pytest.mark.parametrize("splits", [1, 2, 7])
 def test_database_rows_do_not_depend_on_the_split(spark, database_url, splits):
-    source = Database(spark, Connection(database_url, tables={"deliveries": "blocks"}, splits=splits))
+    connection = Connection(database_url, tables={"deliveries": "blocks"}, splits=splits)
+    source = Database(spark, connection)
     window = source.deliveries_in(TimeWindow.ending(END), COLUMNS)
     assert window.rdd.getNumPartitions() == splits
     assert_rows(window, IN_WINDOW)
@@ -70,6 +71,14 @@ def test_database_rows_do_not_depend_on_the_split(spark, database_url, splits):
     assert_rows(source.table("builders"), BUILDERS)
 
 
+def test_filters_on_zoned_times_run_in_the_database(spark, database_url):
+    connection = Connection(database_url, tables={"deliveries": "blocks"}, zoned_times=True)
+    deliveries = Database(spark, connection).table("deliveries", COLUMNS)
+    autumn = deliveries.where("inserted_at >= TIMESTAMP '2024-09-01'").select("delivery_id")
+    assert "inserted_at#" not in autumn._jdf.queryExecution().sparkPlan().toString().lower()
+    assert_rows(autumn, [(9,)])
+
+
 def test_a_statement_can_run_in_the_database(spark, database_url):
     counted = Database(spark, Connection(database_url)).query("SELECT count(*) AS n FROM builders")
     assert_rows(counted, [(len(BUILDERS),)])

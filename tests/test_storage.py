@@ -41,6 +41,18 @@ def test_changes_to_a_versioned_table(spark, tmp_path):
     assert_rows(reopened.read(version=1), first)
 
 
+def test_compaction_keeps_rows_and_progress_and_frees_the_old_folders(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, SCHEMA, "day")
+    for n in range(2):
+        table.append(frame(spark, SCHEMA, [(n, MONDAY)]), batch_id=n)
+    appended = sorted(map(str, tmp_path.glob("write=*")))
+    assert table.unused_folders() == []
+    table.compact()
+    assert_rows(table.read(), [(0, MONDAY), (1, MONDAY)])
+    assert (len(table.read().inputFiles()), table.progress()) == (1, {"batch_id": 1})
+    assert table.unused_folders() == appended
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, "n bigint")
     table.overwrite(spark.range(1).toDF("n"), step=1)

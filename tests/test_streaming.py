@@ -2,17 +2,16 @@
 
 import pytest
 
+from blocktally.cli import STREAMS
 from blocktally.functions.times import DAY, HOUR, MICROSECOND
 from blocktally.sources import Folder
 from blocktally.specs import specification
 from blocktally.streaming import queries
 from blocktally.streaming.alerts import ThresholdAlertStream
 from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStream
-from blocktally.streaming.feed import FeedStream
 from blocktally.streaming.late_rows import LateRowsStream
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
-from blocktally.streaming.registry import RegistryStream
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame
@@ -35,17 +34,18 @@ def rows_in_state(query):
 
 
 @pytest.mark.parametrize(
-    "query, job_class, streamed, static, last_written",
+    "name, query, last_written",
     [
-        (queries.stream_live_org_share, LiveOrgShareStream, "deliveries", ["builders", "aliases"], "board"),
-        (queries.stream_threshold_alerts, ThresholdAlertStream, "deliveries", ["builders"], "earliest"),
-        (queries.stream_feed_ingest, FeedStream, "delivery_feed", [], "quarantine"),
-        (queries.stream_registry_upsert, RegistryStream, "builder_changes", [], "keys"),
+        ("live-share", queries.stream_live_org_share, "board"),
+        ("alerts", queries.stream_threshold_alerts, "earliest"),
+        ("feed", queries.stream_feed_ingest, "quarantine"),
+        ("registry", queries.stream_registry_upsert, "keys"),
     ],
 )
 def test_shuffled_batches_and_a_crash_do_not_change_the_result(
-    spark, awkward_dir, tmp_path, query, job_class, streamed, static, last_written
+    spark, awkward_dir, tmp_path, name, query, last_written
 ):
+    job_class, (streamed,), static = STREAMS[name]
     source = Folder(spark, awkward_dir)
     file_by_file = source.stream(streamed, maxFilesPerTrigger="1")
     job = job_class(spark, tmp_path, *source.tables(*static))
@@ -63,8 +63,8 @@ def test_a_day_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path
     assert_rows(job.catch_up(arrive([delivery(None, NOON), delivery("b", END + HOUR)])), closed)
 
     # The row on the boundary is too late for the day that ends there, but in time for the next.
-    resumed = job.start(arrive([delivery("a", NOON), delivery("a", END), delivery("c", NOON + 3 * DAY)]))
-    assert rows_in_state(resumed) == 1
+    later = [delivery("a", NOON), delivery("a", END), delivery("c", NOON + 3 * DAY)]
+    assert rows_in_state(job.start(arrive(later))) == 1
     assert_rows(job.result(), [*closed, (END + DAY, "a", 2, 2), (END + DAY, "b", 2, 2)])
 
 
@@ -86,7 +86,8 @@ def test_a_replayed_day_is_published_once(spark, tmp_path, arrive, monkeypatch):
 
 def test_late_rows_are_kept_aside_and_closed_counts_never_change(spark, tmp_path, arrive):
     job = LateRowsStream(spark, tmp_path / "job")
-    assert_rows(job.catch_up(arrive([delivery("a", NOON), delivery("a", END + HOUR)])), [(END, 1, 0)])
+    first = [delivery("a", NOON), delivery("a", END + HOUR)]
+    assert_rows(job.catch_up(arrive(first)), [(END, 1, 0)])
     late = [delivery("a", END), delivery(None, NOON - DAY)]
     stream = arrive([*late, delivery("a", None), delivery("a", END + DAY + HOUR)])
     with stopped_before_commit(job.open_days):
@@ -118,7 +119,8 @@ def test_matches_span_batches_and_old_rows_leave_the_state(spark, tmp_path, arri
     block, much_later = (1, "a", NOON, NOON, 77), NOON + 9 * DAY
     matches = job.catch_up(arrive([block]), arrive([(1, 77, NOON, 5, 3)], "block_profits"))
     assert_rows(matches, [(1, 1, 77, "a", 2)])
-    measurements = [(2, 77, NOON + HOUR, 5), (3, 77, NOON + HOUR + MICROSECOND), (4, 99, much_later)]
+    measurements = [(2, 77, NOON + HOUR, 5), (3, 77, NOON + HOUR + MICROSECOND)]
+    measurements.append((4, 99, much_later))
     resumed = job.start(
         arrive([block, (2, "a", much_later, much_later, 88)]), arrive(measurements, "block_profits")
     )
