@@ -106,7 +106,9 @@ def stream(source: Folder, args: Namespace) -> None:
     job_class, streamed, static = STREAMS[args.job]
     job = job_class(source.spark, args.output, *source.tables(*static))
     every = timedelta(seconds=args.every) if args.every else None
-    job.start(*map(source.stream, streamed), every=every).awaitTermination()
+    options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+    streams = [source.stream(table, **options) for table in streamed]
+    job.start(*streams, every=every).awaitTermination()
 
 
 def query(source: Folder, args: Namespace) -> None:
@@ -162,6 +164,7 @@ def build_parser() -> ArgumentParser:
     command = add(stream)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--every", type=float, metavar="SECONDS", help="default: catch up, stop")
+    command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all new files")
 
     command = add(query, writes=False)
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")

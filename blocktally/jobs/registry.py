@@ -18,7 +18,10 @@ class RegistryStore:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def merge(self, builders: DataFrame, changes: DataFrame) -> None:
-        """Store `builders`, which may be the stored registry itself, with `changes` applied."""
+        """Store `builders`, which may be the stored registry itself, with `changes` applied.
+
+        Edits are put in order within one call only. `RegistryStream` does so across batches.
+        """
         set_aside = invalid_changes(changes).join(self.quarantine.read(), "change_id", "left_anti")
         self.quarantine.append(set_aside)
         self.registry.overwrite(apply_changes(builders, changes))

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktally.functions.masks import mask_number, mask_of
 from blocktally.functions.times import REPORT_ENDS, Ticks
 
 
@@ -86,7 +87,7 @@ def sliding_sums(spans: DataFrame, key: str, above: int = 0) -> DataFrame:
     Instead a span is one step up and one step down in a running sum, and only the stretches that
     pass `above` are expanded. A key has a few rows per tick at most, however busy it is.
     """
-    steps = spans.selectExpr(
+    steps = spans.repartition(key).selectExpr(
         key, "stack(2, first_tick, n_rows, last_tick + 1, -n_rows) AS (tick, step)"
     )
     in_order = Window.partitionBy(key).orderBy("tick")
@@ -115,12 +116,6 @@ def sliding_totals(spans: DataFrame) -> DataFrame:
 
 
 def count_distinct_ids(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """(*by, n_distinct): the exact number of distinct values of an integer column.
-
-    Neighbouring values share a 64-bit mask, so dense ids shuffle up to 64 times fewer rows than
-    a plain distinct count, and scattered ones no more.
-    """
-    masks = rows.groupBy(*by, F.shiftright(column, 6)).agg(
-        F.expr(f"bit_or(shiftleft(1L, CAST({column} & 63 AS int))) AS mask")
-    )
+    """(*by, n_distinct): the exact number of distinct values of an integer column."""
+    masks = rows.groupBy(*by, mask_number(column)).agg(mask_of(column).alias("mask"))
     return masks.groupBy(*by).agg(F.expr("coalesce(sum(bit_count(mask)), 0) AS n_distinct"))

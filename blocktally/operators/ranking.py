@@ -18,10 +18,12 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] =
     does not matter. For groups, Spark does so up to the `k` in
     `spark.sql.optimizer.windowGroupLimitThreshold`, 1000 by default.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= k)
-    return rows.orderBy(*order).limit(k).withColumn("place", place)
+    # Within a single partition these ids count up from 0.
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("place", F.expr("int(monotonically_increasing_id() + 1)"))
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

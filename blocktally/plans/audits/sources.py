@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktally.functions.masks import mask_number, mask_of
 from blocktally.functions.times import MINUTE, Ticks, elapsed, micros
 from blocktally.operators.counting import row_count
 
@@ -30,53 +32,53 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read once, and all columns share one shuffle. Whole numbers and times are grouped
     64 at a time under a bit mask, which shrinks that shuffle for ids and other dense columns.
     """
-    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    cells = reduce(
-        DataFrame.union,
-        (_cells(rows, names.index((table, rows.columns[0]))) for table, rows in tables.items()),
-    )
-    values = cells.groupBy("position", "text", F.shiftright("number", 6).alias("block")).agg(
-        F.count("*").alias("n"), F.expr("bit_or(shiftleft(1L, int(number & 63))) AS mask")
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    first_positions = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    cells = reduce(DataFrame.union, map(_cells, tables.values(), first_positions))
+    values = cells.groupBy("position", "text", mask_number("number")).agg(
+        F.count("*").alias("n"), mask_of("number").alias("mask")
     )
     figures = values.groupBy("position").agg(
         F.expr("sum(n) AS n_rows"),
-        F.expr("sum(n) FILTER (WHERE text IS NULL AND block IS NULL) AS n_null"),
+        F.expr("sum(n) FILTER (WHERE text IS NULL AND mask IS NULL) AS n_null"),
         F.expr("sum(n) FILTER (WHERE text = '') AS n_empty"),
         F.expr("count(text) + coalesce(sum(bit_count(mask)), 0) AS n_distinct"),
         F.expr("max(length(text)) AS max_length"),
     )
-    is_text = [kind == "string" for rows in tables.values() for _, kind in rows.dtypes]
-    directory = cells.sparkSession.tvf.posexplode(F.lit([list(name) for name in names]))
+    # Starting from the list of columns keeps those of empty tables.
+    directory = cells.sparkSession.tvf.posexplode(F.lit([list(column) for column in columns]))
     return (
-        directory.join(figures, F.col("pos") == F.col("position"), "left")
-        .withColumn("is_text", F.get(F.lit(is_text), "pos"))
+        directory.toDF("position", "entry")
+        .join(figures, "position", "left")
         .selectExpr(
-            "col[0] AS table_name",
-            "col[1] AS column_name",
+            "entry[0] AS table_name",
+            "entry[1] AS column_name",
             "coalesce(n_rows, 0) AS n_rows",
             "coalesce(n_null, 0) AS n_null",
-            "if(is_text, coalesce(n_empty, 0), 0) AS n_empty",
+            "if(entry[2] = 'string', coalesce(n_empty, 0), 0) AS n_empty",
             "coalesce(n_distinct, 0) AS n_distinct",
-            "if(is_text, max_length, NULL) AS max_length",
+            "if(entry[2] = 'string', max_length, NULL) AS max_length",
         )
     )
 
 
 def _cells(rows: DataFrame, first_position: int) -> DataFrame:
     """One row per cell: its column's `position`, and its value as `text` or as a whole `number`."""
-    cells = []
-    for position, (name, kind) in enumerate(rows.dtypes, first_position):
-        text, number = "NULL", "NULL"
-        if kind == "timestamp":
-            number = f"unix_micros(`{name}`)"
-        elif kind in _INTEGER_TYPES:
-            number = f"`{name}`"
-        else:
-            text = f"`{name}`"
-        cells.append(f"{position}, CAST({text} AS string), CAST({number} AS bigint)")
+    cells = [
+        f"{position}, {_text_or_number(name, kind)}"
+        for position, (name, kind) in enumerate(rows.dtypes, first_position)
+    ]
     return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, text, number)")
 
 
+def _text_or_number(name: str, kind: str) -> str:
+    if kind == "timestamp":
+        return f"string(NULL), unix_micros(`{name}`)"
+    if kind in _INTEGER_TYPES:
+        return f"string(NULL), bigint(`{name}`)"
+    return f"string(`{name}`), bigint(NULL)"
+
+
 def delivery_gaps(deliveries: DataFrame, longer_than: timedelta = 30 * MINUTE) -> DataFrame:
     """(gap_start, gap_end, gap_seconds) for each silence between two deliveries.
 

@@ -1,5 +1,6 @@
 """Reports that a user writes in Spark SQL."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -12,6 +13,9 @@ from blocktally.workspace import checkpoint
 
 MAX_MESSAGE_ROWS = 1000
 
+# A closing semicolon, with any space and line comments after it.
+_TERMINATOR = re.compile(r";(\s|--[^\n'\"]*)*+\Z")
+
 
 class ReportTooLong(ValueError):
     """A statement returned more rows than a message may hold."""
@@ -30,7 +34,7 @@ def run_statement(
     """
     window = TimeWindow.ending(as_of)
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    query = _TERMINATOR.sub("", statement).replace("{", "{{").replace("}", "}}")
     arguments = {"window_start": window.start, "window_end": window.end}
     return spark.sql(f"WITH {bindings} (\n{query}\n)", arguments, **tables)
 

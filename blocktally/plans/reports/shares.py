@@ -120,21 +120,17 @@ def balanced_org_share(
         )
     )
     report = listed.unionByName(unlisted.where("blocks > 0"), allowMissingColumns=True)
-    return _apportion_tenths(report).select("place", "org", "blocks", "share_tenths")
+    apportioned = _apportion_tenths(with_total(report, counts))
+    return apportioned.select("place", "org", "blocks", "share_tenths")
 
 
 def _apportion_tenths(report: DataFrame) -> DataFrame:
-    """Share out 1000 among the few rows of a finished report."""
-    return (
-        report.selectExpr("*", "sum(blocks) OVER () AS total")
-        .selectExpr("*", "1000 * blocks div total AS whole", "1000 * blocks % total AS rest")
-        .selectExpr(
-            "*",
-            "1000 - sum(whole) OVER () AS missing",
-            "row_number() OVER (ORDER BY rest DESC, place) AS claim",
-        )
-        .selectExpr("*", "int(whole + if(claim <= missing, 1, 0)) AS share_tenths")
-    )
+    """Share out 1000 among the few rows of a finished report, whose `blocks` make up `total`."""
+    same_report = Window.partitionBy("total")
+    whole, rest = F.expr("1000 * blocks div total"), F.expr("1000 * blocks % total")
+    missing = 1000 - F.sum(whole).over(same_report)
+    claim = F.row_number().over(same_report.orderBy(rest.desc(), "place"))
+    return report.withColumn("share_tenths", (whole + (claim <= missing).cast("int")).cast("int"))
 
 
 def builder_shares(counts: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Without this, a stream would leave a checkpoint behind for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report has more generated classes than the default cache holds, so every batch of a stream
+    # would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -27,9 +27,10 @@ def match_profits(
     `lateness` behind both streams are dropped.
     """
     # Joining on a slice of time as well keeps a block number that recurs from piling up in one
-    # task. A measurement can belong to a delivery of its own slice or of the one before.
-    slices = Ticks(within)
-    measured_in = slices.floor("measured_at")
+    # task. A measurement early in its slice can also belong to a delivery of the slice before.
+    slices = Ticks(6 * within)
+    earliest_delivery = Ticks(slices.step, offset=within).floor("measured_at")
+    delivery_slices = F.sequence(earliest_delivery, slices.floor("measured_at"))
     delivered = (
         deliveries.select("delivery_id", "builder_pubkey", "block_number", "inserted_at")
         .dropna(subset=["block_number", "inserted_at"])
@@ -44,7 +45,7 @@ def match_profits(
             "measured_at",
             F.col("block_number").alias("measured_block"),
             F.expr("revenue - payout AS profit"),
-            F.explode(F.array(measured_in, measured_in - 1)).alias("delivery_slice"),
+            F.explode(delivery_slices).alias("delivery_slice"),
         )
         .withWatermark("measured_at", interval(lateness))
     )

@@ -64,7 +64,7 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
     statement = """
         SELECT concat('{', builder_pubkey, '}') AS key, count(*) FROM deliveries
         WHERE inserted_at BETWEEN :window_start AND :window_end
-        GROUP BY 1 ORDER BY 2 DESC;
+        GROUP BY 1 ORDER BY 2 DESC; -- busiest first
     """
     source = Folder(spark, write_tables(tmp_path, deliveries=rows))
     outbox = Outbox(spark, tmp_path / "outbox")

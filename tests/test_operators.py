@@ -9,6 +9,7 @@ from blocktally.functions.times import DAY, EPOCH, HOUR, HOURS, MICROSECOND, MIN
 from blocktally.operators.counting import count_distinct_ids, count_window_spans, sliding_sums
 from blocktally.operators.graph import connected_components, follow_chains
 from blocktally.operators.joins import fan_out, find_hot_keys, is_small, lookup
+from blocktally.operators.ranking import most_first, top_k
 from blocktally.operators.sequences import consecutive_runs, with_next_time
 from blocktally.plans.trends.peaks import peak_windows
 from tests.comparison import assert_rows, rows_of
@@ -49,6 +50,14 @@ def test_small_means_within_the_broadcast_threshold(spark, large_spark):
     assert not is_small(large_spark.range(1000))
 
 
+@pytest.mark.parametrize("k", [3, 50])
+def test_places_count_up_however_the_rows_are_partitioned(spark, k):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ranked = top_k(session.range(0, 20, numPartitions=7), most_first("id"), k)
+    assert rows_of(ranked) == [(20 - place, place) for place in range(1, min(k, 20) + 1)]
+
+
 def test_sliding_sums_also_before_the_epoch(spark):
     random = Random(1)
     times = times_around_ticks(random, EPOCH, HOUR, n=60)
