@@ -4,11 +4,13 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from blocktally.catalogue import ready_made_queries
+from blocktally.functions.times import as_utc
 from blocktally.jobs import feed, incremental, labelling, publishing, registry
 from blocktally.plans.audits.sources import count_check
 from blocktally.session import create_session
@@ -113,13 +115,19 @@ def stream(source: Folder, args: Namespace) -> None:
 
 def query(source: Folder, args: Namespace) -> None:
     """Show or save the result of a ready-made query over a folder of tables."""
-    result = ready_made_queries()[args.name](source.spark, source.path)
+    options = {"as_of": args.as_of} if args.as_of else {}
+    result = ready_made_queries()[args.name](source.spark, source.path, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.show, truncate=False)
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time, which is UTC unless it has an offset."""
+    return as_utc(datetime.fromisoformat(text))
+
+
 def build_parser() -> ArgumentParser:
     """The parser of the whole command line. Each command's help is its function's docstring."""
     parser = ArgumentParser(prog="blocktally", description=__doc__)
@@ -139,7 +147,7 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--output", required=True, help="the outbox or table to write")
         return command
 
-    moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
+    moment = {"type": utc_time, "metavar": "TIME"}
     for run in (daily, due):
         add(run).add_argument("--as-of", **moment, help="UTC unless it has an offset; default now")
     for run in (load, refresh_counts):
@@ -168,6 +176,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(query, writes=False)
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    command.add_argument("--as-of", **moment, help="for the queries that look at one day")
     command.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet table")
     command.add_argument("--show", type=int, default=25, metavar="ROWS")
     return parser
@@ -195,5 +204,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"{args.command} needs --folder")
     elif not (args.folder or args.catalog or args.database):
         parser.error(f"{args.command} needs --folder, --catalog or --database")
+    elif args.run is query and args.as_of and not _looks_at_one_day(args.name):
+        parser.error(f"{args.name} covers all days and takes no --as-of")
     else:
         args.run(open_source(spark or create_session(), args), args)
+
+
+def _looks_at_one_day(name: str) -> bool:
+    return "as_of" in signature(ready_made_queries()[name]).parameters

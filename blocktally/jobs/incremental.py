@@ -5,7 +5,7 @@ of the next run. How far a run got is committed together with its rows, so none
 """
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ class IncrementalJob(ABC):
 
         Returns False, and does nothing, if earlier runs have already got that far.
         """
+        if arrived_before and as_utc(arrived_before) > datetime.now(UTC):
+            raise ValueError("A limit in the future would skip the rows that arrive until then")
         limit = as_utc(arrived_before) if arrived_before else _after_last_arrival(deliveries)
         progress = self.table.progress()
         reached = datetime.fromisoformat(progress["arrived_before"]) if progress else None

@@ -55,10 +55,12 @@ TOP_EARNERS = """
 """
 
 
-def daily_stats_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stats_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Publish one day's two reports as messages."""
     outbox = Outbox(spark, new_folder(spark, "outbox"))
-    messages = publishing.publish_reports(Folder(spark, data_dir), outbox, EXAMPLE_AS_OF)
+    messages = publishing.publish_reports(Folder(spark, data_dir), outbox, as_of)
     return messages.drop("window_rows")
 
 
@@ -78,15 +80,17 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.read().drop("window_rows")
 
 
-def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_outbox(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """Fill the outbox from two ranges of days that overlap; the shared day is there once."""
     source, outbox = Folder(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
-    publishing.backfill(source, outbox, last_day=EXAMPLE_AS_OF.date())
-    publishing.backfill(source, outbox, first_day=EXAMPLE_AS_OF.date())
+    publishing.backfill(source, outbox, last_day=as_of.date())
+    publishing.backfill(source, outbox, first_day=as_of.date())
     return outbox.read()
 
 
-def custom_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_sql_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Publish a report that is nothing but a title and SQL: one day's most profitable orgs."""
     outbox = Outbox(spark, new_folder(spark, "outbox"))
     publishing.publish_sql_report(
@@ -95,7 +99,7 @@ def custom_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
         report="top_earners",
         title="Most profitable builder orgs, past 24h",
         statement=TOP_EARNERS,
-        as_of=EXAMPLE_AS_OF,
+        as_of=as_of,
     )
     return outbox.read().drop("window_rows")
 
@@ -129,11 +133,13 @@ def deliveries_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame
     return load.summary()
 
 
-def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Store daily counts as of one moment, then merge in everything that arrived later."""
     deliveries = Folder(spark, data_dir).table("deliveries")
     counts = incremental.DailyCountsRefresh(spark, new_folder(spark, "daily-counts"))
-    counts.run(deliveries, arrived_before=EXAMPLE_AS_OF + MICROSECOND)
+    counts.run(deliveries, arrived_before=as_of + MICROSECOND)
     stored_first = counts.table.version()
     counts.run(deliveries)
     return counts.changes_since(stored_first)

@@ -1,6 +1,6 @@
 """Following links of any length in a logarithmic number of passes.
 
-Checkpoints between passes keep plans short and let a job survive lost executors.
+Tables written between passes keep plans short and let a job survive lost executors.
 """
 
 from collections.abc import Iterator
@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.operators.joins import find_hot_keys, is_small, lookup
-from blocktally.workspace import checkpoint
+from blocktally.operators.joins import broadcast_if_small, find_hot_keys, lookup
+from blocktally.workspace import materialise
 
-DOUBLINGS_PER_CHECKPOINT = 3
+DOUBLINGS_PER_TABLE = 3
 MAX_EDGES_PER_TASK = 200_000
 
 
@@ -28,19 +28,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     paths = links.selectExpr(
         "name", "target AS reached", "1L AS hops", "target AS least_seen", "false AS ended"
     )
-    small = is_small(links)
     for n_passes in range(1, links.count().bit_length() + 1):
-        paths = _with_onward_path(paths, small).selectExpr(
+        paths = _with_onward_path(paths).selectExpr(
             "name",
             "coalesce(onward.reached, reached) AS reached",
             "hops + coalesce(onward.hops, 0) AS hops",
             "least(least_seen, onward.least_seen) AS least_seen",
             "coalesce(onward.ended, true) AS ended",
         )
-        if n_passes % DOUBLINGS_PER_CHECKPOINT == 0:
-            paths = checkpoint(paths)
-    return checkpoint(
-        _with_onward_path(paths, small).selectExpr(
+        if n_passes % DOUBLINGS_PER_TABLE == 0:
+            paths = materialise(paths)
+    return materialise(
+        _with_onward_path(paths).selectExpr(
             "name",
             "if(ended, reached, onward.least_seen) AS final",
             "if(ended, int(hops), NULL) AS hops",
@@ -48,10 +47,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_onward_path(paths: DataFrame, small: bool) -> DataFrame:
+def _with_onward_path(paths: DataFrame) -> DataFrame:
     """Add to each path the `onward` one that starts at the name it has reached."""
     onward = paths.selectExpr("name AS reached", "struct(*) AS onward")
-    return paths.join(F.broadcast(onward) if small else onward, "reached", "left")
+    return paths.join(broadcast_if_small(onward), "reached", "left")
 
 
 def connected_components(
@@ -70,17 +69,17 @@ def connected_components(
     edges = _store_edges(both_ways)
     merges = []
     while edges.count() > max_edges_per_task:
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
+        merges.append(materialise(_choose_leaders(edges, seed=len(merges))))
         edges = _store_edges(_contract(edges, merges[-1]))
-    components = checkpoint(_finish_in_one_task(edges))
+    components = materialise(_finish_in_one_task(edges))
     for leaders in reversed(merges):
         merged = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader")
-        components = checkpoint(merged.selectExpr("node", "nvl(component, leader) AS component"))
+        components = materialise(merged.selectExpr("node", "nvl(component, leader) AS component"))
     return components
 
 
 def _store_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("node != neighbour").distinct())
+    return materialise(edges.where("node != neighbour").distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

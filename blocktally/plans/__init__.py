@@ -6,5 +6,5 @@ Each subject's `queries` module binds them to a folder of tables, as functions o
 
 from datetime import UTC, datetime
 
-# The ready-made queries look at this fixed moment rather than at now, so that they are repeatable.
+# The ready-made queries default to this fixed moment rather than to now, to be repeatable.
 EXAMPLE_AS_OF = datetime(2024, 1, 21, 8, tzinfo=UTC)

@@ -1,9 +1,14 @@
 """Why the figures in a report differ from what was really delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktally.functions.shares import percent
+from blocktally.functions.times import HOUR, shifted
 from blocktally.operators.counting import count_by_builder, count_distinct_ids, with_report_end
+from blocktally.operators.fence import fence
 from blocktally.plans.registry.orgs import registered
 from blocktally.plans.trends.boards import compare_boards
 from blocktally.rules import BLOCK_THRESHOLD
@@ -62,3 +67,44 @@ def late_restatement(deliveries: DataFrame) -> DataFrame:
         .withColumnsRenamed({"prev_blocks": "blocks_seen", "prev_place": "place_seen"})
         .select("report_end", "builder_pubkey", "blocks_seen", "blocks", "place_seen", "place")
     )
+
+
+def wait_tradeoff(
+    deliveries: DataFrame, wait_hours: Sequence[int] = (0, 1, 6, 24, 48, 96)
+) -> DataFrame:
+    """What the daily leaderboards would have got wrong, for each of several waits after 08:00.
+
+    `missing_rows` had not arrived by then. `days_miscounted` had a listed builder with too few
+    blocks, and `days_misranked` one in the wrong place. All waits are counted in one scan.
+    """
+    arrived_within = {
+        hours: F.count_if(F.col("arrived_at") <= shifted("report_end", hours * HOUR))
+        for hours in wait_hours
+    }
+    by_wait = F.map_from_arrays(F.lit(list(arrived_within)), F.array(*arrived_within.values()))
+    counts = (
+        with_report_end(deliveries)
+        .groupBy("report_end", "builder_pubkey")
+        .agg(F.count("*").alias("blocks"), by_wait.alias("by_wait"))
+        .transform(fence)
+        .selectExpr("* EXCEPT (by_wait)", "explode(by_wait) AS (wait_hours, prev_blocks)")
+    )
+    rows = counts.groupBy("wait_hours").agg(
+        F.expr("sum(blocks - prev_blocks) AS missing_rows"), F.sum("blocks").alias("total")
+    )
+    days = (
+        compare_boards(counts.where("builder_pubkey IS NOT NULL"), ["wait_hours", "report_end"])
+        .groupBy("wait_hours", "report_end")
+        .agg(
+            F.expr("bool_or(prev_blocks != blocks) AS miscounted"),
+            F.expr("bool_or(prev_place IS DISTINCT FROM place) AS misranked"),
+        )
+        .groupBy("wait_hours")
+        .agg(*(F.count_if(name).alias(f"days_{name}") for name in ("miscounted", "misranked")))
+    )
+    return (
+        rows.withColumn("missing_pct", percent("missing_rows", "total"))
+        .drop("total")
+        .join(days, "wait_hours", "left")
+        .fillna(0)
+    )

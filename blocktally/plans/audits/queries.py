@@ -8,7 +8,7 @@ from blocktally.sources import Folder
 
 def source_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that the profit measurements can be read, by counting them twice."""
-    return sources.count_check(Folder(spark, data_dir).table("block_profits"))
+    return sources.count_check(Folder(spark, data_dir).uninspected("block_profits"))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.late_restatement(Folder(spark, data_dir).table("deliveries"))
 
 
+def report_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the leaderboard would be if it were published some hours after it is due."""
+    return figures.wait_tradeoff(Folder(spark, data_dir).table("deliveries"))
+
+
 def run_replay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard as each logged run saw it at the moment it started."""
     tables = Folder(spark, data_dir).tables("deliveries", "builders", "report_runs")

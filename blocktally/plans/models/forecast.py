@@ -1,8 +1,9 @@
 """Predict a qualifying builder's blocks on the next report day.
 
 The prediction is `scale` times a blend of the last day's count and the mean of the key's active
-days in the last week. Newcomers tend to vanish while regulars stay, so the two weights are fitted
-separately by tenure. They minimise the absolute error, which single bursts cannot dominate.
+days in the last week. The mean is geometric, so that one burst does not echo for a week. Newcomers
+tend to vanish while regulars stay, so the two weights are fitted separately by tenure, to the least
+absolute error.
 """
 
 from datetime import datetime
@@ -36,7 +37,7 @@ def forecast_examples(daily_counts: DataFrame, threshold: int = BLOCK_THRESHOLD)
         REPORT_ENDS.time_of(F.col("day") + 1).alias("report_end"),
         "builder_pubkey",
         F.col("blocks").alias("prev_blocks"),
-        F.avg("blocks").over(week).alias("week_mean"),
+        F.exp(F.avg(F.ln("blocks")).over(week)).alias("week_mean"),
         F.least(F.count("*").over(week), F.lit(MAX_TENURE)).alias("tenure"),
         F.coalesce(F.sum("blocks").over(tomorrow), F.lit(0)).alias("blocks"),
     ).where(F.col("prev_blocks") > max(threshold, 0))

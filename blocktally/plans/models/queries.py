@@ -1,5 +1,7 @@
 """Ready-made model runs over a folder of tables. Saved models go to a new shared folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.plans import EXAMPLE_AS_OF
@@ -15,10 +17,12 @@ def org_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_orgs(*tables, new_folder(spark, "attribution-model"))
 
 
-def builder_blocks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def builder_blocks_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Next-day block counts of qualifying builders, for days that the model was not fitted on."""
     counts = daily_counts(Folder(spark, data_dir).table("deliveries"))
-    return forecast.backtest(counts, train_until=EXAMPLE_AS_OF)
+    return forecast.backtest(counts, train_until=as_of)
 
 
 def builder_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from blocktally.functions.times import REPORT_ENDS
 from blocktally.operators.joins import fan_out, lookup
 from blocktally.operators.ranking import latest
 from blocktally.operators.sequences import with_next_time
-from blocktally.plans.registry.orgs import registered, with_org
+from blocktally.plans.registry.orgs import registered, resolve_orgs, with_org
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -81,40 +81,30 @@ def historic_org_blocks(
     daily_counts: DataFrame, builders: DataFrame, aliases: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """(report_end, org, blocks), with keys labelled as the registry stood at each `report_end`."""
-    counts = _with_edit_in_force(daily_counts.where("builder_pubkey IS NOT NULL"), changes)
+    edits = with_org(_last_change_per_day(changes), aliases).selectExpr(
+        "builder_pubkey", "report_end", "struct(if(deleted, NULL, org) AS org) AS edit"
+    )
+    # An as-of join: a key's counts and edits, two rows a day at most, are put in one sequence.
+    so_far = Window.partitionBy("builder_pubkey").orderBy("report_end")
+    counts = (
+        daily_counts.unionByName(edits, allowMissingColumns=True)
+        .withColumn("edit", F.last("edit", ignorenulls=True).over(so_far))
+        .where("blocks > 0")
+    )
     # Snapshot rows hold for a key only while it is unedited, so that is part of what must match.
     counts = counts.selectExpr("*", "struct(builder_pubkey, edit IS NULL AS unedited) AS state")
-    entries = registered(builders).distinct()
-    snapshot = entries.selectExpr(
-        "struct(builder_pubkey, true AS unedited) AS state", "description", "true AS in_snapshot"
-    )
-    described = fan_out(counts, snapshot, "state").selectExpr(
-        "report_end",
-        "builder_pubkey",
-        "blocks",
-        "coalesce(edit.description, description) AS description",
-        "coalesce(NOT edit.deleted, in_snapshot, false) AS is_registered",
+    snapshot = resolve_orgs(builders, aliases).selectExpr(
+        "struct(builder_pubkey, true AS unedited) AS state", "org"
     )
     return (
-        with_org(described, aliases)
-        .groupBy("report_end", F.expr("if(is_registered, org, NULL) AS org"))
+        fan_out(counts, snapshot, "state")
+        .groupBy("report_end", F.coalesce("edit.org", "org").alias("org"))
         .agg(F.sum("blocks").alias("blocks"))
     )
 
 
-def _with_edit_in_force(daily_counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """An as-of join: add the key's last `edit` at or before each `report_end`, if any.
-
-    Edits are first cut to the last of each report day, so a key has two rows a day at most.
-    """
+def _last_change_per_day(changes: DataFrame) -> DataFrame:
+    """Each key's last valid edit of a report day, with the first `report_end` that it affects."""
     first_affected = REPORT_ENDS.time_of(REPORT_ENDS.ceil("changed_at"))
     dated = valid_changes(changes).withColumn("report_end", first_affected)
-    edits = latest(dated, ["builder_pubkey", "report_end"], CHANGE_ORDER).selectExpr(
-        "builder_pubkey", "report_end", "struct(deleted, description) AS edit"
-    )
-    so_far = Window.partitionBy("builder_pubkey").orderBy("report_end")
-    return (
-        daily_counts.unionByName(edits, allowMissingColumns=True)
-        .withColumn("edit", F.last("edit", ignorenulls=True).over(so_far))
-        .where("blocks IS NOT NULL")
-    )
+    return latest(dated, ["builder_pubkey", "report_end"], CHANGE_ORDER)

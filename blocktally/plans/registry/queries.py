@@ -1,5 +1,7 @@
 """Ready-made registry queries over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.plans import EXAMPLE_AS_OF
@@ -36,10 +38,10 @@ def unregistered_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unregistered_builders(*Folder(spark, data_dir).tables("deliveries", "builders"))
 
 
-def idle_builders(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_builders(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """Registered keys that have been silent for a week."""
     deliveries, builders = Folder(spark, data_dir).tables("deliveries", "builders")
-    return upkeep.idle_builders(deliveries, builders, EXAMPLE_AS_OF)
+    return upkeep.idle_builders(deliveries, builders, as_of)
 
 
 def alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.alias_candidates(*Folder(spark, data_dir).tables("builders", "aliases"))
 
 
+def alias_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that each organisation would gain if the suggested aliases were accepted."""
+    return upkeep.alias_impact(*Folder(spark, data_dir).tables("deliveries", "builders", "aliases"))
+
+
 def alias_chain_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each description ends up after all renames, and the blocks that gather there."""
     tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")

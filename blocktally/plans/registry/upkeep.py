@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import canonical_key, name_stem, non_empty
+from blocktally.functions.shares import percent
 from blocktally.functions.times import DAY, WEEK, TimeWindow, elapsed, instant
-from blocktally.operators.counting import count_by_builder
+from blocktally.operators.counting import count_by_builder, with_total
+from blocktally.operators.fence import fence
 from blocktally.operators.joins import lookup
 from blocktally.plans.registry.orgs import registered, registered_keys, with_alias, with_org
 
@@ -115,3 +117,22 @@ def alias_candidates(builders: DataFrame, aliases: DataFrame, min_stem: int = 3)
         .where("description != suggested_org")
         .select("description", "stem", "suggested_org", "n_keys")
     )
+
+
+def alias_impact(deliveries: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
+    """What accepting the `alias_candidates` would do: which are worth someone's time to check.
+
+    For each `suggested_org`, `n_descriptions` would be folded into it and bring `blocks_gained`,
+    counted over all time as the share report counts them. `gained_pct` is their share of all rows.
+    """
+    counts = fence(count_by_builder(deliveries))
+    entries = lookup(registered(builders).distinct(), counts, "builder_pubkey")
+    blocks = entries.groupBy("description").agg(F.sum("blocks").alias("blocks"))
+    gains = (
+        alias_candidates(builders, aliases)
+        .join(blocks, "description")
+        .groupBy("suggested_org")
+        .agg(F.expr("count(*) AS n_descriptions"), F.expr("nvl(sum(blocks), 0) AS blocks_gained"))
+    )
+    share = percent("blocks_gained", "total").alias("gained_pct")
+    return with_total(gains, counts).select(*gains.columns, share)

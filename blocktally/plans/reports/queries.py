@@ -1,5 +1,7 @@
 """Ready-made leaderboard and share queries over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.plans import EXAMPLE_AS_OF
@@ -7,16 +9,18 @@ from blocktally.plans.reports import counts, leaderboards, messages, shares
 from blocktally.sources import Folder
 
 
-def builder_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def builder_leaderboard(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """The busiest builders of one day, with a remainder row for everything else."""
     deliveries, builders = Folder(spark, data_dir).tables("deliveries", "builders")
-    return leaderboards.builder_leaderboard(deliveries, builders, EXAMPLE_AS_OF)
+    return leaderboards.builder_leaderboard(deliveries, builders, as_of)
 
 
-def org_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_share(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """The ten largest organisations of one day, and their shares of all blocks."""
     tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
-    return shares.org_share(*tables, EXAMPLE_AS_OF)
+    return shares.org_share(*tables, as_of)
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +39,12 @@ def daily_org_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.daily_org_share(*tables)
 
 
-def leaderboard_lookbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_lookbacks(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Leaderboards over one hour, one day, one week and 30 days that end together."""
     deliveries, builders = Folder(spark, data_dir).tables("deliveries", "builders")
-    return leaderboards.lookback_leaderboards(deliveries, builders, EXAMPLE_AS_OF)
+    return leaderboards.lookback_leaderboards(deliveries, builders, as_of)
 
 
 def hourly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,22 +59,28 @@ def rolling_week_org_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.rolling_org_share(*tables)
 
 
-def builder_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def builder_shares(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """Blocks, rank and share of every builder of one day, however small."""
     deliveries = Folder(spark, data_dir).table("deliveries")
-    return shares.builder_shares(counts.window_counts(deliveries, EXAMPLE_AS_OF))
+    return shares.builder_shares(counts.window_counts(deliveries, as_of))
 
 
-def org_share_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_share_balanced(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """A share report of one day that counts each block once and totals exactly 100.0%."""
     deliveries, *registry = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
-    return shares.balanced_org_share(counts.window_counts(deliveries, EXAMPLE_AS_OF), *registry)
+    return shares.balanced_org_share(counts.window_counts(deliveries, as_of), *registry)
 
 
-def org_top_builders(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_top_builders(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """The three keys that carried each organisation on one day, and the rest of its keys."""
     deliveries, *registry = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
-    return shares.org_top_builders(counts.window_counts(deliveries, EXAMPLE_AS_OF), *registry)
+    return shares.org_top_builders(counts.window_counts(deliveries, as_of), *registry)
 
 
 def org_digest_text(spark: SparkSession, data_dir: str) -> DataFrame:

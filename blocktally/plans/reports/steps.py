@@ -4,6 +4,8 @@ When a figure in a message looks wrong, these show the step at which it came abo
 belong to a report day are given for every day, by `report_end`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of profit measurements."""
-    return counting.row_count(Folder(spark, data_dir).table("block_profits"))
+    return counting.row_count(Folder(spark, data_dir).uninspected("block_profits"))
 
 
 def row_count_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +55,11 @@ def row_count_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_count(spark, data_dir).limit(1)
 
 
-def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_window(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
+) -> DataFrame:
     """The deliveries that one day's reports are made of."""
-    deliveries = trailing(table_scan(spark, data_dir), EXAMPLE_AS_OF)
+    deliveries = trailing(table_scan(spark, data_dir), as_of)
     return deliveries.select("delivery_id", "builder_pubkey", "inserted_at")
 
 

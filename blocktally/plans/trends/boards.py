@@ -1,5 +1,7 @@
 """Movements on the daily leaderboard. Here a key takes one place, whatever the registry says."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,18 @@ from blocktally.rules import BLOCK_THRESHOLD, LEADERBOARD_SIZE
 
 
 def compare_boards(
-    counts: DataFrame, threshold: int = BLOCK_THRESHOLD, k: int = LEADERBOARD_SIZE
+    counts: DataFrame,
+    by: Sequence[str] = ("report_end",),
+    threshold: int = BLOCK_THRESHOLD,
+    k: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
-    """Rank (report_end, builder_pubkey, prev_blocks, blocks) by each of its two counts.
+    """Rank (*by, builder_pubkey, prev_blocks, blocks) by each of its two counts.
 
     Keys on either board are returned with `prev_place` and `place`, null where not listed.
     """
     once_per_board = "stack(2, true, prev_blocks, false, blocks) AS (is_prev, score)"
     qualified = counts.selectExpr("*", once_per_board).where(F.col("score") > max(threshold, 0))
-    listed = top_k(qualified, most_first("score", "builder_pubkey"), k, ["report_end", "is_prev"])
+    listed = top_k(qualified, most_first("score", "builder_pubkey"), k, [*by, "is_prev"])
     return listed.groupBy(*counts.columns).agg(
         F.expr("max(place) FILTER (WHERE is_prev) AS prev_place"),
         F.expr("max(place) FILTER (WHERE NOT is_prev) AS place"),

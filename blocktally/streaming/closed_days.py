@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocktally.functions.times import DAY, HOUR, MICROSECOND, Ticks, shifted
-from blocktally.operators.counting import count_by_builder
+from blocktally.functions.times import DAY, EPOCH, HOUR, MICROSECOND, Ticks, instant, shifted
+from blocktally.operators.counting import count_by_builder, with_report_end
 from blocktally.plans.reports.messages import daily_messages
 from blocktally.rules import REPORT_HOUR
 from blocktally.sinks import Outbox
@@ -25,19 +25,17 @@ def closed_day_counts(
     A day closes when a delivery at least `lateness` after its end has been seen. Its state, one
     counter per builder, is then released, and rows that still come for it are dropped.
     """
-    # Spark's windows exclude their end. A delivery on the boundary also belongs to the day that
-    # ends there, and gets into it as a second event one microsecond earlier.
-    on_boundary = Ticks(DAY, hour * HOUR).hits("inserted_at")
-    both_sides = F.array("inserted_at", shifted("inserted_at", -MICROSECOND))
-    times = F.when(on_boundary, both_sides).otherwise(F.array("inserted_at"))
+    # Spark's windows exclude their end, so a delivery at the very end of its day is timed just
+    # before it. And Spark's watermark starts in 1970, so anything earlier would count as late.
+    in_its_day = F.least("inserted_at", shifted("report_end", -MICROSECOND))
     events = (
-        deliveries.where("inserted_at IS NOT NULL")
-        .select("builder_pubkey", F.explode(times).alias("event_time"))
+        with_report_end(deliveries, Ticks(DAY, hour * HOUR))
+        .withColumn("event_time", F.greatest(in_its_day, instant(EPOCH)))
+        .select("report_end", "builder_pubkey", "event_time")
         .withWatermark("event_time", interval(lateness))
         .withColumn("day", F.window("event_time", interval(DAY), startTime=interval(hour * HOUR)))
     )
-    counts = count_by_builder(events, ["day"])
-    return counts.selectExpr("day.end AS report_end", "builder_pubkey", "blocks", "n_rows")
+    return count_by_builder(events, ["day", "report_end"]).drop("day")
 
 
 class DailyCountsStream(StreamJob):

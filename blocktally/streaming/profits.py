@@ -24,7 +24,7 @@ def match_profits(
     """A stream of each delivery paired with its block's measurements from the `within` after it.
 
     The time condition lets Spark release rows that can no longer match. Rows that are more than
-    `lateness` behind both streams are dropped.
+    `lateness` behind both streams are dropped, as are those not after 1970, where watermarks start.
     """
     # Joining on a slice of time as well keeps a block number that recurs from piling up in one
     # task. A measurement early in its slice can also belong to a delivery of the slice before.

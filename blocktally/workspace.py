@@ -38,3 +38,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose size Spark then knows. Use this in loops.
+
+    A checkpoint keeps the estimated size of its plan. Joins multiply estimates, so in a loop the
+    number's very length grows exponentially, until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

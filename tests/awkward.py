@@ -67,6 +67,7 @@ def _deliveries(random: Random) -> list[tuple]:
         tag = random.choice(["", " ", "one/v1", "two/v1", "😀"])
         key, known_time, *rest = (_or_null(random, v) for v in (key, time, block, *sizes, tag))
         rows.append((delivery_id, key, known_time, time + lag, *rest))
+    rows.append((9000, HOT_KEY, datetime(1969, 12, 30, 8), time, None))
     rows += random.choices(rows, k=100) + [rows[0]] * 400
     random.shuffle(rows)
     return rows

@@ -60,7 +60,20 @@ def test_queries_are_listed_and_saved_by_name(spark, folder, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("a", 11), ("b", 1)])
 
 
-def test_a_source_is_required(capsys):
+def test_a_query_can_look_at_another_moment(spark, folder, capsys):
+    main(["--folder", folder, "query", "builder_leaderboard", "--as-of", "2024-01-19"], spark)
+    assert "|others|NULL|others|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("check", "needs --folder, --catalog or --database"),
+        ("--catalog relay query org_share", "needs --folder"),
+        ("--folder tables query daily_counts --as-of 2024-01-19", "takes no --as-of"),
+    ],
+)
+def test_mistakes_are_reported_before_spark_starts(capsys, command, complaint):
     with pytest.raises(SystemExit):
-        main(["check"])
-    assert "needs --folder, --catalog or --database" in capsys.readouterr().err
+        main(command.split())
+    assert complaint in capsys.readouterr().err

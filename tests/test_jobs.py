@@ -1,7 +1,7 @@
 """Batch jobs that fail, are repeated or resume."""
 
 import json
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import ParseException
@@ -130,6 +130,11 @@ def test_a_stopped_load_resumes_where_the_last_complete_one_ended(spark, tmp_pat
     assert_rows(resumed.summary(), [(1, NOON.date(), 1, 1, NOON), (2, NOON.date(), 1, 1, END)])
 
 
+def test_a_load_cannot_run_ahead_of_the_clock(spark, tmp_path):
+    with pytest.raises(ValueError, match="in the future"):
+        DeliveryLoad(spark, tmp_path).run(frame(spark, "deliveries", []), datetime.now(UTC) + DAY)
+
+
 def test_a_retried_refresh_counts_once_and_leaves_other_days_alone(spark, tmp_path):
     rows = [delivery("a", NOON - DAY), delivery("a", NOON), delivery("a", NOON, arrived_at=END)]
     deliveries, counts = frame(spark, "deliveries", rows), DailyCountsRefresh(spark, tmp_path)

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from blocktally.operators.joins import is_small
 from blocktally.sinks import Outbox, VersionedTable, outbox
-from blocktally.workspace import CHECKPOINT_DIR, shared_folder
+from blocktally.workspace import CHECKPOINT_DIR, materialise, shared_folder
 from tests.comparison import assert_rows
 from tests.tables import frame
 
@@ -62,6 +63,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.progress() == {"step": 1}
 
 
+def test_a_materialised_result_has_its_true_size(spark):
+    many = spark.range(100_000)
+    assert is_small(materialise(many.join(many, "id").where("id < 3")))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///shared/"}, sparkContext=context)
