@@ -15,8 +15,13 @@ class FileSystem:
         self._files = self._hadoop_path(root).getFileSystem(settings)
 
     def exists(self, path: str = "") -> bool:
+        """Whether there is such a file or folder; by default, the root itself."""
         return self._files.exists(self._resolve(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether an existing path is a file rather than a folder."""
+        return self._files.getFileStatus(self._resolve(path)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]
@@ -27,6 +32,7 @@ class FileSystem:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
+        """The whole of a UTF-8 file."""
         stream = self._files.open(self._resolve(path))
         try:
             return stream.readAllBytes().decode()

@@ -42,13 +42,19 @@ TOP_EARNERS = """
         SELECT builder_pubkey, count(*) AS blocks, sum(profit) AS profit
         FROM delivered JOIN measured USING (block_number)
         GROUP BY builder_pubkey
-    ), names AS (
-        SELECT builder_pubkey, min(alias_org) AS org
-        FROM builders JOIN aliases USING (description)
+    ), registry AS (
+        SELECT builder_pubkey, min(description) AS description
+        FROM builders
+        WHERE description != ''
         GROUP BY builder_pubkey
+    ), named AS (
+        SELECT description, sum(blocks) AS blocks, sum(profit) AS profit
+        FROM earnings JOIN registry USING (builder_pubkey)
+        GROUP BY description
     )
-    SELECT org, sum(blocks) AS measured_blocks, sum(profit) AS total_profit
-    FROM earnings JOIN names USING (builder_pubkey)
+    SELECT coalesce(alias_org, description) AS org,
+        sum(blocks) AS measured_blocks, sum(profit) AS total_profit
+    FROM named LEFT JOIN aliases USING (description)
     GROUP BY org
     ORDER BY total_profit DESC, org
     LIMIT 10

@@ -1,14 +1,15 @@
 """Each builder's best trailing window, to the microsecond.
 
-A window over all of a key's rows would put the busiest builder in one task. Instead time is cut
-into slices, and the count over the trailing day at time t is the sum of two parts:
+A window over all of a key's rows would put the busiest builder in one task. Instead each day is cut
+into slices, the more the busier the key, and the count over the trailing day at time t is the sum
+of two parts:
 
     the ends     rows of t's slice up to t, and rows of the slice one day earlier from t - 1 day on
     the middle   the whole slices between those two
 
-Both end slices have the same time of day, so the ends are counted in partitions of key and time of
-day. The middle is the same throughout a slice, so it is added after each slice has been reduced to
-a few rows.
+Both end slices have the same phase, their place in the day, so the ends are counted in partitions
+of key and phase. The middle is the same throughout a slice, so it is added after each slice has
+been reduced to a few rows.
 """
 
 from datetime import timedelta
@@ -16,39 +17,27 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktally.functions.times import MINUTE, Ticks, micros
+from blocktally.functions.times import Ticks, micros
+from blocktally.operators.joins import MAX_SALTS, find_hot_keys
 from blocktally.rules import BLOCK_THRESHOLD, LOOKBACK
 
 
 def peak_windows(
-    deliveries: DataFrame,
-    lookback: timedelta = LOOKBACK,
-    threshold: int = BLOCK_THRESHOLD,
-    slice_length: timedelta = MINUTE,
+    deliveries: DataFrame, lookback: timedelta = LOOKBACK, threshold: int = BLOCK_THRESHOLD
 ) -> DataFrame:
     """(builder_pubkey, blocks, peak_blocks, peak_end, first_qualified).
 
     `peak_end` is the first delivery time at which the key's trailing count was greatest, and
-    `first_qualified` the first at which it passed `threshold`. `slice_length` affects speed only.
+    `first_qualified` the first at which it passed `threshold`.
     """
-    if lookback % slice_length:
-        raise ValueError(f"A lookback of {lookback} is not a whole number of {slice_length} slices")
-    n_slices = lookback // slice_length
-    moments = (
-        deliveries.where("builder_pubkey IS NOT NULL AND inserted_at IS NOT NULL")
-        .groupBy("builder_pubkey", "inserted_at")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("time", F.unix_micros("inserted_at"))
-        .withColumn("slice", Ticks(slice_length).floor("inserted_at"))
-        .withColumn("phase", F.pmod("slice", F.lit(n_slices)))
-    )
     same_phase = Window.partitionBy("builder_pubkey", "phase").orderBy("time")
     ends = _rows_between(same_phase, -micros(lookback), 0)
 
     # Beyond the threshold only the peak matters, so a slice keeps `threshold + 1` rows at most.
     level = F.least("ends", F.lit(threshold + 1)).alias("level")
     levels = (
-        moments.withColumn("ends", ends)
+        _sliced_moments(deliveries, lookback)
+        .withColumn("ends", ends)
         .groupBy("builder_pubkey", "phase", "slice", level)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -56,7 +45,8 @@ def peak_windows(
             F.expr("max(struct(ends, -time AS earliness)) AS best"),
         )
     )
-    middle = _rows_between(Window.partitionBy("builder_pubkey").orderBy("slice"), 1 - n_slices, -1)
+    by_slice = Window.partitionBy("builder_pubkey").orderBy("slice")
+    middle = _rows_between(by_slice, 1 - MAX_SALTS, -1)
     return (
         levels.withColumn("middle", middle)
         .groupBy("builder_pubkey")
@@ -75,6 +65,24 @@ def peak_windows(
     )
 
 
+def _sliced_moments(deliveries: DataFrame, lookback: timedelta) -> DataFrame:
+    """(builder_pubkey, time, n_rows, phase, slice) for each key's distinct delivery times.
+
+    Slice numbers one `lookback` apart differ by `MAX_SALTS`, however few of them a key uses.
+    """
+    rows = deliveries.select("builder_pubkey", "inserted_at").dropna()
+    length = micros(lookback)
+    return (
+        rows.groupBy("builder_pubkey", "inserted_at")
+        .agg(F.count("*").alias("n_rows"))
+        .join(F.broadcast(find_hot_keys(rows, "builder_pubkey")), "builder_pubkey", "left")
+        .withColumn("time", F.unix_micros("inserted_at"))
+        .withColumn("phase", F.expr(f"pmod(time, {length}) * coalesce(n_salts, 1) div {length}"))
+        .withColumn("slice", Ticks(lookback).floor("inserted_at") * MAX_SALTS + F.col("phase"))
+        .drop("inserted_at", "n_salts")
+    )
+
+
 def _rows_between(in_order: WindowSpec, first: int, last: int) -> Column:
     """The sum of `n_rows` over a range of offsets, as a difference of two running sums.
 

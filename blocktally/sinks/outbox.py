@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktally.sinks.filesystem import FileSystem
+from blocktally.filesystem import FileSystem
 
 COLUMNS = ("report", "report_date", "window_rows", "message")
 SCHEMA = "report string, report_date date, window_rows bigint, message string"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blocktally.sinks.filesystem import FileSystem
+from blocktally.filesystem import FileSystem
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from blocktally.filesystem import FileSystem
 from blocktally.sources.base import Source, conform
 from blocktally.sources.schemas import column_types
 
@@ -20,9 +21,11 @@ class Folder(Source):
     def stream(self, table: str, **options: str) -> DataFrame:
         """A table as a stream that picks up new files, with options like `maxFilesPerTrigger`."""
         reader = self.spark.readStream.schema(self._stored_schema(table)).options(**options)
-        # A stream rejects the path of a single file, but takes a pattern that matches it.
-        stored = reader.parquet(f"{self.path}/{{{table}.parquet}}")
-        return conform(stored, table, column_types(table))
+        name = f"{table}.parquet"
+        if FileSystem(self.spark, self.path).is_file(name):
+            # A stream rejects the path of a single file, but takes a pattern that matches it.
+            name = f"{{{name}}}"
+        return conform(reader.parquet(f"{self.path}/{name}"), table, column_types(table))
 
     def _scan(self, table: str, types: Mapping[str, str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema(table))

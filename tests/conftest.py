@@ -38,9 +38,14 @@ def large_spark(spark):
     """A session that takes the paths meant for large tables: shuffled joins and salted hot keys."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def keys_are_hot_from_four_rows():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SALT", 3)
-        yield session
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -11,11 +11,12 @@ from blocktally.jobs.feed import FeedStore, merge_feed
 from blocktally.jobs.incremental import DailyCountsRefresh, DeliveryLoad
 from blocktally.jobs.labelling import publish_labelled_deliveries
 from blocktally.jobs.publishing import due_date, publish_due_reports, publish_sql_report
+from blocktally.jobs.queries import TOP_EARNERS, custom_sql_report
 from blocktally.jobs.registry import RegistryStore
 from blocktally.plans.reports.custom import ReportTooLong, render_result, run_statement
 from blocktally.sinks import Outbox
 from blocktally.sources import Folder, alias_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame, write_tables
 
@@ -83,6 +84,16 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
     assert not spark.catalog.tableExists("deliveries")
 
 
+def test_the_example_sql_report_prints_what_duckdb_computes(spark, sample_dir):
+    bounds = f"TIMESTAMPTZ '{END - DAY}Z' AND TIMESTAMPTZ '{END}Z'"
+    statement = TOP_EARNERS.replace(":window_start AND :window_end", bounds)
+    rows = rows_of(run_sql(statement, sample_dir))
+    expected = [[str(cell).strip() for cell in row] for row in rows]
+    lines = custom_sql_report(spark, sample_dir).first().message.split("\n")[4:-1]
+    assert len(lines) == 10
+    assert [[cell.strip() for cell in line.split("|")[2:-1]] for line in lines] == expected
+
+
 def test_sql_report_refuses_commands_and_overlong_results(spark):
     with pytest.raises(ParseException):
         run_statement(spark, "DROP TABLE deliveries", {"deliveries": spark.range(1)})

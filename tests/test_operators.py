@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blocktally.functions.times import DAY, EPOCH, HOUR, HOURS, MICROSECOND, MINUTE
 from blocktally.operators.counting import count_distinct_ids, count_window_spans, sliding_sums
@@ -44,6 +45,17 @@ def test_salted_joins_equal_a_plain_left_join(large_spark):
     assert_rows(fan_out(labels, skewed, "key"), left_join(LABELS, SKEWED))
 
 
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    skewed = session.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS n")
+    labels = session.range(9000).selectExpr("id AS key", "string(id) AS label")
+    for joined in (lookup(skewed, labels, "key"), fan_out(labels, skewed, "key")):
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count(F.concat("label", "n")))
+        assert max(n_rows for _, n_rows in rows_of(tasks)) < 1.2 * 9000 / 8
+
+
 def test_small_means_within_the_broadcast_threshold(spark, large_spark):
     assert is_small(spark.range(1000))
     assert not is_small(spark.range(1000).union(spark.range(10**9)).distinct())
@@ -109,8 +121,9 @@ def test_consecutive_runs_are_joined_across_slices(spark):
     )
 
 
-@pytest.mark.parametrize("slice_length", [MINUTE, 8 * HOUR, DAY])
-def test_peak_windows_do_not_depend_on_the_slices(spark, slice_length):
+@pytest.mark.parametrize("rows_per_slice", [1, 14, 1000])
+def test_peak_windows_do_not_depend_on_the_slices(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr("blocktally.operators.joins.ROWS_PER_SALT", rows_per_slice)
     random = Random(4)
     blocks = {"a": 80, "b": 25, "c": 1}
     times = {key: times_around_ticks(random, END, 4 * HOUR, n) for key, n in blocks.items()}
@@ -121,7 +134,7 @@ def test_peak_windows_do_not_depend_on_the_slices(spark, slice_length):
         qualified = next((end for end, n in trailing.items() if n > 10), None)
         expected.append((key, len(own), trailing[peak_end], peak_end, qualified))
     rows = [delivery(key, time) for key, own in times.items() for time in own]
-    assert_rows(peak_windows(frame(spark, "deliveries", rows), slice_length=slice_length), expected)
+    assert_rows(peak_windows(frame(spark, "deliveries", rows)), expected)
 
 
 def test_chains_end_at_their_last_name_or_the_least_name_of_their_loop(spark):

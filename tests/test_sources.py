@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from blocktally.functions.times import DAY, HOUR, MICROSECOND, TimeWindow
+from blocktally.functions.times import DAY, HOUR, MICROSECOND, TimeWindow, utc_date
 from blocktally.sources import Catalog, Connection, Database, Folder, MissingColumns
+from blocktally.streaming.closed_days import DailyCountsStream
 from tests.comparison import assert_rows
-from tests.tables import END, NOON, arrow_table, delivery
+from tests.tables import END, NOON, arrow_table, delivery, frame
 
 COLUMNS = ("delivery_id", "builder_pubkey", "inserted_at")
 
@@ -120,3 +121,11 @@ def test_a_window_opens_only_its_own_date_partitions(spark, tmp_path):
     (partition / "0.parquet").write_text("not Parquet")
     window = Folder(spark, tmp_path).deliveries_in(TimeWindow.ending(END))
     assert_rows(window, [("a", NOON), ("a", END)])
+
+
+def test_a_partitioned_table_can_be_streamed(spark, tmp_path):
+    rows = frame(spark, "deliveries", [delivery("a", NOON), delivery("a", END + HOUR)])
+    dated = rows.withColumn("insert_date", utc_date("inserted_at"))
+    dated.write.partitionBy("insert_date").parquet(str(tmp_path / "deliveries.parquet"))
+    job = DailyCountsStream(spark, tmp_path / "job")
+    assert_rows(job.catch_up(Folder(spark, tmp_path).stream("deliveries")), [(END, "a", 1, 1)])
