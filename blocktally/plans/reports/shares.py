@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktally.functions.casts import as_int32
 from blocktally.functions.shares import format_share, percent
 from blocktally.functions.times import REPORT_ENDS, WEEK
 from blocktally.operators.counting import (
@@ -28,11 +29,6 @@ from blocktally.rules import LOOKBACK, ORG_REPORT_SIZE
 
 COLUMNS = ("org", "blocks", "share")
 
-# A plain cast would wrap around silently in a session without ANSI mode.
-_BLOCKS_AS_INT = """
-    coalesce(try_cast(blocks AS int), raise_error(concat(blocks, ' blocks exceed 32 bits')))
-"""
-
 
 def share_report(
     counts: DataFrame,
@@ -48,13 +44,8 @@ def share_report(
     """
     orgs = blocks_by_org(counts, resolve_orgs(builders, aliases), by)
     listed = with_total(top_k(orgs, most_first("blocks", "org"), k, by), counts, by)
-    return listed.select(
-        *by,
-        "place",
-        "org",
-        F.expr(_BLOCKS_AS_INT).alias("blocks"),
-        format_share("blocks", "total").alias("share"),
-    )
+    share = format_share("blocks", "total").alias("share")
+    return listed.select(*by, "place", "org", "blocks", share)
 
 
 def org_share(
@@ -65,16 +56,21 @@ def org_share(
     lookback: timedelta = LOOKBACK,
     k: int = ORG_REPORT_SIZE,
 ) -> DataFrame:
-    """(org, blocks, share) for the window that ends at `as_of`, default now."""
+    """(org, blocks, share) for the window that ends at `as_of`, default now.
+
+    `blocks` has 32 bits, and a larger count is an error. `share_report` has no such limit.
+    """
     counts = window_counts(deliveries, as_of, lookback)
-    return share_report(counts, builders, aliases, k=k).select(*COLUMNS)
+    report = share_report(counts, builders, aliases, k=k)
+    return report.withColumn("blocks", as_int32("blocks")).select(*COLUMNS)
 
 
 def daily_org_share(
     deliveries: DataFrame, builders: DataFrame, aliases: DataFrame, k: int = ORG_REPORT_SIZE
 ) -> DataFrame:
-    """The share report of every report day that has deliveries, by `report_end`."""
-    return share_report(daily_counts(deliveries), builders, aliases, ["report_end"], k)
+    """`org_share` for every report day that has deliveries, by `report_end` and `place`."""
+    reports = share_report(daily_counts(deliveries), builders, aliases, ["report_end"], k)
+    return reports.withColumn("blocks", as_int32("blocks"))
 
 
 def rolling_org_share(

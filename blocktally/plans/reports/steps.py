@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions import labels, shares
+from blocktally.functions import casts, labels, shares
 from blocktally.operators import counting
 from blocktally.operators.joins import fan_out
 from blocktally.operators.text_table import render_table
@@ -74,7 +74,7 @@ def project_cast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("blocks").alias("metric"),
         F.col("report_end").alias("measured_at"),
         F.col("builder_pubkey").alias("builder"),
-        F.col("blocks").cast("int").alias("value"),
+        casts.as_int32("blocks").alias("value"),
     )
 
 

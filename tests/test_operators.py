@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.times import DAY, EPOCH, HOUR, HOURS, MICROSECOND, MINUTE
 from blocktally.operators.counting import count_distinct_ids, count_window_spans, sliding_sums
 from blocktally.operators.graph import connected_components, follow_chains
-from blocktally.operators.joins import fan_out, find_hot_keys, is_small, lookup
+from blocktally.operators.joins import fan_out, find_hot_keys, is_small, join_intervals, lookup
 from blocktally.operators.ranking import most_first, top_k
 from blocktally.operators.sequences import consecutive_runs, with_next_time
 from blocktally.plans.trends.peaks import peak_windows
@@ -62,6 +62,19 @@ def test_small_means_within_the_broadcast_threshold(spark, large_spark):
     assert not is_small(large_spark.range(1000))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_interval_join_with_and_without_a_broadcast(large_spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("blocktally.operators.joins.MAX_BROADCAST_INTERVAL_HOURS", broadcast_limit)
+    times = times_around_ticks(Random(5), END, HOUR / 2, n=40)
+    spans = [tuple(sorted(pair)) for pair in zip(times[:8], times[8:])]
+    rows = frame(large_spark, "time timestamp", [(time,) for time in [*times, None]])
+    intervals = frame(large_spark, "opens timestamp, closes timestamp", spans)
+    assert_rows(
+        join_intervals(rows, "time", intervals, "opens", "closes"),
+        [(time, start, end) for time in times for start, end in spans if start <= time <= end],
+    )
+
+
 @pytest.mark.parametrize("k", [3, 50])
 def test_places_count_up_however_the_rows_are_partitioned(spark, k):
     session = spark.newSession()

@@ -8,7 +8,7 @@ from blocktally.functions.times import DAY, HOUR, MICROSECOND
 from blocktally.plans.reports.counts import daily_counts, window_counts
 from blocktally.plans.reports.leaderboards import builder_leaderboard
 from blocktally.plans.reports.messages import leaderboard_messages, org_share_messages
-from blocktally.plans.reports.shares import balanced_org_share, org_share, share_report
+from blocktally.plans.reports.shares import balanced_org_share, org_share
 from blocktally.sources import alias_table
 from tests.comparison import assert_rows, rows_of
 from tests.tables import END, deliveries_of, delivery, frame
@@ -117,13 +117,15 @@ def test_window_length_threshold_and_size_can_be_chosen(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_share_report_fails_beyond_32_bits(spark, ansi):
+def test_32_bits_limit_the_share_table_but_not_its_message(spark, monkeypatch, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     counts = session.sql(f"SELECT 'a' AS builder_pubkey, {2**31} AS blocks, {2**31} AS n_rows")
-    report = share_report(counts, frame(session, "builders", []), alias_table(session, {}))
-    with pytest.raises(Exception, match="exceed 32 bits"):
-        report.collect()
+    monkeypatch.setattr("blocktally.plans.reports.shares.window_counts", lambda *window: counts)
+    registry = frame(session, "builders", []), alias_table(session, {})
+    with pytest.raises(Exception, match="blocks exceeds 32 bits"):
+        org_share(frame(session, "deliveries", []), *registry).collect()
+    assert f"| {2**31} |" in org_share_messages(counts, *registry).first().message
 
 
 def test_balanced_shares_give_spare_tenths_to_the_first_places(spark):
