@@ -18,7 +18,7 @@ class FileSystem:
         """Whether there is such a file or folder; by default, the root itself."""
         return self._files.exists(self._resolve(path))
 
-    def is_file(self, path: str) -> bool:
+    def is_file(self, path: str = "") -> bool:
         """Whether an existing path is a file rather than a folder."""
         return self._files.getFileStatus(self._resolve(path)).isFile()
 

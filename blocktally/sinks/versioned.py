@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 from posixpath import basename
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,24 @@ from blocktally.filesystem import FileSystem
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One state of a table. Number 0 is the empty table before the first change."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def read(self, reader: DataFrameReader, path: str) -> DataFrame:
+        """This version's rows of the table at `path`."""
+        paths = [f"{path}/{folder}" for folder in self.folders]
+        return reader.option("basePath", path).parquet(*paths).drop("write")
+
+
+def current_version(files: FileSystem) -> Version:
+    """The newest version under a root; number 0 if no `VersionedTable` has been written there."""
+    name = files.last_name("_versions/*.json")
+    return _load_version(files, int(name.removesuffix(".json")) if name else 0)
+
 
 class VersionedTable:
     """A table whose changes become visible all at once, together with the writer's progress.
@@ -42,20 +55,20 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of changes so far."""
-        return self._current().number
+        return current_version(self._files).number
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or was at an earlier `version`; empty before the first change."""
-        folders = (self._current() if version is None else self._load(version)).folders
-        if not folders:
+        files = self._files
+        chosen = current_version(files) if version is None else _load_version(files, version)
+        if not chosen.folders:
             return self.spark.range(0).limit(0).select().to(self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        stored = chosen.read(self.spark.read.schema(self.schema), self.path)
         return stored.selectExpr(*self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that occur in `rows`."""
-        if not self._current().folders:
+        if not current_version(self._files).folders:
             return self.read()
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         partition = F.col(self.partition_by)
@@ -63,20 +76,20 @@ class VersionedTable:
 
     def progress(self) -> dict[str, Any]:
         """The keyword arguments of the last change."""
-        return self._current().progress
+        return current_version(self._files).progress
 
     def overwrite(self, rows: DataFrame, **progress: Any) -> None:
         """Make `rows` the whole table."""
-        self._commit(self._current(), self._write(rows), progress)
+        self._commit(current_version(self._files), self._write(rows), progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add `rows` to the table."""
-        before = self._current()
+        before = current_version(self._files)
         self._commit(before, before.folders + self._write(rows), progress)
 
     def replace_partitions(self, rows: DataFrame, **progress: Any) -> None:
         """Replace the partitions that occur in `rows`, and leave all others as they are."""
-        before, written = self._current(), self._write(rows)
+        before, written = current_version(self._files), self._write(rows)
         replaced = set(map(basename, written))
         kept = [folder for folder in before.folders if basename(folder) not in replaced]
         self._commit(before, kept + written, progress)
@@ -87,7 +100,7 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that hold only replaced or uncommitted rows, for a retention policy."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
+        used = {folder.split("/")[0] for folder in current_version(self._files).folders}
         return [f"{self.path}/{name}" for name in self._files.names("write=*") if name not in used]
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -102,18 +115,13 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in self._files.names(f"{folder}/{self.partition_by}=*")]
 
-    def _current(self) -> _Version:
-        name = self._files.last_name("_versions/*.json")
-        return self._load(int(name.removesuffix(".json")) if name else 0)
+    def _commit(self, before: Version, folders: list[str], progress: dict[str, Any]) -> None:
+        version = Version(before.number + 1, folders, progress)
+        self._files.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(_version_file(number))))
 
-    def _commit(self, before: _Version, folders: list[str], progress: dict[str, Any]) -> None:
-        version = _Version(before.number + 1, folders, progress)
-        self._files.create_text(_version_file(version.number), json.dumps(asdict(version)))
+def _load_version(files: FileSystem, number: int) -> Version:
+    return Version(**json.loads(files.read_text(_version_file(number)))) if number else Version()
 
 
 def _version_file(number: int) -> str:

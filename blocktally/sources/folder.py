@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from blocktally.filesystem import FileSystem
+from blocktally.sinks.versioned import current_version
 from blocktally.sources.base import Source, conform
 from blocktally.sources.schemas import column_types
 
 
 class Folder(Source):
-    """A folder with one Parquet file or directory per table, named `<table>.parquet`."""
+    """A folder with one entry per table, named `<table>.parquet`.
+
+    An entry is a Parquet file, a directory of them, or a `VersionedTable` that another job wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
@@ -21,23 +25,30 @@ class Folder(Source):
     def stream(self, table: str, **options: str) -> DataFrame:
         """A table as a stream that picks up new files, with options like `maxFilesPerTrigger`."""
         reader = self.spark.readStream.schema(self._stored_schema(table)).options(**options)
-        name = f"{table}.parquet"
-        if FileSystem(self.spark, self.path).is_file(name):
+        path = f"{self.path}/{table}.parquet"
+        files = FileSystem(self.spark, path)
+        if current_version(files).number:
+            raise ValueError(f"{path} is a versioned table; a stream would read all its versions")
+        if files.is_file():
             # A stream rejects the path of a single file, but takes a pattern that matches it.
-            name = f"{{{name}}}"
-        return conform(reader.parquet(f"{self.path}/{name}"), table, column_types(table))
+            path = f"{self.path}/{{{table}.parquet}}"
+        return conform(reader.parquet(path), table, column_types(table))
 
     def _scan(self, table: str, types: Mapping[str, str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema(table))
-        return reader.parquet(f"{self.path}/{table}.parquet")
+        return self._read(self.spark.read.schema(self._stored_schema(table)), table)
 
     def _stored_schema(self, table: str) -> StructType:
         """The files' own schema, with zoneless times read as UTC so that filters reach the scan."""
         if table not in self._schemas:
-            fields = self.spark.read.parquet(f"{self.path}/{table}.parquet").schema
+            fields = self._read(self.spark.read, table).schema
             self._schemas[table] = StructType([_with_zone(field) for field in fields])
         return self._schemas[table]
 
+    def _read(self, reader: DataFrameReader, table: str) -> DataFrame:
+        path = f"{self.path}/{table}.parquet"
+        version = current_version(FileSystem(self.spark, path))
+        return version.read(reader, path) if version.number else reader.parquet(path)
+
 
 def _with_zone(field: StructField) -> StructField:
     if isinstance(field.dataType, TimestampNTZType):

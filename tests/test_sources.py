@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from blocktally.functions.times import DAY, HOUR, MICROSECOND, TimeWindow, utc_date
+from blocktally.jobs.incremental import DeliveryLoad
 from blocktally.sources import Catalog, Connection, Database, Folder, MissingColumns
 from blocktally.streaming.closed_days import DailyCountsStream
 from tests.comparison import assert_rows
+from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, arrow_table, delivery, frame
 
 COLUMNS = ("delivery_id", "builder_pubkey", "inserted_at")
@@ -129,3 +131,16 @@ def test_a_partitioned_table_can_be_streamed(spark, tmp_path):
     dated.write.partitionBy("insert_date").parquet(str(tmp_path / "deliveries.parquet"))
     job = DailyCountsStream(spark, tmp_path / "job")
     assert_rows(job.catch_up(Folder(spark, tmp_path).stream("deliveries")), [(END, "a", 1, 1)])
+
+
+def test_a_table_that_a_job_wrote_is_read_as_last_committed(spark, tmp_path):
+    deliveries = frame(spark, "deliveries", [delivery("a", NOON), delivery("b", END)])
+    load = DeliveryLoad(spark, tmp_path / "deliveries.parquet")
+    load.run(deliveries, arrived_before=END)
+    load.table.compact()
+    with stopped_before_commit(load.table):
+        load.run(deliveries)
+    source = Folder(spark, tmp_path)
+    assert_rows(source.deliveries_in(TimeWindow.ending(END)), [("a", NOON)])
+    with pytest.raises(ValueError, match="versioned table"):
+        source.stream("deliveries")
