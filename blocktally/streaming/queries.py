@@ -6,10 +6,12 @@ and returns what it stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktally.operators.joins import is_small
 from blocktally.sources import Folder
 from blocktally.streaming.alerts import ThresholdAlertStream
 from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStream
 from blocktally.streaming.feed import FeedStream
+from blocktally.streaming.job import StreamJob
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
 from blocktally.streaming.registry import RegistryStream
@@ -19,7 +21,7 @@ from blocktally.workspace import new_folder
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks per builder for each report day that the stream has closed."""
     job = DailyCountsStream(spark, new_folder(spark, "daily-counts-stream"))
-    return job.catch_up(Folder(spark, data_dir).stream("deliveries"))
+    return _catch_up_with_state(job, Folder(spark, data_dir), "deliveries")
 
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Folder(spark, data_dir)
     registry = source.tables("builders", "aliases")
     job = DailyReportsStream(spark, new_folder(spark, "daily-reports-stream"), *registry)
-    return job.catch_up(source.stream("deliveries"))
+    return _catch_up_with_state(job, source, "deliveries")
 
 
 def stream_live_org_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,12 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_profit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit of each delivery whose block was measured within the following hour."""
-    source = Folder(spark, data_dir)
     job = ProfitMatchStream(spark, new_folder(spark, "profit-stream"))
-    return job.catch_up(source.stream("deliveries"), source.stream("block_profits"))
+    return _catch_up_with_state(job, Folder(spark, data_dir), "deliveries", "block_profits")
+
+
+def _catch_up_with_state(job: StreamJob, source: Folder, *tables: str) -> DataFrame:
+    """Small tables get no more state partitions than there are cores."""
+    small = all(map(is_small, source.tables(*tables)))
+    cores = source.spark.sparkContext.defaultParallelism
+    return job.catch_up(*map(source.stream, tables), max_partitions=cores if small else None)

@@ -68,6 +68,14 @@ def test_a_day_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path
     assert_rows(job.result(), [*closed, (END + DAY, "a", 2, 2), (END + DAY, "b", 2, 2)])
 
 
+def test_a_job_can_use_fewer_partitions_than_its_session(spark, tmp_path, arrive):
+    job = DailyCountsStream(spark, tmp_path / "job")
+    query = job.start(arrive([delivery("a")]), max_partitions=2)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_replayed_day_is_published_once(spark, tmp_path, arrive, monkeypatch):
     registry = frame(spark, "builders", []), frame(spark, "aliases", [])
     job = DailyReportsStream(spark, tmp_path / "job", *registry)
