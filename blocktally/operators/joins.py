@@ -11,15 +11,19 @@ MAX_SALTS = 8192
 MAX_BROADCAST_INTERVAL_HOURS = 500_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that a plan reads is within the session's broadcast threshold.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads, found without running a job.
 
-    This runs no job. Inputs of unknown size, such as database tables, are never small.
+    An input of unknown size, such as a database table, counts as huge.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a plan reads is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return n_bytes <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

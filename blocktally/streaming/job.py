@@ -1,8 +1,7 @@
 """What the streaming jobs share: one folder for checkpoint and tables, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blocktally.functions.times import micros
 from blocktally.sinks import VersionedTable
-
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from blocktally.streaming.state import session_settings
 
 
 class StreamJob(ABC):
@@ -22,21 +20,24 @@ class StreamJob(ABC):
         self.folder = str(folder).rstrip("/")
 
     def start(
-        self, *streams: DataFrame, every: timedelta | None = None, max_partitions: int | None = None
+        self,
+        *streams: DataFrame,
+        every: timedelta | None = None,
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start or resume: with a batch `every` so often, or else until the input is used up.
 
-        Spark splits state by the session's shuffle partitions and never merges them, however
-        empty. `max_partitions` lowers their number for a small job; it counts at its first start.
+        `settings` override the session's for this query alone. Spark fixes those that shape the
+        state at the job's first start.
         """
         trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _shuffle_partitions_at_most(self.spark, max_partitions):
+        with session_settings(self.spark, settings or {}):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, *streams: DataFrame, max_partitions: int | None = None) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
         """Process all input that is there now, stop, and return the `result`."""
-        self.start(*streams, max_partitions=max_partitions).awaitTermination()
+        self.start(*streams, settings=settings).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -59,17 +60,3 @@ def holds_batch(table: VersionedTable, batch_id: int) -> bool:
 def interval(span: timedelta) -> str:
     """A duration as Spark's watermarks, windows and triggers take it."""
     return f"{micros(span)} microseconds"
-
-
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's setting just long enough for a starting query to copy it."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    if limit is None or limit >= int(configured):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)

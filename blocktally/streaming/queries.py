@@ -6,7 +6,7 @@ and returns what it stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktally.operators.joins import is_small
+from blocktally.operators.joins import input_bytes
 from blocktally.sources import Folder
 from blocktally.streaming.alerts import ThresholdAlertStream
 from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStream
@@ -15,6 +15,7 @@ from blocktally.streaming.job import StreamJob
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
 from blocktally.streaming.registry import RegistryStream
+from blocktally.streaming.state import state_settings
 from blocktally.workspace import new_folder
 
 
@@ -66,7 +67,5 @@ def stream_profit_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up_with_state(job: StreamJob, source: Folder, *tables: str) -> DataFrame:
-    """Small tables get no more state partitions than there are cores."""
-    small = all(map(is_small, source.tables(*tables)))
-    cores = source.spark.sparkContext.defaultParallelism
-    return job.catch_up(*map(source.stream, tables), max_partitions=cores if small else None)
+    settings = state_settings(source.spark, sum(map(input_bytes, source.tables(*tables))))
+    return job.catch_up(*map(source.stream, tables), settings=settings)

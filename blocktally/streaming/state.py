@@ -1,0 +1,40 @@
+"""Fitting a stream's state store to its input."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+PARTITIONS = "spark.sql.shuffle.partitions"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# In bytes of Parquet input, which as state can take thirty times the space.
+INPUT_PER_PARTITION = 8 * 2**20
+MAX_INPUT_ON_HEAP = 128 * 2**20
+
+
+def state_settings(spark: SparkSession, n_bytes: int) -> dict[str, str]:
+    """Settings for a job whose whole input is known to be `n_bytes`.
+
+    Spark never merges state partitions, however empty, so a small input gets fewer than the session
+    has. State lives on the heap by default, so a large input gets RocksDB, which spills to disk.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, n_bytes // INPUT_PER_PARTITION)
+    settings = {PARTITIONS: str(min(needed, int(spark.conf.get(PARTITIONS))))}
+    if n_bytes > MAX_INPUT_ON_HEAP:
+        settings[PROVIDER] = ROCKSDB
+    return settings
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -12,6 +12,7 @@ from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStre
 from blocktally.streaming.late_rows import LateRowsStream
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
+from blocktally.streaming.state import PARTITIONS, PROVIDER, ROCKSDB, state_settings
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame
@@ -68,12 +69,22 @@ def test_a_day_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path
     assert_rows(job.result(), [*closed, (END + DAY, "a", 2, 2), (END + DAY, "b", 2, 2)])
 
 
-def test_a_job_can_use_fewer_partitions_than_its_session(spark, tmp_path, arrive):
+def test_state_settings_follow_the_size_of_the_input(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS, "5000")
+    assert state_settings(session, 1) == {PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    assert state_settings(session, 2**40) == {PARTITIONS: "5000", PROVIDER: ROCKSDB}
+
+
+def test_the_settings_of_a_job_do_not_outlast_its_start(spark, tmp_path, arrive):
     job = DailyCountsStream(spark, tmp_path / "job")
-    query = job.start(arrive([delivery("a")]), max_partitions=2)
+    stream = arrive([delivery("a", NOON), delivery("a", END + HOUR)])
+    query = job.start(stream, settings={PARTITIONS: "2", PROVIDER: ROCKSDB})
+    assert spark.conf.get(PARTITIONS) == "8" and spark.conf.get(PROVIDER) != ROCKSDB
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert_rows(job.result(), [(END, "a", 1, 1)])
 
 
 def test_a_replayed_day_is_published_once(spark, tmp_path, arrive, monkeypatch):
