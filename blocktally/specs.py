@@ -1,8 +1,8 @@
 """Plain SQL statements of what the ready-made queries return, in DuckDB's dialect.
 
-Each package of queries keeps one statement per query in its `sql` folder. They say what a result
-means with no thought for scale, and the tests hold the Spark plans to them. The definitions that
-many of them share are in `shared.sql`. Estimates and models have no exact result and no statement.
+Each package of queries keeps them in its `sql` folder. They say what a result means with no thought
+for scale, and the tests hold the Spark plans to them. Estimates and models have no exact result, so
+their statements give the facts they are judged against. Common definitions are in `shared.sql`.
 """
 
 import inspect
@@ -11,13 +11,15 @@ from importlib.resources import files
 from blocktally.catalogue import Query
 
 
-def specification(query: Query) -> str | None:
-    """The complete statement of a query, over views named after the input tables."""
-    statement = files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    return with_shared_definitions(statement.read_text()) if statement.is_file() else None
+def statement(package: str, name: str) -> str | None:
+    """A package's statement, if it has that one, over views named after the input tables."""
+    own = files(package) / "sql" / f"{name}.sql"
+    if not own.is_file():
+        return None
+    shared = files("blocktally") / "shared.sql"
+    return f"{shared.read_text()}SELECT * FROM (\n{own.read_text()})"
 
 
-def with_shared_definitions(statement: str) -> str:
-    """A statement that may use the definitions of `shared.sql`, made complete."""
-    shared = files("blocktally") / "shared.sql"
-    return f"{shared.read_text()}SELECT * FROM (\n{statement})"
+def specification(query: Query) -> str | None:
+    """The statement of a query's exact result, if it has one."""
+    return statement(inspect.getmodule(query).__package__, query.__name__)

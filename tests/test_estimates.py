@@ -8,7 +8,7 @@ import pytest
 
 from blocktally.plans.estimates import queries, sampling, sketches
 from blocktally.sources import Folder
-from blocktally.specs import with_shared_definitions
+from blocktally.specs import statement
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 
@@ -17,8 +17,8 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(statement, data_dir):
-    return rows_of(run_sql(with_shared_definitions(statement), data_dir))
+def exact(name, data_dir):
+    return run_sql(statement("blocktally.plans.estimates", name), data_dir)
 
 
 def many_keys(spark):
@@ -30,16 +30,7 @@ def many_keys(spark):
 
 
 def test_active_builders_are_exact_while_keys_are_few(spark, data_dir):
-    statement = """
-        SELECT report_end, sum(blocks)::BIGINT AS blocks, count(*) AS builders_day,
-            (SELECT count(DISTINCT builder_pubkey) FROM delivered
-             WHERE inserted_at BETWEEN report_end - INTERVAL 7 DAYS AND report_end
-            ) AS builders_week,
-            (SELECT count(DISTINCT builder_pubkey) FROM delivered
-             WHERE inserted_at <= report_end) AS builders_ever
-        FROM day_counts WHERE builder_pubkey IS NOT NULL GROUP BY report_end
-    """
-    expected = run_sql(with_shared_definitions(statement), data_dir)
+    expected = exact("exact_active_builders", data_dir)
     assert_same_table(queries.approx_active_builders(spark, data_dir), expected)
 
 
@@ -56,7 +47,7 @@ def test_summaries_stay_small_and_ignore_repeats(spark):
 
 
 def test_heavy_builders(spark, data_dir):
-    blocks = dict(exact("SELECT * FROM key_blocks WHERE blocks > 0", data_dir))
+    blocks = dict(rows_of(exact("exact_builder_blocks", data_dir)))
     total = sum(blocks.values())
     reported = rows_of(queries.approx_heavy_builders(spark, data_dir))
     assert {key for key, n in blocks.items() if n >= 0.01 * total} <= {row[0] for row in reported}
@@ -72,11 +63,7 @@ def test_heavy_builders_among_more_keys_than_the_sketch_tracks(spark):
 
 
 def test_lag_quantiles(spark, data_dir):
-    statement = """
-        SELECT inserted_at::DATE, list_sort(list(epoch_us(arrived_at) - epoch_us(inserted_at)))
-        FROM delivered WHERE inserted_at IS NOT NULL GROUP BY 1
-    """
-    lags = dict(exact(statement, data_dir))
+    lags = dict(rows_of(exact("sorted_lags", data_dir)))
     result = sorted(rows_of(queries.approx_lag_quantiles(spark, data_dir)))
     assert [row[:2] for row in result] == list(product(sorted(lags), (500, 900, 990, 999)))
     assert result == sorted(result, key=lambda row: (row[0], row[3]))
@@ -88,11 +75,7 @@ def test_lag_quantiles(spark, data_dir):
 
 
 def test_sampled_org_share(spark, data_dir):
-    statement = """
-        SELECT org, count(*) / 10 FROM delivered LEFT JOIN primary_orgs USING (builder_pubkey)
-        GROUP BY org
-    """
-    expected = dict(exact(statement, data_dir))
+    expected = dict(rows_of(exact("expected_sample_blocks", data_dir)))
     result = rows_of(queries.sampled_org_share(spark, data_dir))
     drawn = Counter({org: n for org, n, *_ in result})
     pairs = [(drawn[org], n) for org, n in expected.items()]

@@ -9,21 +9,19 @@ from blocktally.functions.times import DAY, instant
 from blocktally.plans.models import attribution, forecast, queries, segments
 from blocktally.plans.reports.counts import daily_counts
 from blocktally.sources import Folder, alias_table
-from blocktally.specs import with_shared_definitions
+from blocktally.specs import statement
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.tables import END, NOON, frame
 
 
+def exact(name, data_dir):
+    return run_sql(statement("blocktally.plans.models", name), data_dir)
+
+
 def test_attribution_beats_guessing_and_its_saved_model_scores_alike(spark, sample_dir, tmp_path):
     deliveries, *registry = Folder(spark, sample_dir).tables("deliveries", "builders", "aliases")
     result = attribution.attribute_orgs(deliveries, *registry, str(tmp_path / "model")).toArrow()
-    statement = """
-        SELECT builder_pubkey, if(count(DISTINCT alias_org) = 1, min(alias_org), NULL) AS known_org,
-            builder_pubkey[-1] IN ('0', '1', '2', '3') AS held_out
-        FROM key_blocks LEFT JOIN entries USING (builder_pubkey)
-        WHERE blocks > 0 GROUP BY builder_pubkey
-    """
-    expected = run_sql(with_shared_definitions(statement), sample_dir)
+    expected = exact("known_orgs", sample_dir)
     assert_same_table(result.select(expected.column_names), expected)
 
     keys = result.to_pandas()
@@ -50,17 +48,7 @@ def test_attribution_with_one_training_key_or_none(spark, tmp_path, known_key, p
 
 def test_forecast_is_no_worse_than_repeating_yesterday(spark, sample_dir):
     result = queries.builder_blocks_forecast(spark, sample_dir).toArrow()
-    statement = """
-        SELECT day_totals.report_end, past.builder_pubkey, past.blocks AS prev_blocks,
-            coalesce(today.blocks, 0) AS blocks
-        FROM day_totals
-        JOIN day_counts past ON past.report_end = day_totals.report_end - INTERVAL 1 DAY
-        LEFT JOIN day_counts today
-            ON today.report_end = day_totals.report_end
-            AND today.builder_pubkey = past.builder_pubkey
-        WHERE past.blocks > 10 AND day_totals.report_end > (SELECT report_end FROM example_day)
-    """
-    expected = run_sql(with_shared_definitions(statement), sample_dir)
+    expected = exact("forecast_outcomes", sample_dir)
     assert_same_table(result.drop_columns("predicted_blocks"), expected)
     days = result.to_pandas()
     assert np.isfinite(days.predicted_blocks).all() and (days.predicted_blocks >= 0).all()
@@ -82,14 +70,7 @@ def test_forecast_does_not_look_at_the_day_it_predicts(spark, sample_dir):
 
 def test_segments_explain_most_of_the_variance(spark, sample_dir):
     result = queries.builder_segments(spark, sample_dir).toArrow()
-    statement = """
-        SELECT builder_pubkey, count(*) AS blocks, count(DISTINCT inserted_at::DATE) AS active_days,
-            avg(num_tx) AS mean_tx, avg(gas_used) AS mean_gas
-        FROM delivered
-        WHERE COLUMNS(['builder_pubkey', 'inserted_at', 'num_tx', 'gas_used']) IS NOT NULL
-        GROUP BY builder_pubkey HAVING blocks > 10
-    """
-    expected = run_sql(with_shared_definitions(statement), sample_dir)
+    expected = exact("builder_profiles", sample_dir)
     assert_same_table(result.drop_columns("segment"), expected)
     keys = result.to_pandas()
     points = keys[["active_days", "mean_tx", "mean_gas"]].assign(volume=np.log(keys.blocks))
