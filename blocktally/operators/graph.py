@@ -3,17 +3,14 @@
 Tables written between passes keep plans short and let a job survive lost executors.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.operators.joins import broadcast_if_small, find_hot_keys, lookup
+from blocktally.operators.joins import broadcast_if_small, hot_keys_among, lookup
 from blocktally.workspace import materialise
 
 DOUBLINGS_PER_TABLE = 3
-MAX_EDGES_PER_TASK = 200_000
+EDGES_PER_FILE = 500_000
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -53,71 +50,52 @@ def _with_onward_path(paths: DataFrame) -> DataFrame:
     return paths.join(broadcast_if_small(onward), "reached", "left")
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
-    """(node, component) for the ends of undirected (node, neighbour) edges between strings.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the ends of undirected (node, neighbour) edges.
 
     A component is named after one of its nodes. A node whose only edge is to itself is left out.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020): every node merges into its neighbour with the least
-    hash, which removes a constant fraction of the nodes in each pass, on long chains too. What is
-    left once a count shows at most `max_edges_per_task` edges is finished in one task.
+    The graph is contracted until no edge is left (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020): every node merges into the first of its neighbours in
+    some order. A random order removes a constant fraction of the nodes, on long chains too, but
+    only half of a hub's leaves. So every other pass puts the best connected nodes first instead.
     """
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    edges = _store_edges(both_ways)
+    edges = materialise(_proper(both_ways))
     merges = []
-    while edges.count() > max_edges_per_task:
-        merges.append(materialise(_choose_leaders(edges, seed=len(merges))))
-        edges = _store_edges(_contract(edges, merges[-1]))
-    components = materialise(_finish_in_one_task(edges))
+    while n_edges := edges.count():
+        n_files = -(-n_edges // EDGES_PER_FILE)
+        degrees = edges.groupBy("node").count()
+        hubs = hot_keys_among(degrees, "node")
+        if len(merges) % 2:
+            weighted = edges.withColumn("count", F.lit(0))
+        else:
+            weighted = lookup(edges, degrees, "node", hubs)
+        merges.append(materialise(_choose_leaders(weighted, seed=len(merges)).coalesce(n_files)))
+        edges = materialise(_contract(edges, merges[-1], hubs).coalesce(n_files))
+    components = edges.selectExpr("node", "node AS component")
     for leaders in reversed(merges):
         merged = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader")
         components = materialise(merged.selectExpr("node", "nvl(component, leader) AS component"))
     return components
 
 
-def _store_edges(edges: DataFrame) -> DataFrame:
-    return materialise(edges.where("node != neighbour").distinct())
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where("node != neighbour").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, leader): of a node and its neighbours, the one with the least hash."""
-    own, other = (
-        f"struct(xxhash64({seed}, {end}) AS draw, {end} AS name)" for end in ("node", "neighbour")
+    """(node, leader): of a node and its neighbours, the first by `count`, then by a random draw."""
+    bids = edges.selectExpr(
+        "explode(array(node, neighbour)) AS voter",
+        f"struct(-count AS weight, xxhash64({seed}, node) AS draw, node) AS bid",
     )
-    return edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).name AS leader"))
+    return bids.groupBy(bids.voter.alias("node")).agg(F.min("bid").node.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their leaders, turning the edge around in between."""
-    hubs = find_hot_keys(edges, "node")
     for _ in range(2):
-        edges = (
-            lookup(edges, leaders, "node", hot_keys=hubs)
-            .selectExpr("neighbour AS node", "leader AS neighbour")
-            .distinct()
-        )
-    return edges
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, neighbour in zip(*batch.to_pydict().values()):
-                parents[root(node)] = root(neighbour)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
-
-    one_way = edges.where("node < neighbour").coalesce(1)
-    return one_way.mapInArrow(union_find, "node string, component string")
+        edges = lookup(edges, leaders, "node", hubs)
+        edges = edges.selectExpr("neighbour AS node", "leader AS neighbour")
+    return _proper(edges)

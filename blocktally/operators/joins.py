@@ -41,11 +41,13 @@ def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     There are at most `MAX_HOT_KEYS`, so the result can always be broadcast, and a key that is
     left out holds no more than one in `MAX_HOT_KEYS` of the rows.
     """
+    return hot_keys_among(rows.groupBy(key).count(), key)
+
+
+def hot_keys_among(counts: DataFrame, key: str) -> DataFrame:
+    """`find_hot_keys` for a caller that already has each key's `count` of rows."""
     return (
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
+        counts.where(f"{key} IS NOT NULL AND count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
         .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS n_salts")

@@ -6,10 +6,13 @@ Everything goes under the shared folder that the cluster names in `spark.checkpo
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -45,8 +48,25 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the estimated size of its plan. Joins multiply estimates, so in a loop the
     number's very length grows exponentially, until planning stalls.
+
+    The shuffles that fed the table are freed once it is written, so a job of many steps needs the
+    local disk of its largest step only.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    with configured(spark, FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

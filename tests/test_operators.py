@@ -165,13 +165,12 @@ def test_chains_end_at_their_last_name_or_the_least_name_of_their_loop(spark):
     assert_rows(follow_chains(rows), expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [40, 10_000])
-def test_components_of_a_chain_a_star_and_a_pair(large_spark, max_edges_per_task):
+def test_components_of_a_chain_a_star_and_a_pair(large_spark):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(60)]
     edges += [(f"star{n}", "star") for n in range(30)]
     edges += [("pair1", "pair2"), ("pair2", "pair1"), ("alone", "alone"), ("alone", None)]
     graph = frame(large_spark, "node string, neighbour string", edges)
     members = {}
-    for node, component in rows_of(connected_components(graph, max_edges_per_task)):
+    for node, component in rows_of(connected_components(graph)):
         members.setdefault(component, []).append(node.rstrip("0123456789"))
     assert sorted(members.values()) == [["chain"] * 61, ["pair"] * 2, ["star"] * 31]
