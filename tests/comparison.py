@@ -1,5 +1,6 @@
 """Comparing Spark results with plain rows and with SQL run by DuckDB."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from blocktally.sources.schemas import SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the tables of a folder."""
+def run_sql(statement: str, data_dir: str, also: Sequence[str] = ()) -> pa.Table:
+    """The result of a DuckDB statement over the input tables of a folder, and those in `also`."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *also):
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
