@@ -31,8 +31,9 @@ class TokenAutomaton:
             if merged in spelling or left not in spelling or right not in spelling:
                 raise ValueError("Each merge must make a new token out of two earlier ones")
             spelling[merged] = spelling[left] + spelling[right]
-        self._length = {token: len(text) for token, text in spelling.items()}
         self._column, self._rows = _apply_gadgets(list(alphabet), merges)
+        spelling = {token: spelling[token] for token in self._rows}
+        self._length = {token: len(text) for token, text in spelling.items()}
         self._longest = _longest_labels(spelling)
         self._shorter = {token: self._longest.get(text[:-1]) for token, text in spelling.items()}
 
@@ -68,7 +69,10 @@ class TokenAutomaton:
 def _apply_gadgets(
     alphabet: list[int], merges: Sequence[Merge]
 ) -> tuple[dict[int, int], dict[int, array]]:
-    """Each token's column, and the row of the state that its arcs lead into."""
+    """Each token's column, and the row of the state that its arcs lead into.
+
+    A merge that earlier ones always forestall finds no arcs to join, and its token is left out.
+    """
     n_copies = dict.fromkeys([*alphabet, *(merged for _, _, merged in merges)], 1)
     for left, _, merged in reversed(merges):
         n_copies[left] += n_copies[merged]
@@ -79,6 +83,8 @@ def _apply_gadgets(
         end[token] = n_columns
     rows = dict.fromkeys(alphabet, array("H" if n_columns < 1 << 16 else "I"))
     for left, right, merged in merges:
+        if left not in rows or right not in rows or bisect_right(rows[left], column[right]) % 2:
+            continue
         rows[merged] = rows[right]
         rows[left] = _closed(rows[left], column[right], end[right])
         end[merged] = end[left]
