@@ -5,6 +5,7 @@ to reach `min_words`, once looking forward and once looking back; a long one is
 stretches cover any repeated run of whole units that is long enough, and nothing else.
 """
 
+from codecs import BOM_UTF32_BE
 from functools import partial
 from typing import Literal, get_args
 
@@ -137,7 +138,9 @@ def _cut(text: Column, spans: Column) -> Column:
         def before(i: Column) -> Column:
             start = F.coalesce(4 * F.get(spans, i - 1).end, F.lit(0))
             end = F.coalesce(4 * F.get(spans, i).start, F.length(encoded))
-            return F.decode(F.substring(encoded, start + 1, end - start), "UTF-32")
+            # Without a byte order mark of its own, a piece would lose a leading U+FEFF as one.
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(encoded, start + 1, end - start))
+            return F.decode(marked, "UTF-32")
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), before), "")
 
