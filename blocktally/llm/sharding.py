@@ -127,15 +127,20 @@ def assign_slots(slot_bytes: Sequence[int], before: Sequence[int], n_shards: int
     """A shard for each slot, with about equal bytes in all shards and few changes from `before`.
 
     A shard keeps its slots, largest first, while they fit its fair share. The others go, largest
-    first, to whichever shard is then the lightest. Empty slots weigh a byte, which spreads them too.
+    first, to whichever shard is then the lightest. A shard that a large slot has overfilled sheds
+    small ones in a second pass. Empty slots weigh a byte, which spreads them too.
     """
     weights = [size + 1 for size in slot_bytes]
+    return _even_out(weights, _even_out(weights, before, n_shards), n_shards)
+
+
+def _even_out(weights: list[int], before: Sequence[int], n_shards: int) -> list[int]:
     fair_share = sum(weights) / n_shards
     shards, loads, homeless = list(before), [0] * n_shards, []
     for slot in sorted(range(len(weights)), key=lambda slot: -weights[slot]):
-        shard = shards[slot]
-        if 0 <= shard < n_shards and (not loads[shard] or loads[shard] + weights[slot] <= fair_share):
-            loads[shard] += weights[slot]
+        shard, weight = shards[slot], weights[slot]
+        if 0 <= shard < n_shards and loads[shard] + weight <= max(fair_share, weight):
+            loads[shard] += weight
         else:
             homeless.append(slot)
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
