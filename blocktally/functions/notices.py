@@ -23,20 +23,24 @@ def read_envelope(line: str) -> Column:
     """Parse a line inside an envelope, for `notice_in` to open.
 
     Spark's JSON functions stop after the first value and ignore what follows it. So the line is
-    parsed as the first item of a list that ends in a seal, the line's own hash. The seal comes
-    out as the second item only if the line was exactly one value.
+    parsed as the middle item of a list that starts and ends with a seal, the line's own hash. Both
+    seals come out, around one item, only if the line was exactly one value.
     """
     # The parser would hand a bare -0 on as '0', which passes for digits.
     value = F.regexp_replace(line, r"-0(?=[\s,}])", "-1")
-    text = F.concat(F.lit('{"items":['), value, F.lit(',{"seal":"'), _seal(line), F.lit('"}]}'))
+    # It also gives up on a bare number of a thousand digits. One of 200 is just as invalid an id.
+    value = F.regexp_replace(value, r"([\s:,\[.eE+-]\d{200})\d+", "$1")
+    seal = F.concat(F.lit('{"seal":"'), _seal(line), F.lit('"}'))
+    text = F.concat(F.lit('{"items":['), seal, F.lit(","), value, F.lit(","), seal, F.lit("]}"))
     return F.from_json(text, _ENVELOPE, _STRICT_JSON)
 
 
 def notice_in(envelope: str, line: str) -> Column:
     """The fields of the line as text, if it was exactly one complete JSON object."""
     items = F.col(f"{envelope}.items")
-    sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == _seal(line))
-    return F.when(F.isnull(f"{envelope}.damage") & sealed, F.get(items, 0))
+    opened, closed = (F.get(items, end)["seal"] == _seal(line) for end in (0, 2))
+    sealed = (F.size(items) == 3) & opened & closed
+    return F.when(F.isnull(f"{envelope}.damage") & sealed, F.get(items, 1))
 
 
 def valid_id(text: str) -> Column:

@@ -25,8 +25,11 @@ LINES = {
         line(time='"2024-02-29T23:59:59.999999Z"'),
         line(time='"0001-01-01T00:00:00Z"'),
         line(more=', "origin": {"delivery_id": "x"}, "seal": [1], "damage": 1'),
+        line(more=', "long": ' + "9" * 1100),
     ],
     "malformed": [
+        '{}],"items":[' + line(),
+        '{}],"items":[{},' + line(),
         *(None, "", " ", "null", "7", '"text"', "[]", f"[{line()}]"),
         *(line() + tail for tail in (" x", line(), f",{line()}", ",", "}", ',{"seal":"1"}]}')),
         line()[:-1],
