@@ -1,9 +1,9 @@
 """Predict a qualifying builder's blocks on the next report day.
 
 The prediction is `scale` times a blend of the last day's count and the mean of the key's active
-days in the last week. The mean is geometric, so that one burst does not echo for a week. Newcomers
-tend to vanish while regulars stay, so the two weights are fitted separately by tenure, to the least
-absolute error.
+days in the last week. The weights, and whether that mean is arithmetic or geometric, are fitted on
+the training days to the least absolute error. Newcomers tend to vanish while regulars stay, so each
+tenure gets its own fit, drawn towards the one on all examples.
 """
 
 from datetime import datetime
@@ -18,17 +18,20 @@ from blocktally.rules import BLOCK_THRESHOLD
 from blocktally.workspace import checkpoint
 
 MAX_TENURE = 4
-MIN_EXAMPLES = 30
+# In each tenure's fit, all examples together weigh as much as this many of its own.
+PRIOR_EXAMPLES = 30
 SMOOTHINGS = [step / 4 for step in range(5)]
 SCALES = [step / 20 for step in range(31)]
 
-_PREDICTION = "scale * ((1 - smoothing) * prev_blocks + smoothing * week_mean)"
+_WEIGHTS = ("geometric", "smoothing", "scale")
+_WEEK_MEAN = "if(geometric, geometric_mean, arithmetic_mean)"
+_PREDICTION = f"scale * ((1 - smoothing) * prev_blocks + smoothing * {_WEEK_MEAN})"
 
 
 def forecast_examples(daily_counts: DataFrame, threshold: int = BLOCK_THRESHOLD) -> DataFrame:
     """One row per day with deliveries and key that passed `threshold` on the day before.
 
-    `blocks` is the outcome. `prev_blocks`, `week_mean` and `tenure` use earlier days only.
+    `blocks` is the outcome. `prev_blocks`, the week's two means and `tenure` use earlier days only.
     """
     counts = daily_counts.withColumn("day", REPORT_ENDS.floor("report_end"))
     by_day = Window.partitionBy("builder_pubkey").orderBy("day")
@@ -37,7 +40,8 @@ def forecast_examples(daily_counts: DataFrame, threshold: int = BLOCK_THRESHOLD)
         REPORT_ENDS.time_of(F.col("day") + 1).alias("report_end"),
         "builder_pubkey",
         F.col("blocks").alias("prev_blocks"),
-        F.exp(F.avg(F.ln("blocks")).over(week)).alias("week_mean"),
+        F.exp(F.avg(F.ln("blocks")).over(week)).alias("geometric_mean"),
+        F.avg("blocks").over(week).alias("arithmetic_mean"),
         F.least(F.count("*").over(week), F.lit(MAX_TENURE)).alias("tenure"),
         F.coalesce(F.sum("blocks").over(tomorrow), F.lit(0)).alias("blocks"),
     ).where(F.col("prev_blocks") > max(threshold, 0))
@@ -47,26 +51,30 @@ def forecast_examples(daily_counts: DataFrame, threshold: int = BLOCK_THRESHOLD)
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """(tenure, smoothing, scale): the best weights on a grid, all tried in one pass."""
+    """(tenure, geometric, smoothing, scale): the best weights on a grid, all tried in one pass."""
     # In whole thousandths, so that the order of adding cannot decide between equally good weights.
     error = F.expr(f"bigint(1000 * abs({_PREDICTION} - blocks) + 0.5)")
-    errors = (
-        examples.withColumn("smoothing", F.explode(F.lit(SMOOTHINGS)))
+    loss = f"sum(if(seen = tenure, error, 0)) + {PRIOR_EXAMPLES} * sum(error) / sum(n_examples)"
+    losses = (
+        examples.withColumn("geometric", F.explode(F.lit([False, True])))
+        .withColumn("smoothing", F.explode(F.lit(SMOOTHINGS)))
         .withColumn("scale", F.explode(F.lit(SCALES)))
-        .groupBy("tenure", "smoothing", "scale")
+        .groupBy(F.col("tenure").alias("seen"), *_WEIGHTS)
         .agg(F.sum(error).alias("error"), F.count("*").alias("n_examples"))
-        .where(F.col("n_examples") >= MIN_EXAMPLES)
+        .withColumn("tenure", F.explode(F.sequence(F.lit(1), F.lit(MAX_TENURE))))
+        .groupBy("tenure", *_WEIGHTS)
+        .agg(F.expr(loss).alias("loss"))
     )
-    simplest_best = [F.col("error"), F.expr("abs(scale - 1)"), F.col("smoothing"), F.col("scale")]
-    return top_k(errors, simplest_best, 1, ["tenure"]).select("tenure", "smoothing", "scale")
+    simplest_best = [F.col("loss"), F.expr("abs(scale - 1)"), *map(F.col, _WEIGHTS)]
+    return top_k(losses, simplest_best, 1, ["tenure"]).select("tenure", *_WEIGHTS)
 
 
 def predict(weights: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add `predicted_blocks`. A tenure with too few examples to fit repeats its last count."""
+    """Add `predicted_blocks`. If there was no example at all to fit, that is the last count."""
     # One row per tenure.
     weighted = examples.join(F.broadcast(weights), "tenure", "left")
-    return weighted.fillna({"smoothing": 0.0, "scale": 1.0}).selectExpr(
-        *examples.columns, f"{_PREDICTION} AS predicted_blocks"
+    return weighted.selectExpr(
+        *examples.columns, f"coalesce({_PREDICTION}, prev_blocks) AS predicted_blocks"
     )
 
 

@@ -56,6 +56,14 @@ def test_forecast_is_no_worse_than_repeating_yesterday(spark, sample_dir):
     assert errors.predicted_blocks <= errors.prev_blocks
 
 
+def test_forecast_is_fitted_on_however_few_examples(spark):
+    # Halving every day, with a tenure on the last day that no training day has.
+    rows = [(END + (n - 3) * DAY, "a", 320 >> n, 320 >> n) for n in range(5)]
+    columns = "report_end timestamp, builder_pubkey string, blocks bigint, n_rows bigint"
+    (tested,) = forecast.backtest(frame(spark, columns, rows), END).collect()
+    assert (tested.prev_blocks, tested.predicted_blocks) == (40, 20)
+
+
 def test_forecast_does_not_look_at_the_day_it_predicts(spark, sample_dir):
     counts = daily_counts(Folder(spark, sample_dir).table("deliveries"))
     day = instant(END + 2 * DAY)
