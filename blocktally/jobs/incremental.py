@@ -4,11 +4,12 @@ Rows are picked by `arrived_at`, not `inserted_at`, so a row that turns up days
 of the next run. How far a run got is committed together with its rows, so none is taken twice.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import EPOCH, MICROSECOND, as_utc, instant, utc_date
@@ -17,34 +18,61 @@ from blocktally.sinks import VersionedTable
 from blocktally.sources.schemas import as_ddl, column_types
 from blocktally.workspace import checkpoint
 
+_BEGINNING = datetime.min.replace(tzinfo=UTC)
+
 
 class IncrementalJob(ABC):
-    """Feeds each delivery to `_store` exactly once. Every run makes one version of the table."""
+    """Takes in each delivery exactly once. Every run makes one version of the table.
+
+    A run leaves a mark before which all arrivals have been taken. More rows may yet come with the
+    last `arrived_at` seen, so the mark stops on that instant, and it never passes the clock. The
+    next run reads on from there, and is told which of those rows were taken already.
+    """
 
     def __init__(self, table: VersionedTable):
         self.table = table
 
     def run(self, deliveries: DataFrame, arrived_before: datetime | None = None) -> bool:
-        """Take in what arrived from the last run's limit until `arrived_before`, or to the end.
+        """Take in what arrived from the last run's mark until `arrived_before`, or to the end.
 
         Returns False, and does nothing, if earlier runs have already got that far.
         """
-        if arrived_before and as_utc(arrived_before) > datetime.now(UTC):
-            raise ValueError("A limit in the future would skip the rows that arrive until then")
-        limit = as_utc(arrived_before) if arrived_before else _after_last_arrival(deliveries)
-        progress = self.table.progress()
-        reached = datetime.fromisoformat(progress["arrived_before"]) if progress else None
-        if limit is None or (reached and limit <= reached):
-            return False
-        arrivals = deliveries.where(F.col("arrived_at") < instant(limit))
-        if reached:
-            arrivals = arrivals.where(F.col("arrived_at") >= instant(reached))
-        self._store(arrivals, arrived_before=limit.isoformat())
+        now, progress = datetime.now(UTC), self.table.progress()
+        mark = datetime.fromisoformat(progress["arrived_before"]) if progress else _BEGINNING
+        arrivals = deliveries.where(~_arrived_before(mark))
+        taken = self._taken_beyond_mark(progress, deliveries)
+        if arrived_before:
+            limit = as_utc(arrived_before)
+            if limit > now:
+                raise ValueError("A limit in the future would skip the rows that arrive until then")
+            if limit <= mark:
+                return False
+            within = _arrived_before(limit)
+            arrivals, seen, beyond = arrivals.where(within), taken.where(within), taken.where(~within)
+        else:
+            last_arrival = F.unix_micros(F.max(F.when(_arrived_before(now), F.col("arrived_at"))))
+            n_rows, last = arrivals.agg(F.count("*"), last_arrival).first()
+            if n_rows == taken.count():
+                return False
+            limit = mark if last is None else EPOCH + last * MICROSECOND
+            # Rows beyond the mark may still be coming in, so they are read only once.
+            seen, beyond = taken, checkpoint(arrivals.where(~_arrived_before(limit)))
+            arrivals = arrivals.where(_arrived_before(limit)).union(beyond)
+        folder = f"_taken/{uuid.uuid4().hex}"
+        beyond.write.parquet(f"{self.table.path}/{folder}")
+        run_no = progress.get("run_no", self.table.version()) + 1
+        self._store(arrivals, seen, arrived_before=limit.isoformat(), taken=folder, run_no=run_no)
         return True
 
+    def _taken_beyond_mark(self, progress: dict[str, Any], deliveries: DataFrame) -> DataFrame:
+        if "taken" not in progress:
+            return deliveries.limit(0)
+        reader = self.table.spark.read.schema(deliveries.schema)
+        return reader.parquet(f"{self.table.path}/{progress['taken']}")
+
     @abstractmethod
-    def _store(self, arrivals: DataFrame, **progress: Any) -> None:
-        """Change the table in one step that records `progress`."""
+    def _store(self, arrivals: DataFrame, seen: DataFrame, **progress: Any) -> None:
+        """Take in `arrivals`, less those `seen` before, in one step that records `progress`."""
 
 
 class DeliveryLoad(IncrementalJob):
@@ -66,10 +94,11 @@ class DeliveryLoad(IncrementalJob):
             )
         )
 
-    def _store(self, arrivals: DataFrame, **progress: Any) -> None:
-        # Copies share their `arrived_at` and so their load: stored rows need not be looked at.
-        rows = arrivals.dropDuplicates(["delivery_id"]).withColumns(
-            {"load_no": F.lit(self.table.version() + 1), "insert_date": utc_date("inserted_at")}
+    def _store(self, arrivals: DataFrame, seen: DataFrame, **progress: Any) -> None:
+        # Copies share their `arrived_at`, so no stored row but those `seen` can come again.
+        new = arrivals.dropDuplicates(["delivery_id"]).join(seen, "delivery_id", "left_anti")
+        rows = new.withColumns(
+            {"load_no": F.lit(progress["run_no"]), "insert_date": utc_date("inserted_at")}
         )
         self.table.append(rows, **progress)
 
@@ -97,8 +126,14 @@ class DailyCountsRefresh(IncrementalJob):
                     ELSE 'kept' END AS outcome""",
         )
 
-    def _store(self, arrivals: DataFrame, **progress: Any) -> None:
-        counts = daily_counts(arrivals).drop("blocks")
+    def _store(self, arrivals: DataFrame, seen: DataFrame, **progress: Any) -> None:
+        counts = (
+            daily_counts(arrivals)
+            .union(daily_counts(seen).withColumn("n_rows", -F.col("n_rows")))
+            .groupBy("report_end", "builder_pubkey")
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .where("n_rows > 0")
+        )
         added = checkpoint(counts.withColumn("report_date", utc_date("report_end")))
         merged = (
             self.table.read_partitions_of(added)
@@ -109,6 +144,5 @@ class DailyCountsRefresh(IncrementalJob):
         self.table.replace_partitions(merged, **progress)
 
 
-def _after_last_arrival(deliveries: DataFrame) -> datetime | None:
-    (last,) = deliveries.agg(F.unix_micros(F.max("arrived_at"))).first()
-    return None if last is None else EPOCH + (last + 1) * MICROSECOND
+def _arrived_before(moment: datetime) -> Column:
+    return F.col("arrived_at") < instant(moment)
