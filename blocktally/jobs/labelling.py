@@ -1,11 +1,13 @@
 """A copy of the deliveries for analysts, with the registry rules already applied."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blocktally.functions.times import utc_date
-from blocktally.operators.joins import find_hot_keys, lookup
+from blocktally.operators.joins import find_hot_keys, is_small
 from blocktally.plans.registry.orgs import primary_orgs
 from blocktally.sinks import VersionedTable
+from blocktally.workspace import materialise
 
 SCHEMA = """
     delivery_id bigint, builder_pubkey string, inserted_at timestamp, insert_date date,
@@ -16,12 +18,21 @@ SCHEMA = """
 def label_deliveries(deliveries: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each delivery once, with its key's primary `org` and the number of orgs the key has.
 
-    This joins single deliveries, not counts, to a registry that may be too large to broadcast, so
-    the busiest keys are salted.
+    This joins single deliveries, not counts, to a registry that may be too large to broadcast, yet
+    shuffles each row once. The busiest keys are a bounded number, so their labels are broadcast.
+    The other rows are shuffled by key, which brings copies and labels together in one step.
     """
-    distinct = deliveries.select("delivery_id", "builder_pubkey", "inserted_at").distinct()
-    hot_keys = find_hot_keys(deliveries, "builder_pubkey")
-    labelled = lookup(distinct, primary_orgs(builders, aliases), "builder_pubkey", hot_keys)
+    key, rows = "builder_pubkey", deliveries.select("delivery_id", "builder_pubkey", "inserted_at")
+    orgs = primary_orgs(builders, aliases)
+    if is_small(orgs):
+        labelled = rows.distinct().join(F.broadcast(orgs), key, "left")
+    else:
+        hot_keys = F.broadcast(materialise(find_hot_keys(deliveries, key)))
+        hot_orgs = primary_orgs(builders.join(hot_keys, key, "left_semi"), aliases)
+        marked, is_hot = rows.join(hot_keys, key, "left"), F.isnotnull("n_salts") | F.isnull(key)
+        hot = marked.where(is_hot).distinct().join(F.broadcast(hot_orgs), key, "left")
+        others = marked.where(~is_hot).repartition(key).distinct().join(orgs, key, "left")
+        labelled = hot.union(others).drop("n_salts")
     return labelled.fillna({"n_orgs": 0}).withColumn("insert_date", utc_date("inserted_at"))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.shares import percent
 from blocktally.operators.counting import with_total
+from blocktally.operators.joins import broadcast_if_small
 from blocktally.plans.registry.orgs import with_primary_org
+from blocktally.workspace import materialise
 
 ONE_IN = 10
 
@@ -16,13 +18,20 @@ def draw_sample(deliveries: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> D
     The draw is a hash of the delivery id, so it is the same in any row order and on any retry.
     Copies of a delivery cannot be told apart by a hash and would be taken all or none. So they
     are counted, and every `one_in`-th is taken from a starting point that the hash picks.
+
+    Only drawn rows are shuffled whole. Most are known by their hash at the scan, and the few that
+    owe it to their copies are found from the ids alone.
     """
-    rest = [name for name in deliveries.columns if name != "delivery_id"]
     start = f"pmod(xxhash64({seed}, delivery_id), {one_in})"
+    drawn_at_once = F.expr(f"{start} = {one_in - 1}")
+    copies = F.expr(f"(count(*) + {start}) div {one_in} AS copies")
+    others = deliveries.where(~drawn_at_once)
+    drawn_later = materialise(others.groupBy("delivery_id").agg(copies).where("copies > 0"))
     return (
-        deliveries.groupBy("delivery_id", *rest)
-        .agg(F.expr(f"(count(*) + {start}) div {one_in} AS copies"))
-        .where("copies > 0")
+        deliveries.where(drawn_at_once)
+        .unionByName(others.join(broadcast_if_small(drawn_later), "delivery_id", "left_semi"))
+        .groupBy(*deliveries.columns)
+        .agg(copies)
     )
 
 

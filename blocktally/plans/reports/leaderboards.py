@@ -22,6 +22,7 @@ from blocktally.plans.reports.counts import daily_counts, window_counts
 from blocktally.rules import BLOCK_THRESHOLD, LEADERBOARD_SIZE, LOOKBACK, REMAINDER_LABEL
 
 COLUMNS = ("builder_pubkey", "blocks", "description")
+LOOKBACK_HOURS = (1, 24, 168, 720)
 
 
 def qualifying(counts: DataFrame, threshold: int = BLOCK_THRESHOLD) -> DataFrame:
@@ -54,11 +55,10 @@ def listed_builders(
     sides are cut to that before they are joined.
     """
     leaders = leading_keys(counts, by, threshold, k).drop("place")
+    # At most k keys per window: broadcasting them spares the registry a shuffle.
+    wanted = F.broadcast(leaders.select("builder_pubkey"))
     registry = builders.select("builder_pubkey", "description")
-    if not by:
-        # At most k keys: broadcasting them spares the registry a shuffle.
-        wanted = F.broadcast(leaders.select("builder_pubkey"))
-        registry = registry.join(wanted, "builder_pubkey", "left_semi")
+    registry = registry.join(wanted, "builder_pubkey", "left_semi")
     descriptions = top_k(registry, [F.asc_nulls_last("description")], k, ["builder_pubkey"])
     candidates = leaders.join(descriptions.drop("place"), "builder_pubkey", "left")
     listed = top_k(candidates, most_first("blocks", "builder_pubkey", "description"), k, by)
@@ -126,7 +126,7 @@ def lookback_leaderboards(
     deliveries: DataFrame,
     builders: DataFrame,
     as_of: datetime | None = None,
-    lookback_hours: Sequence[int] = (1, 24, 168, 720),
+    lookback_hours: Sequence[int] = LOOKBACK_HOURS,
     threshold: int = BLOCK_THRESHOLD,
     k: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
