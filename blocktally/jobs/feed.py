@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import utc_date
-from blocktally.operators.ranking import latest
 from blocktally.sinks import VersionedTable
-from blocktally.sources.feed import NOTICE_COLUMNS, parse_feed
+from blocktally.sources.feed import NOTICE_COLUMNS, last_notices, parse_feed
 from blocktally.workspace import checkpoint
 
 NOTICE_SCHEMA = "delivery_id bigint, builder_pubkey string, inserted_at timestamp, insert_date date"
@@ -58,8 +57,7 @@ def upsert_notices(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
     equals what was stored, and 'kept' without a notice. Further columns keep their stored values;
     a new delivery's `arrived_at` is when its notice was received.
     """
-    valid = parse_feed(feed).where("status = 'ok'").drop("raw_line", "status")
-    notices = latest(valid, ["delivery_id"], ["line_id"]).selectExpr(
+    notices = last_notices(feed).selectExpr(
         "delivery_id", "struct(builder_pubkey, inserted_at, received_at) AS notice"
     )
     stored = deliveries.drop("outcome").dropDuplicates(["delivery_id"])

@@ -6,6 +6,7 @@ only the rows at their edges are left to compare.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,24 @@ def with_next_time(
     return linked.select(*events.columns, next_time.alias("next_time"))
 
 
+def with_previous_number(
+    rows: DataFrame, number: str, slice_bits: Sequence[int] = (16, 32, 48)
+) -> DataFrame:
+    """Add `previous`, the next smaller of the distinct numbers in a column, or null for the least.
+
+    Only the first row of a slice of 2**bits numbers goes on to look into the wider slice around it.
+    """
+    unlinked, linked = rows.withColumn("last", F.col(number)), []
+    for slice_number in (*(F.shiftright(number, bits) for bits in slice_bits), F.lit(0)):
+        whole = Window.partitionBy(slice_number)
+        neighbours = unlinked.withColumns(
+            {"previous": F.lag("last").over(whole.orderBy(number)), "last": F.max("last").over(whole)}
+        )
+        linked.append(neighbours.where("previous IS NOT NULL"))
+        unlinked = neighbours.where("previous IS NULL")
+    return reduce(DataFrame.union, linked, unlinked).drop("last")
+
+
 def consecutive_runs(
     rows: DataFrame, key: str, number: str, min_length: int, slice_bits: Sequence[int] = (14, 32)
 ) -> DataFrame:

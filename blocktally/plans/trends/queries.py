@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.plans.reports.counts import daily_counts
-from blocktally.plans.trends import boards, builders, market, peaks
+from blocktally.plans.trends import boards, builders, market, peaks, software
 from blocktally.sources import Folder
 
 
@@ -47,3 +47,8 @@ def weekly_org_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks, keys and active days by week and organisation, with all subtotals."""
     tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
     return market.weekly_org_rollup(*tables)
+
+
+def software_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's shares by builder software and version, to follow roll-outs."""
+    return software.software_share(Folder(spark, data_dir).table("deliveries"))

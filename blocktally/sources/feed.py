@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from blocktally.functions.notices import notice_in, read_envelope, valid_id, valid_key, valid_time
 from blocktally.operators.fence import fence
+from blocktally.operators.ranking import latest
 
 NOTICE_COLUMNS = ("delivery_id", "builder_pubkey", "inserted_at")
 
@@ -37,3 +38,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     fields = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in NOTICE_COLUMNS)
     # A filter that was pushed down would parse the line again for every mention of a field.
     return fence(checked.selectExpr(*feed.columns, "status", *fields))
+
+
+def last_notices(feed: DataFrame) -> DataFrame:
+    """The last valid notice of each delivery, by `line_id`."""
+    valid = parse_feed(feed).where("status = 'ok'").drop("raw_line", "status")
+    return latest(valid, ["delivery_id"], ["line_id"])
