@@ -98,10 +98,15 @@ def utc_date(time: str) -> Column:
 
 @dataclass(frozen=True)
 class TimeWindow:
-    """A stretch of time that includes both of its ends."""
+    """A stretch of time that includes both of its ends. None leaves that side open."""
 
-    start: datetime
-    end: datetime
+    start: datetime | None
+    end: datetime | None
+
+    @classmethod
+    def of_days(cls, first_day: date | None = None, last_day: date | None = None) -> Self:
+        """The time that a range of report days covers."""
+        return cls(first_day and report_end_on(first_day) - DAY, last_day and report_end_on(last_day))
 
     @classmethod
     def ending(cls, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> Self:
@@ -111,4 +116,13 @@ class TimeWindow:
 
     def holds(self, time: str) -> Column:
         """Whether `time` is in the window; null times are not."""
-        return F.col(time).between(instant(self.start), instant(self.end))
+        return _between(F.col(time), *(end and instant(end) for end in (self.start, self.end)))
+
+    def touches(self, day: str) -> Column:
+        """Whether any of a UTC date is in the window; null dates are not."""
+        return _between(F.col(day), *(end and F.lit(end.date()) for end in (self.start, self.end)))
+
+
+def _between(value: Column, low: Column | None, high: Column | None) -> Column:
+    above = value.isNotNull() if low is None else value >= low
+    return above if high is None else above & (value <= high)

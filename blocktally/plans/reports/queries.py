@@ -1,11 +1,13 @@
 """Ready-made leaderboard and share queries over a folder of tables."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktally.functions.times import HOUR, TimeWindow
 from blocktally.plans import EXAMPLE_AS_OF
 from blocktally.plans.reports import counts, leaderboards, messages, shares
+from blocktally.rules import LOOKBACK
 from blocktally.sources import Folder
 
 
@@ -13,19 +15,22 @@ def builder_leaderboard(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """The busiest builders of one day, with a remainder row for everything else."""
-    deliveries, builders = Folder(spark, data_dir).tables("deliveries", "builders")
+    deliveries, builders = _window_and(Folder(spark, data_dir), as_of, "builders")
     return leaderboards.builder_leaderboard(deliveries, builders, as_of)
 
 
 def org_share(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """The ten largest organisations of one day, and their shares of all blocks."""
-    tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
+    tables = _window_and(Folder(spark, data_dir), as_of, "builders", "aliases")
     return shares.org_share(*tables, as_of)
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Blocks per builder and report day, from which both reports are made."""
-    return counts.daily_counts(Folder(spark, data_dir).table("deliveries"))
+    deliveries = Folder(spark, data_dir).deliveries_in(TimeWindow.of_days(first_day, last_day))
+    return counts.daily_counts(deliveries, first_day, last_day)
 
 
 def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def leaderboard_lookbacks(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """Leaderboards over one hour, one day, one week and 30 days that end together."""
-    deliveries, builders = Folder(spark, data_dir).tables("deliveries", "builders")
+    widest = max(leaderboards.LOOKBACK_HOURS) * HOUR
+    deliveries, builders = _window_and(Folder(spark, data_dir), as_of, "builders", lookback=widest)
     return leaderboards.lookback_leaderboards(deliveries, builders, as_of)
 
 
@@ -63,7 +69,7 @@ def builder_shares(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """Blocks, rank and share of every builder of one day, however small."""
-    deliveries = Folder(spark, data_dir).table("deliveries")
+    (deliveries,) = _window_and(Folder(spark, data_dir), as_of)
     return shares.builder_shares(counts.window_counts(deliveries, as_of))
 
 
@@ -71,7 +77,7 @@ def org_share_balanced(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """A share report of one day that counts each block once and totals exactly 100.0%."""
-    deliveries, *registry = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
+    deliveries, *registry = _window_and(Folder(spark, data_dir), as_of, "builders", "aliases")
     return shares.balanced_org_share(counts.window_counts(deliveries, as_of), *registry)
 
 
@@ -79,7 +85,7 @@ def org_top_builders(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """The three keys that carried each organisation on one day, and the rest of its keys."""
-    deliveries, *registry = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
+    deliveries, *registry = _window_and(Folder(spark, data_dir), as_of, "builders", "aliases")
     return shares.org_top_builders(counts.window_counts(deliveries, as_of), *registry)
 
 
@@ -87,3 +93,10 @@ def org_digest_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each organisation's operator, a text table of its busiest keys."""
     tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
     return messages.org_digests(*tables)
+
+
+def _window_and(
+    source: Folder, as_of: datetime, *tables: str, lookback: timedelta = LOOKBACK
+) -> list[DataFrame]:
+    """One window's deliveries, read from its own date partitions only, and then whole `tables`."""
+    return [source.deliveries_in(TimeWindow.ending(as_of, lookback)), *source.tables(*tables)]

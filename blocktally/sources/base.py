@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktally.functions.times import TimeWindow
+from blocktally.operators import counting
 from blocktally.sources.inline import alias_table
 from blocktally.sources.schemas import column_types
 
@@ -57,11 +58,18 @@ class Source(ABC):
         types = column_types("deliveries", [*columns, "inserted_at"])
         stored = self._scan("deliveries", types)
         if "insert_date" in stored.columns:
-            dates = window.start.date(), window.end.date()
-            stored = stored.where(stored.insert_date.between(*dates))
+            stored = stored.where(window.touches("insert_date"))
         deliveries = conform(stored, "deliveries", types)
         return deliveries.where(window.holds("inserted_at")).select(*columns)
 
+    def builder_counts(self, window: TimeWindow) -> DataFrame:
+        """(builder_pubkey, blocks, n_rows) of one window, counted as near to the data as can be."""
+        return counting.count_by_builder(self.deliveries_in(window))
+
+    def row_count(self, table: str) -> DataFrame:
+        """One row with the `count` of any table's rows, whatever its columns."""
+        return counting.row_count(self.uninspected(table))
+
 
 class Catalog(Source):
     """Tables or views in Spark's catalog. `names` gives those that are called something else."""
