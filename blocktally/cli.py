@@ -13,6 +13,7 @@ from blocktally.catalogue import ready_made_queries
 from blocktally.functions.times import as_utc
 from blocktally.jobs import feed, incremental, labelling, publishing, registry
 from blocktally.plans.audits.sources import count_check
+from blocktally.plans.reports.custom import SqlReport
 from blocktally.session import create_session
 from blocktally.sinks import Outbox
 from blocktally.sources import Catalog, Connection, Database, Folder, Source
@@ -39,15 +40,15 @@ STREAMS = {
 
 
 def daily(source: Source, args: Namespace) -> None:
-    """Publish both reports for the 24 hours up to a moment, replacing earlier versions."""
-    publishing.publish_reports(source, Outbox(source.spark, args.output), args.as_of)
+    """Publish the reports for the 24 hours up to a moment, replacing earlier runs by hand."""
+    outbox = Outbox(source.spark, args.output)
+    _tell(publishing.publish_reports(source, outbox, args.as_of, _reports(args)))
 
 
 def due(source: Source, args: Namespace) -> None:
     """Publish whatever is missing for the latest day that has ended; safe to run on a timer."""
     outbox = Outbox(source.spark, args.output)
-    published = publishing.publish_due_reports(source, outbox, args.as_of)
-    print(f"Published: {', '.join(published) or 'nothing'}")
+    _tell(publishing.publish_due_reports(source, outbox, args.as_of, _reports(args)))
 
 
 def backfill(source: Source, args: Namespace) -> None:
@@ -58,15 +59,14 @@ def backfill(source: Source, args: Namespace) -> None:
 
 def sql_report(source: Source, args: Namespace) -> None:
     """Publish the result of a Spark SQL query as a report of its own."""
-    outbox, statement = Outbox(source.spark, args.output), args.file.read_text()
-    publishing.publish_sql_report(
-        source, outbox, args.name, args.title, statement, args.tables, args.as_of
-    )
+    outbox = Outbox(source.spark, args.output)
+    report = SqlReport(args.name, args.title, args.file.read_text(), args.whole_history)
+    _tell(publishing.publish_reports(source, outbox, args.as_of, [report]))
 
 
 def check(source: Source, args: Namespace) -> None:
     """Count a table twice to prove that it can be read, whatever its columns."""
-    count_check(source.uninspected(args.table)).show()
+    count_check(source, args.table).show()
 
 
 def label(source: Source, args: Namespace) -> None:
@@ -149,7 +149,9 @@ def build_parser() -> ArgumentParser:
 
     moment = {"type": utc_time, "metavar": "TIME"}
     for run in (daily, due):
-        add(run).add_argument("--as-of", **moment, help="UTC unless it has an offset; default now")
+        command = add(run)
+        command.add_argument("--as-of", **moment, help="UTC unless it has an offset; default now")
+        command.add_argument("--reports", type=Path, metavar="JSON", help="SQL reports to add")
     for run in (load, refresh_counts):
         add(run).add_argument("--arrived-before", **moment, help="default: all that has arrived")
     for run in (label, ingest_feed, merge_feed, merge_registry):
@@ -164,7 +166,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("file", type=Path, help="a file with the query")
     command.add_argument("--name", required=True, help="the report's name in the outbox")
     command.add_argument("--title", required=True, help="the first line of its message")
-    command.add_argument("--tables", nargs="+", choices=SCHEMAS, default=publishing.SQL_TABLES)
+    command.add_argument("--whole-history", action="store_true", help="not just the window's rows")
     command.add_argument("--as-of", **moment, help="UTC unless it has an offset; default now")
 
     add(check, writes=False).add_argument("--table", default="block_profits")
@@ -210,5 +212,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.run(open_source(spark or create_session(), args), args)
 
 
+def _reports(args: Namespace) -> list[publishing.Report]:
+    added = json.loads(args.reports.read_text()) if args.reports else []
+    return [*publishing.REPORTS, *(SqlReport(**fields) for fields in added)]
+
+
+def _tell(published: list[str]) -> None:
+    print(f"Published: {', '.join(published) or 'nothing'}")
+
+
 def _looks_at_one_day(name: str) -> bool:
     return "as_of" in signature(ready_made_queries()[name]).parameters

@@ -1,57 +1,70 @@
 """Jobs that put report messages in the outbox."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.functions.times import HOUR, TimeWindow, as_utc, report_end_on
-from blocktally.operators.counting import count_by_builder
-from blocktally.plans.reports import custom, messages
+from blocktally.functions.times import HOUR, TimeWindow, as_utc, instant, report_end_on
+from blocktally.plans.reports import messages
 from blocktally.plans.reports.counts import daily_counts
+from blocktally.plans.reports.custom import SqlReport
 from blocktally.rules import FIRST_REPORT_DATE, LEADERBOARD, ORG_SHARE, REPORT_HOUR
 from blocktally.sinks import Outbox
 from blocktally.sources import Source
 from blocktally.workspace import checkpoint
 
-# Each daily report's renderer, and the tables it needs besides the counts.
+# Each built-in report's renderer, and the tables it needs besides the counts.
 REPORTS = {
     LEADERBOARD: (messages.leaderboard_messages, ("builders",)),
     ORG_SHARE: (messages.org_share_messages, ("builders", "aliases")),
 }
-SQL_TABLES = ("deliveries", "builders", "aliases", "block_profits")
+
+Report = str | SqlReport
 
 
 def publish_reports(
     source: Source,
     outbox: Outbox,
     as_of: datetime | None = None,
-    reports: Sequence[str] = tuple(REPORTS),
-) -> DataFrame:
-    """Publish the reports of the day up to `as_of` (default now), and return that day's messages.
+    reports: Sequence[Report] = tuple(REPORTS),
+) -> list[str]:
+    """Publish the reports of the day up to `as_of` (default now), and return their names.
+
+    A report is the name of a built-in one, or a `SqlReport`. Each replaces its earlier message of
+    that date, except that only the scheduled window replaces a message of the scheduled window.
 
-    The deliveries are counted once, so the reports agree with each other. From there they run side
-    by side, and one that fails does not stop the other; failures are raised together at the end.
+    The deliveries are counted once, so the built-in reports agree with each other. All run side by
+    side, and one that fails does not stop the others; failures are raised together at the end.
     """
     window = TimeWindow.ending(as_of)
-    counts = checkpoint(count_by_builder(source.deliveries_in(window)))
-
-    def publish(report: str) -> None:
-        render, tables = REPORTS[report]
-        message = render(counts, *source.tables(*tables))
-        outbox.publish(message.withColumn("report_date", F.lit(window.end.date())))
+    if len(set(map(_name, reports))) < len(reports):
+        raise ValueError("Two reports have the same name")
+    if window.end != (scheduled := report_end_on(window.end.date())):
+        reports = _missing(reports, outbox, scheduled)
+    details = {"report_date": F.lit(window.end.date()), "window_end": instant(window.end)}
+
+    def start(task: Callable, *arguments: Report) -> Future:
+        return pool.submit(inheritable_thread_target(source.spark)(task), *arguments)
+
+    def publish(report: Report) -> None:
+        if isinstance(report, SqlReport):
+            message = report.messages(source, window)
+        else:
+            render, tables = REPORTS[report]
+            message = render(counts.result(), *source.tables(*tables))
+        outbox.publish(message.withColumns(details))
 
     with ThreadPoolExecutor() as pool:
-        runs = {
-            report: pool.submit(inheritable_thread_target(source.spark)(publish), report)
-            for report in reports
-        }
-    if failures := {report: run.exception() for report, run in runs.items() if run.exception()}:
+        if any(report in REPORTS for report in reports):
+            counts = start(lambda: checkpoint(source.builder_counts(window)))
+        runs = {_name(report): start(publish, report) for report in reports}
+    if failures := {name: run.exception() for name, run in runs.items() if run.exception()}:
         raise ExceptionGroup(f"Could not publish {', '.join(failures)}", list(failures.values()))
-    return outbox.read().where(F.col("report_date") == window.end.date())
+    return list(runs)
 
 
 def due_date(now: datetime) -> date | None:
@@ -60,17 +73,22 @@ def due_date(now: datetime) -> date | None:
     return day if day >= FIRST_REPORT_DATE else None
 
 
-def publish_due_reports(source: Source, outbox: Outbox, now: datetime | None = None) -> list[str]:
+def publish_due_reports(
+    source: Source,
+    outbox: Outbox,
+    now: datetime | None = None,
+    reports: Sequence[Report] = tuple(REPORTS),
+) -> list[str]:
     """Publish what the outbox lacks for the latest due day, and return the names of those reports.
 
-    This is the job to put on a timer. It may start late or twice, or after a run that published
-    only one report. Days that were missed altogether stay missing until they are backfilled.
+    This is the job to put on a timer. It may start late or twice, after a run by hand, or after a
+    run that published only some reports. Days that were missed stay missing until backfilled.
     """
     day = due_date(now or datetime.now(UTC))
-    missing = [report for report in REPORTS if day and not outbox.holds(report, day)]
-    if missing:
-        publish_reports(source, outbox, report_end_on(day), missing)
-    return missing
+    if not day:
+        return []
+    end = report_end_on(day)
+    return publish_reports(source, outbox, end, _missing(reports, outbox, end))
 
 
 def backfill(
@@ -81,26 +99,14 @@ def backfill(
     latest_only: bool = False,
 ) -> None:
     """Publish both reports for every day of a range that has deliveries, in one pass over them."""
-    deliveries = source.table("deliveries", ["builder_pubkey", "inserted_at"])
+    deliveries = source.deliveries_in(TimeWindow.of_days(first_day, last_day))
     counts = daily_counts(deliveries, first_day, last_day, latest_only)
     outbox.publish(messages.daily_messages(counts, *source.tables("builders", "aliases")))
 
 
-def publish_sql_report(
-    source: Source,
-    outbox: Outbox,
-    report: str,
-    title: str,
-    statement: str,
-    tables: Sequence[str] = SQL_TABLES,
-    as_of: datetime | None = None,
-) -> None:
-    """Publish the rows of a Spark SQL query over `tables` as the message of one more report.
+def _name(report: Report) -> str:
+    return report.name if isinstance(report, SqlReport) else report
 
-    The query can use `:window_start` and `:window_end`, the day up to `as_of` (default now).
-    """
-    end = TimeWindow.ending(as_of).end
-    inputs = {name: source.table(name) for name in tables}
-    table = custom.render_result(custom.run_statement(source.spark, statement, inputs, end))
-    details = {"report_date": F.lit(end.date()), "window_rows": F.lit(None).cast("bigint")}
-    outbox.publish(messages.as_messages(table, report, title).withColumns(details))
+
+def _missing(reports: Sequence[Report], outbox: Outbox, window_end: datetime) -> list[Report]:
+    return [report for report in reports if not outbox.holds(_name(report), window_end)]

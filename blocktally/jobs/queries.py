@@ -3,6 +3,7 @@
 Each writes to a new folder in the shared checkpoint location and returns what it finds there.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blocktally.functions.times import MICROSECOND
 from blocktally.jobs import feed, incremental, labelling, publishing, registry
 from blocktally.plans import EXAMPLE_AS_OF
+from blocktally.plans.reports.custom import SqlReport
 from blocktally.sinks import Outbox
 from blocktally.sources import Folder
 from blocktally.sources.feed import NOTICE_COLUMNS
@@ -24,6 +26,28 @@ EXAMPLE_STARTS = (
     datetime(2024, 1, 21, 9, 15, tzinfo=UTC),
 )
 
+# Starts by the timer, and by hand in the night before and after one of them.
+EXAMPLE_SCHEDULE = (
+    (publishing.publish_due_reports, datetime(2024, 1, 13, 8, 5, tzinfo=UTC)),
+    (publishing.publish_reports, datetime(2024, 1, 21, 1, 0, tzinfo=UTC)),
+    (publishing.publish_due_reports, datetime(2024, 1, 21, 8, 5, tzinfo=UTC)),
+    (publishing.publish_reports, datetime(2024, 1, 22, 1, 0, tzinfo=UTC)),
+)
+EXAMPLE_STATEMENTS = {
+    "broken": "SELECT * FROM no_such_table",
+    "hourly_blocks": """
+        SELECT pmod(unix_seconds(inserted_at), 86400) div 3600 AS hour, count(*) AS blocks
+        FROM deliveries
+        GROUP BY hour
+        ORDER BY hour
+    """,
+    "measured_revenue": """
+        SELECT count(*) AS measurements, sum(CAST(revenue AS decimal(28))) AS revenue
+        FROM block_profits
+        WHERE measured_at BETWEEN :window_start AND :window_end
+    """,
+}
+
 # Limits of successive loads: the second is retried, and the last takes all that is left.
 EXAMPLE_LOADS = (datetime(2024, 1, 11, 8, tzinfo=UTC), EXAMPLE_AS_OF, EXAMPLE_AS_OF, None)
 
@@ -66,8 +90,8 @@ def daily_stats_run(
 ) -> DataFrame:
     """Publish one day's two reports as messages."""
     outbox = Outbox(spark, new_folder(spark, "outbox"))
-    messages = publishing.publish_reports(Folder(spark, data_dir), outbox, as_of)
-    return messages.drop("window_rows")
+    publishing.publish_reports(Folder(spark, data_dir), outbox, as_of)
+    return outbox.read().select("report", "report_date", "message")
 
 
 def daily_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +99,21 @@ def daily_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     source, outbox = Folder(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
     for start in EXAMPLE_STARTS:
         publishing.publish_due_reports(source, outbox, start)
-    return outbox.read()
+    return outbox.read().drop("window_end", "page")
+
+
+def scheduled_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job with three SQL reports added, of which one fails and is logged."""
+    source, outbox = Folder(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
+    added = [SqlReport(name, name, statement) for name, statement in EXAMPLE_STATEMENTS.items()]
+    for publish, start in EXAMPLE_SCHEDULE:
+        try:
+            publish(source, outbox, start, [*added, *publishing.REPORTS])
+        except ExceptionGroup as failures:
+            if len(failures.exceptions) > 1:
+                raise
+            logging.getLogger(__name__).error("%s at %s", failures.message, start)
+    return outbox.read().drop("window_rows", "page")
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +121,7 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     source, outbox = Folder(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
     publishing.backfill(source, outbox)
     publishing.backfill(source, outbox, latest_only=True)
-    return outbox.read().drop("window_rows")
+    return outbox.read().select("report", "report_date", "message")
 
 
 def report_outbox(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
@@ -91,7 +129,7 @@ def report_outbox(spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_
     source, outbox = Folder(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
     publishing.backfill(source, outbox, last_day=as_of.date())
     publishing.backfill(source, outbox, first_day=as_of.date())
-    return outbox.read()
+    return outbox.read().drop("window_end", "page")
 
 
 def custom_sql_report(
@@ -99,15 +137,9 @@ def custom_sql_report(
 ) -> DataFrame:
     """Publish a report that is nothing but a title and SQL: one day's most profitable orgs."""
     outbox = Outbox(spark, new_folder(spark, "outbox"))
-    publishing.publish_sql_report(
-        Folder(spark, data_dir),
-        outbox,
-        report="top_earners",
-        title="Most profitable builder orgs, past 24h",
-        statement=TOP_EARNERS,
-        as_of=as_of,
-    )
-    return outbox.read().drop("window_rows")
+    report = SqlReport("top_earners", "Most profitable builder orgs, past 24h", TOP_EARNERS)
+    publishing.publish_reports(Folder(spark, data_dir), outbox, as_of, [report])
+    return outbox.read().select("report", "report_date", "page", "message")
 
 
 def labelled_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMBERED_ROWS = "transform(ranked, (entry, i) -> concat(array(string(i)), entry.cells))"
+_NUMBERED_ROWS = "transform(ranked, (entry, i) -> concat(array(string(first + i)), entry.cells))"
 _WIDTHS = "transform(grid[0], (header, i) -> array_max(transform(grid, line -> length(line[i]))))"
 _RULE = "concat('+', array_join(transform(widths, width -> repeat('-', width + 2)), '+'), '+')"
 _CENTRED = "(cell, width) -> rpad(concat(space(int((width - length(cell)) div 2)), cell), width)"
@@ -26,11 +26,12 @@ def render_table(
     columns: Sequence[str],
     by: Sequence[str] = (),
     headers: Sequence[str] | None = None,
+    first: Column | int = 0,
 ) -> DataFrame:
     """(*by, table_text): one table of `columns` per group, with rows in order of `place`.
 
-    Rows are numbered from 0 and cells are centred, with an odd space on the right. Nulls are
-    empty, and text is never trimmed or escaped. A group becomes one string, so cut it to size
+    Rows are numbered from `first` and cells are centred, with an odd space on the right. Nulls
+    are empty, and text is never trimmed or escaped. A group becomes one string, so cut it to size
     first, as `top_k` does. Without `by` there is always one table, even if it has no rows.
     """
     cells = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns))
@@ -39,6 +40,7 @@ def render_table(
     return (
         rows.groupBy(*by)
         .agg(ranked.alias("ranked"))
+        .withColumn("first", F.lit(first))
         .select(*by, F.concat(F.array(header), F.expr(_NUMBERED_ROWS)).alias("grid"))
         .selectExpr(*by, "grid", f"{_WIDTHS} AS widths")
         .selectExpr(*by, f"{_RULE} AS rule", f"{_LINES} AS lines")

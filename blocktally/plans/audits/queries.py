@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktally.plans.audits import figures, runs, sources
+from blocktally.plans.audits import chain, figures, runs, sources
 from blocktally.sources import Folder
 
 
 def source_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that the profit measurements can be read, by counting them twice."""
-    return sources.count_check(Folder(spark, data_dir).uninspected("block_profits"))
+    return sources.count_check(Folder(spark, data_dir), "block_profits")
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,19 @@ def run_replay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deliveries the logged runs missed, reported once or reported again."""
     return runs.run_coverage(*Folder(spark, data_dir).tables("deliveries", "report_runs"))
+
+
+def chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the chain came through the relay each day, and its longest stretch without."""
+    return chain.chain_coverage(Folder(spark, data_dir).table("deliveries"))
+
+
+def contested_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks that several keys delivered, and which organisations displace which."""
+    tables = Folder(spark, data_dir).tables("deliveries", "builders", "aliases")
+    return chain.contested_blocks(*tables)
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, where the relay's records and the second node's notices agree and differ."""
+    return chain.feed_agreement(*Folder(spark, data_dir).tables("deliveries", "delivery_feed"))

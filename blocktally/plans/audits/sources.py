@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.masks import mask_number, mask_of
 from blocktally.functions.times import MINUTE, Ticks, elapsed, micros
-from blocktally.operators.counting import row_count
+from blocktally.sources import Source
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
-def count_check(table: DataFrame) -> DataFrame:
+def count_check(source: Source, table: str) -> DataFrame:
     """(task, row_count): two successive counts that prove a table can be read.
 
     'get_count' runs at once, so an unreadable table fails here. Only then is 'get_one' planned,
     the same count with its result limited to one row; it runs when the result is used.
     """
-    (first_count,) = row_count(table).first()
+    (first_count,) = source.row_count(table).first()
     tasks = f"stack(2, 'get_count', {first_count}L, 'get_one', count) AS (task, row_count)"
-    return row_count(table).limit(1).selectExpr(tasks)
+    return source.row_count(table).limit(1).selectExpr(tasks)
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,23 +2,55 @@
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import TimeWindow
 from blocktally.operators.text_table import render_table
-from blocktally.workspace import checkpoint
+from blocktally.plans.reports.messages import as_messages
+from blocktally.sources import Source
+from blocktally.sources.schemas import SCHEMAS
+from blocktally.workspace import materialise
 
-MAX_MESSAGE_ROWS = 1000
+PAGE_ROWS = 1000
 
 # A closing semicolon, with any space and line comments after it.
 _TERMINATOR = re.compile(r";(\s|--[^\n'\"]*)*+\Z")
 
 
-class ReportTooLong(ValueError):
-    """A statement returned more rows than a message may hold."""
+@dataclass(frozen=True)
+class SqlReport:
+    """A report that is only a name for the outbox, a title, and a query over the input tables.
+
+    The query can use `:window_start` and `:window_end`. Its `deliveries` are those of that window,
+    and no others are read, unless `whole_history` is set. Other tables are always whole.
+    """
+
+    name: str
+    title: str
+    statement: str
+    whole_history: bool = False
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[\w-]+", self.name):
+            raise ValueError(f"A report's name has letters, digits, _ and - only: {self.name!r}")
+
+    def messages(self, source: Source, window: TimeWindow) -> DataFrame:
+        """(report, window_rows, page, message): all rows of the result, in its order."""
+        named = [name for name in SCHEMAS if re.search(rf"\b{name}\b", self.statement, re.I)]
+        tables = {name: self._table(source, name, window) for name in named}
+        pages, n_pages = render_pages(run_statement(source.spark, self.statement, tables, window.end))
+        pages = pages.withColumn("window_rows", F.lit(None).cast("bigint"))
+        return as_messages(pages, self.name, self.title, n_pages)
+
+    def _table(self, source: Source, name: str, window: TimeWindow) -> DataFrame:
+        if name == "deliveries" and not self.whole_history:
+            return source.deliveries_in(window, list(SCHEMAS[name]))
+        return source.table(name)
 
 
 def run_statement(
@@ -36,14 +68,24 @@ def run_statement(
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = _TERMINATOR.sub("", statement).replace("{", "{{").replace("}", "}}")
     arguments = {"window_start": window.start, "window_end": window.end}
-    return spark.sql(f"WITH {bindings} (\n{query}\n)", arguments, **tables)
+    return spark.sql(f"{'WITH' if tables else ''} {bindings} (\n{query}\n)", arguments, **tables)
 
 
-def render_result(result: DataFrame, max_rows: int = MAX_MESSAGE_ROWS) -> DataFrame:
-    """One `table_text` of any result, in the result's order. Too many rows fail; none are cut."""
+def render_pages(result: DataFrame, page_rows: int = PAGE_ROWS) -> tuple[DataFrame, int]:
+    """(page, table_text) for a result of any length, and the number of pages, which is at least 1.
+
+    Rows are numbered where they lie, from one count per partition of the result.
+    """
     names = [f"column_{i}" for i in range(len(result.columns))]
-    rows = result.toDF(*names).limit(max_rows + 1)
-    numbered = checkpoint(rows.withColumn("place", F.monotonically_increasing_id()))
-    if numbered.count() > max_rows:
-        raise ReportTooLong(f"The statement returns more than {max_rows} rows")
-    return render_table(numbered, names, headers=result.columns)
+    cells = (f"string({name}) AS {name}" for name in names)
+    # An id holds its partition's number above 33 bits, and the row's number in the partition below.
+    rows = materialise(result.toDF(*names).selectExpr(*cells, "monotonically_increasing_id() AS id"))
+    partition = F.shiftright("id", 33)
+    counts = dict(rows.groupBy(partition).count().collect())
+    starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0) + 1)), initial=0))
+    rows = rows.withColumn("place", F.lit(starts)[partition] + F.col("id") % 2**33)
+    if not counts:
+        return render_table(rows, names, headers=result.columns).withColumn("page", F.lit(1)), 1
+    paged = rows.withColumn("page", F.expr(f"int(place div {page_rows} + 1)"))
+    first = (F.col("page").cast("long") - 1) * page_rows
+    return render_table(paged, names, ["page"], result.columns, first), -(-starts[-1] // page_rows)

@@ -12,12 +12,14 @@ from blocktally.operators.text_table import render_table
 from blocktally.plans.registry.orgs import credit_to_orgs, memberships
 from blocktally.plans.reports import leaderboards, shares
 from blocktally.rules import LEADERBOARD, LEADERBOARD_SIZE, ORG_SHARE, TITLES
+from blocktally.sinks import outbox
 
 
-def as_messages(tables: DataFrame, report: str, title: str) -> DataFrame:
-    """Replace `table_text` by the `report` name and its `message`."""
-    message = F.concat(F.lit(f"{title}\n```"), "table_text", F.lit("```"))
-    return tables.withColumns({"report": F.lit(report), "message": message}).drop("table_text")
+def as_messages(pages: DataFrame, report: str, title: str, n_pages: int = 1) -> DataFrame:
+    """Replace `table_text` by the `report` name and its `message`. Of several, each names its `page`."""
+    numbering = F.format_string(f" (%d of {n_pages})", "page") if n_pages > 1 else F.lit("")
+    message = F.concat(F.lit(title), numbering, F.lit("\n```"), "table_text", F.lit("```"))
+    return pages.withColumns({"report": F.lit(report), "message": message}).drop("table_text")
 
 
 def leaderboard_messages(
@@ -42,7 +44,8 @@ def daily_messages(counts: DataFrame, builders: DataFrame, aliases: DataFrame) -
     return (
         leaderboard_messages(counts, builders, by)
         .unionByName(org_share_messages(counts, builders, aliases, by))
-        .select("report", utc_date("report_end").alias("report_date"), "window_rows", "message")
+        .withColumns({"report_date": utc_date("report_end"), "window_end": F.col("report_end")})
+        .select(*outbox.COLUMNS)
     )
 
 
@@ -60,4 +63,4 @@ def _report_messages(
     report: str, tables: DataFrame, counts: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     sized = with_total(tables, counts, by).withColumnRenamed("total", "window_rows")
-    return as_messages(sized, report, TITLES[report])
+    return as_messages(sized.withColumn("page", F.lit(1)), report, TITLES[report])

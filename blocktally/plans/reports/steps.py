@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions import casts, labels, shares
+from blocktally.functions.times import TimeWindow
 from blocktally.operators import counting
 from blocktally.operators.joins import fan_out
 from blocktally.operators.text_table import render_table
 from blocktally.plans import EXAMPLE_AS_OF
 from blocktally.plans.registry import orgs
 from blocktally.plans.reports import leaderboards
-from blocktally.plans.reports.counts import daily_counts, trailing
+from blocktally.plans.reports.counts import daily_counts
 from blocktally.plans.reports.custom import run_statement
 from blocktally.plans.reports.messages import daily_messages
 from blocktally.plans.reports.shares import daily_org_share
@@ -59,8 +60,8 @@ def trailing_window(
     spark: SparkSession, data_dir: str, as_of: datetime = EXAMPLE_AS_OF
 ) -> DataFrame:
     """The deliveries that one day's reports are made of."""
-    deliveries = trailing(table_scan(spark, data_dir), as_of)
-    return deliveries.select("delivery_id", "builder_pubkey", "inserted_at")
+    columns = "delivery_id", "builder_pubkey", "inserted_at"
+    return Folder(spark, data_dir).deliveries_in(TimeWindow.ending(as_of), columns)
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def report_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both messages of every day, as a preview that publishes nothing."""
     registry = Folder(spark, data_dir).tables("builders", "aliases")
-    return daily_messages(_counts(spark, data_dir), *registry)
+    return daily_messages(_counts(spark, data_dir), *registry).drop("window_end", "page")
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """The table of report messages, from which a chat or mail relay sends them on."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocktally.filesystem import FileSystem
+from blocktally.functions.times import as_utc, instant
 
-COLUMNS = ("report", "report_date", "window_rows", "message")
-SCHEMA = "report string, report_date date, window_rows bigint, message string"
+COLUMNS = ("report", "report_date", "window_end", "window_rows", "page", "message")
+SCHEMA = """
+    report string, report_date date, window_end timestamp, window_rows bigint, page int,
+    message string
+"""
 PARTITIONS = ("report", "report_date")
 
 
 class Outbox:
-    """A plain Parquet table with one partition, holding one message, per report and day."""
+    """A plain Parquet table with one partition per report and day.
+
+    That holds one message, or several numbered by `page` from 1 if the report is long.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -20,13 +28,17 @@ class Outbox:
         self._files = FileSystem(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Store messages. Each replaces an earlier one of its report and day, and nothing else."""
+        """Store messages. They replace the earlier ones of their report and day, and nothing else."""
         writer = messages.select(*COLUMNS).write.partitionBy(*PARTITIONS)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def holds(self, report: str, report_date: date) -> bool:
-        """Whether that message has been published."""
-        return bool(self._files.names(f"report={report}/report_date={report_date}/*.parquet"))
+    def holds(self, report: str, window_end: datetime) -> bool:
+        """Whether a report is there for just that window, and not for another of the same day."""
+        folder = f"report={report}/report_date={as_utc(window_end).date()}"
+        if not self._files.exists(folder):
+            return False
+        stored = self.spark.read.schema("window_end timestamp").parquet(f"{self.path}/{folder}")
+        return not stored.where(F.col("window_end") == instant(window_end)).isEmpty()
 
     def read(self) -> DataFrame:
         """All messages; none before the first is published."""

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from posixpath import basename
 from typing import Any
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from blocktally.filesystem import FileSystem
 
+APPENDS_PER_COMPACTION = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -28,9 +32,19 @@ class Version:
 
 
 def current_version(files: FileSystem) -> Version:
-    """The newest version under a root; number 0 if no `VersionedTable` has been written there."""
-    name = files.last_name("_versions/*.json")
-    return _load_version(files, int(name.removesuffix(".json")) if name else 0)
+    """The newest version under a root; number 0 if no `VersionedTable` has been written there.
+
+    Versions are numbered without gaps, so a few probes find the last, however long the history.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not files.exists(_version_file(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing)
+    return _load_version(files, first_missing - 1)
 
 
 class VersionedTable:
@@ -87,6 +101,26 @@ class VersionedTable:
         before = current_version(self._files)
         self._commit(before, before.folders + self._write(rows), progress)
 
+    def log(
+        self,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        keep_from: Any = "",
+        **progress: Any,
+    ) -> None:
+        """Append to a table whose readers `resolve` it, such as to each key's last row.
+
+        Every `APPENDS_PER_COMPACTION` times, the resolved table is stored instead. Partitions that
+        sort before `keep_from` as text leave the table at once.
+        """
+        before = current_version(self._files)
+        kept = [name for name in before.folders if name.rpartition("=")[2] >= str(keep_from)]
+        if len({name.split("/")[0] for name in kept}) < APPENDS_PER_COMPACTION:
+            self._commit(before, kept + self._write(rows), progress)
+        else:
+            both = self.read().unionByName(rows.select(*self.schema.names))
+            self.overwrite(resolve(both), **progress)
+
     def replace_partitions(self, rows: DataFrame, **progress: Any) -> None:
         """Replace the partitions that occur in `rows`, and leave all others as they are."""
         before, written = current_version(self._files), self._write(rows)

@@ -6,21 +6,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blocktally.functions.times import utc_date
 from blocktally.operators.counting import with_report_end
-from blocktally.operators.ranking import top_k
+from blocktally.operators.joins import broadcast_if_small
+from blocktally.operators.ranking import latest, top_k
 from blocktally.plans.registry.orgs import registered_keys
 from blocktally.rules import BLOCK_THRESHOLD
 from blocktally.streaming.job import StreamJob, holds_batch
-from blocktally.workspace import checkpoint
+from blocktally.workspace import materialise
 
-_DAY_AND_KEY = "report_date date, report_end timestamp, builder_pubkey string"
+_PAIR = ["report_date", "report_end", "builder_pubkey"]
+_ENTRY = "report_date date, report_end timestamp, builder_pubkey string, batch_id bigint"
 
 
 class ThresholdAlertStream(StreamJob):
-    """Keeps one row in `alerts` per report day and key with more than `threshold` deliveries.
+    """Raises an alert for each report day and key with more than `threshold` deliveries.
 
     `qualified_at` is the time of the delivery that passed the threshold. A late row can move it
     earlier, however late it is, so each day's and key's first `threshold + 1` times are kept in
-    `earliest`, a table rather than state in memory. A batch rewrites only the days it has rows for.
+    `earliest`, a table rather than state in memory. A batch appends to that and to `alerts` just
+    the entries that it changes, and the entry of the latest batch counts.
     """
 
     def __init__(
@@ -31,17 +34,14 @@ class ThresholdAlertStream(StreamJob):
         threshold: int = BLOCK_THRESHOLD,
     ):
         super().__init__(spark, folder)
-        self.known = registered_keys(builders).withColumn("registered", F.lit(True))
-        self.threshold = threshold
-        self.earliest = self._table(
-            "earliest", f"{_DAY_AND_KEY}, times array<timestamp>", "report_date"
-        )
+        self.builders, self.threshold = builders, threshold
+        self.earliest = self._table("earliest", f"{_ENTRY}, times array<timestamp>", "report_date")
         self.alerts = self._table(
-            "alerts", f"{_DAY_AND_KEY}, qualified_at timestamp, registered boolean", "report_date"
+            "alerts", f"{_ENTRY}, qualified_at timestamp, registered boolean", "report_date"
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("report_date")
+        return _current(self.alerts.read()).drop("report_date", "batch_id")
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         keyed = deliveries.select("builder_pubkey", "inserted_at").dropna()
@@ -49,22 +49,41 @@ class ThresholdAlertStream(StreamJob):
         return rows.writeStream.foreachBatch(self._take)
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
-        # `earliest` is written last, so a replayed batch raises the same alerts again.
+        # `earliest` is written last, so a replayed batch finds the same changes again.
         if holds_batch(self.earliest, batch_id):
             return
-        group = ["builder_pubkey", "report_end", "report_date"]
-        stored = self.earliest.read_partitions_of(rows)
-        times = stored.selectExpr(*group, "explode(times) AS inserted_at").unionByName(rows)
-        earliest = checkpoint(
-            top_k(times, [F.asc("inserted_at")], self.threshold + 1, group)
-            .groupBy(*group)
-            .agg(F.sort_array(F.collect_list("inserted_at")).alias("times"))
+        changed = materialise(self._changed_times(rows).withColumn("batch_id", F.lit(batch_id)))
+        if not holds_batch(self.alerts, batch_id):
+            self.alerts.log(self._alerts_of(changed), _current, batch_id=batch_id)
+        self.earliest.log(changed, _current, batch_id=batch_id)
+
+    def _changed_times(self, rows: DataFrame) -> DataFrame:
+        """The first `times` of those days and keys where they differ from what they were `before`."""
+        n_kept = self.threshold + 1
+        arrived = materialise(
+            top_k(rows, [F.asc("inserted_at")], n_kept, _PAIR)
+            .groupBy(*_PAIR)
+            .agg(F.collect_list("inserted_at").alias("added"))
+        )
+        touched = broadcast_if_small(arrived.select(*_PAIR))
+        stored = self.earliest.read_partitions_of(arrived).join(touched, _PAIR, "left_semi")
+        both = F.concat("added", F.coalesce("before", F.array()))
+        return (
+            arrived.join(_current(stored).selectExpr(*_PAIR, "times AS before"), _PAIR, "left")
+            .withColumn("times", F.slice(F.sort_array(both), 1, n_kept))
+            .where("times IS DISTINCT FROM before")
+            .drop("added")
         )
-        alerts = (
-            earliest.withColumn("qualified_at", F.get("times", self.threshold))
-            .where("qualified_at IS NOT NULL")
-            .join(self.known, "builder_pubkey", "left")
-            .fillna({"registered": False})
+
+    def _alerts_of(self, changed: DataFrame) -> DataFrame:
+        moved = changed.withColumn("qualified_at", F.get("times", self.threshold)).where(
+            f"qualified_at IS DISTINCT FROM get(before, {self.threshold})"
         )
-        self.alerts.replace_partitions(alerts, batch_id=batch_id)
-        self.earliest.replace_partitions(earliest, batch_id=batch_id)
+        wanted = broadcast_if_small(moved.select("builder_pubkey"))
+        known = registered_keys(self.builders.join(wanted, "builder_pubkey", "left_semi"))
+        marked = moved.join(known.withColumn("registered", F.lit(True)), "builder_pubkey", "left")
+        return marked.fillna({"registered": False})
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    return latest(entries, _PAIR, ["batch_id"])

@@ -72,7 +72,7 @@ class DailyReportsStream(StreamJob):
         self.outbox = outbox or Outbox(spark, f"{self.folder}/outbox")
 
     def result(self) -> DataFrame:
-        return self.outbox.read()
+        return self.outbox.read().drop("window_end", "page")
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return closed_day_counts(deliveries, self.lateness).writeStream.foreachBatch(self._publish)

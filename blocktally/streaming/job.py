@@ -9,7 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blocktally.functions.times import micros
 from blocktally.sinks import VersionedTable
-from blocktally.streaming.state import session_settings
+from blocktally.workspace import configured
+
+# State grows with the number of keys, so every job keeps it in RocksDB rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -27,12 +35,12 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume: with a batch `every` so often, or else until the input is used up.
 
-        `settings` override the session's for this query alone. Spark fixes those that shape the
-        state at the job's first start.
+        `settings` override the session's and `STATE_SETTINGS`, for this query alone. Spark fixes
+        those that shape the state, like the number of shuffle partitions, at the first start.
         """
         trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.spark, settings or {}):
+        with configured(self.spark, {**STATE_SETTINGS, **(settings or {})}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,96 +1,107 @@
 """Deliveries matched with the profit measurements that follow them, as both stream in."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocktally.functions.times import DAY, HOUR, Ticks
-from blocktally.streaming.job import StreamJob, interval
+from blocktally.functions.times import DAY, EPOCH, HOUR, MICROSECOND, Ticks, micros, utc_date
+from blocktally.streaming.job import StreamJob, holds_batch
+from blocktally.workspace import materialise
 
 MEASURED_WITHIN = HOUR
 LATENESS = 5 * DAY
 
+_MATCH_SCHEMA = """
+    delivery_id bigint, measurement_id bigint, block_number bigint, builder_pubkey string,
+    profit bigint
+"""
+# An event is a delivery or a measurement, with the other's columns null.
+_EVENT_SCHEMA = f"{_MATCH_SCHEMA}, time timestamp, date date"
+_NO_TIME = -(2**62)
 
-def match_profits(
-    deliveries: DataFrame,
-    block_profits: DataFrame,
-    within: timedelta = MEASURED_WITHIN,
-    lateness: timedelta = LATENESS,
-) -> DataFrame:
-    """A stream of each delivery paired with its block's measurements from the `within` after it.
 
-    The time condition lets Spark release rows that can no longer match. Rows that are more than
-    `lateness` behind both streams are dropped, as are those not after 1970, where watermarks start.
-    """
+def match_profits(events: DataFrame, within: timedelta = MEASURED_WITHIN) -> DataFrame:
+    """Each delivery with its block's measurements from the `within` after it, if either `is_new`."""
     # Joining on a slice of time as well keeps a block number that recurs from piling up in one
     # task. A measurement early in its slice can also belong to a delivery of the slice before.
     slices = Ticks(6 * within)
-    earliest_delivery = Ticks(slices.step, offset=within).floor("measured_at")
-    delivery_slices = F.sequence(earliest_delivery, slices.floor("measured_at"))
-    delivered = (
-        deliveries.select("delivery_id", "builder_pubkey", "block_number", "inserted_at")
-        .dropna(subset=["block_number", "inserted_at"])
-        .transform(_thin_out_copies)
-        .withColumn("slice", slices.floor("inserted_at"))
-        .withWatermark("inserted_at", interval(lateness))
-    )
-    measured = (
-        block_profits.dropna(subset=["block_number", "measured_at"])
-        .select(
-            "measurement_id",
-            "measured_at",
-            F.col("block_number").alias("measured_block"),
-            F.expr("revenue - payout AS profit"),
-            F.explode(delivery_slices).alias("delivery_slice"),
-        )
-        .withWatermark("measured_at", interval(lateness))
+    delivery_slices = F.sequence(Ticks(slices.step, within).floor("time"), slices.floor("time"))
+    delivered = events.where("delivery_id IS NOT NULL").withColumn("slice", slices.floor("time"))
+    measured = events.where("measurement_id IS NOT NULL").select(
+        "measurement_id",
+        "block_number",
+        "profit",
+        F.col("time").alias("measured_at"),
+        F.col("is_new").alias("newly_measured"),
+        F.explode(delivery_slices).alias("slice"),
     )
-    follows = F.expr(f"""
-        block_number = measured_block AND slice = delivery_slice AND measured_at >= inserted_at
-        AND measured_at <= inserted_at + INTERVAL {interval(within)}
-    """)
     return (
-        delivered.join(measured, follows)
-        .drop("measured_at")
-        .dropDuplicates(["delivery_id", "measurement_id", "inserted_at"])
-        .select("delivery_id", "measurement_id", "block_number", "builder_pubkey", "profit")
+        delivered.drop("measurement_id", "profit")
+        .join(measured, ["block_number", "slice"])
+        .where(f"unix_micros(measured_at) - unix_micros(time) BETWEEN 0 AND {micros(within)}")
+        .where("is_new OR newly_measured")
     )
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies that are read together, so that a flood of them never reaches the shuffle.
-
-    Streaming joins and deduplication have no step before the shuffle that would do this.
-    """
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 class ProfitMatchStream(StreamJob):
-    """Appends matches to a table, through Spark's exactly-once file sink."""
+    """Appends each pair to `matches` once, and keeps in `waiting` the rows that can still match.
 
-    SCHEMA = """
-        delivery_id bigint, measurement_id bigint, block_number bigint, builder_pubkey string,
-        profit bigint
+    The horizon lies `lateness` before the newest time that both streams have reached. Later batches
+    ignore rows from before it, so a row waits only while a partner could be at or after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = LATENESS):
         super().__init__(spark, folder)
         self.lateness = lateness
+        self.matches = self._table("matches", _MATCH_SCHEMA)
+        self.waiting = self._table("waiting", _EVENT_SCHEMA, "date")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/matches")
+        return self.matches.read()
 
     def _writer(self, deliveries: DataFrame, block_profits: DataFrame) -> DataStreamWriter:
-        matches = match_profits(deliveries, block_profits, lateness=self.lateness)
-        return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
+        delivered = deliveries.selectExpr(
+            "delivery_id", "builder_pubkey", "block_number", "inserted_at AS time"
+        )
+        measured = block_profits.selectExpr(
+            "measurement_id", "revenue - payout AS profit", "block_number", "measured_at AS time"
+        )
+        events = delivered.unionByName(measured, allowMissingColumns=True)
+        return events.dropna(subset=["block_number", "time"]).writeStream.foreachBatch(self._take)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        # `waiting` is written last, so a replayed batch starts from the same state as before.
+        if holds_batch(self.waiting, batch_id):
+            return
+        newest = self.waiting.progress().get("newest_micros", [_NO_TIME, _NO_TIME])
+        in_time = batch.where(F.unix_micros("time") >= min(newest) - micros(self.lateness))
+        events = materialise(
+            in_time.withColumn("is_new", F.lit(True))
+            .unionByName(self.waiting.read().drop("date").withColumn("is_new", F.lit(False)))
+            .groupBy(*batch.columns)
+            .agg(F.every("is_new").alias("is_new"))
+        )
+        if not holds_batch(self.matches, batch_id):
+            self.matches.append(match_profits(events), batch_id=batch_id)
+
+        latest = events.selectExpr(
+            "max(unix_micros(time)) FILTER (WHERE delivery_id IS NOT NULL)",
+            "max(unix_micros(time)) FILTER (WHERE measurement_id IS NOT NULL)",
+        ).first()
+        newest = [old if new is None else max(old, new) for old, new in zip(newest, latest)]
+        horizon = min(newest) - micros(self.lateness)
+        oldest_delivery = horizon - micros(MEASURED_WITHIN)
+
+        def still_open(rows: DataFrame) -> DataFrame:
+            oldest = f"if(delivery_id IS NULL, {horizon}L, {oldest_delivery}L)"
+            return rows.where(f"unix_micros(time) >= {oldest}")
+
+        self.waiting.log(
+            still_open(events.where("is_new")).withColumn("date", utc_date("time")),
+            still_open,
+            keep_from=(EPOCH + oldest_delivery * MICROSECOND).date() if oldest_delivery > 0 else "",
+            batch_id=batch_id,
+            newest_micros=newest,
+        )

@@ -6,23 +6,20 @@ and returns what it stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktally.operators.joins import input_bytes
 from blocktally.sources import Folder
 from blocktally.streaming.alerts import ThresholdAlertStream
 from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStream
 from blocktally.streaming.feed import FeedStream
-from blocktally.streaming.job import StreamJob
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
 from blocktally.streaming.registry import RegistryStream
-from blocktally.streaming.state import state_settings
 from blocktally.workspace import new_folder
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks per builder for each report day that the stream has closed."""
     job = DailyCountsStream(spark, new_folder(spark, "daily-counts-stream"))
-    return _catch_up_with_state(job, Folder(spark, data_dir), "deliveries")
+    return job.catch_up(Folder(spark, data_dir).stream("deliveries"))
 
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +27,7 @@ def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Folder(spark, data_dir)
     registry = source.tables("builders", "aliases")
     job = DailyReportsStream(spark, new_folder(spark, "daily-reports-stream"), *registry)
-    return _catch_up_with_state(job, source, "deliveries")
+    return job.catch_up(source.stream("deliveries"))
 
 
 def stream_live_org_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +60,4 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit of each delivery whose block was measured within the following hour."""
     job = ProfitMatchStream(spark, new_folder(spark, "profit-stream"))
-    return _catch_up_with_state(job, Folder(spark, data_dir), "deliveries", "block_profits")
-
-
-def _catch_up_with_state(job: StreamJob, source: Folder, *tables: str) -> DataFrame:
-    settings = state_settings(source.spark, sum(map(input_bytes, source.tables(*tables))))
-    return job.catch_up(*map(source.stream, tables), settings=settings)
+    return job.catch_up(*map(Folder(spark, data_dir).stream, ("deliveries", "block_profits")))

@@ -1,42 +1,35 @@
 """The latest state of every edited key, from a stream of registry edits in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blocktally.plans.registry.changes import last_changes, valid_changes
 from blocktally.streaming.job import StreamJob, holds_batch
-from blocktally.workspace import checkpoint
 
 _SCHEMA = """
     builder_pubkey string, change_id bigint, changed_at timestamp, deleted boolean,
-    description string, bucket int
+    description string
 """
 
 
 class RegistryStream(StreamJob):
     """Upserts each key's last edit into `keys`.
 
-    A deleted key keeps its row, so that an older edit which arrives later cannot revive it. The
-    table is partitioned by a hash of the key, and a batch rewrites only the buckets it touches.
-    `n_buckets` applies to a new table; an existing one keeps its own.
+    A batch appends only its own keys' last edits. Reading picks the last of each key's, and so does
+    a compaction now and then. A deleted key keeps its row, so that an older edit which arrives
+    later cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.keys = self._table("keys", _SCHEMA, "bucket")
-        self.n_buckets = self.keys.progress().get("n_buckets", n_buckets)
+        self.keys = self._table("keys", _SCHEMA)
 
     def result(self) -> DataFrame:
-        return self.keys.read().drop("bucket")
+        return last_changes(self.keys.read())
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
         return valid_changes(changes).writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, changes: DataFrame, batch_id: int) -> None:
-        if holds_batch(self.keys, batch_id):
-            return
-        bucket = F.expr(f"int(pmod(xxhash64(builder_pubkey), {self.n_buckets}))")
-        newest = checkpoint(last_changes(changes).withColumn("bucket", bucket))
-        merged = last_changes(self.keys.read_partitions_of(newest).unionByName(newest))
-        self.keys.replace_partitions(merged, batch_id=batch_id, n_buckets=self.n_buckets)
+        if not holds_batch(self.keys, batch_id):
+            self.keys.log(last_changes(changes), last_changes, batch_id=batch_id)

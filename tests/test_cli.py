@@ -7,7 +7,7 @@ import pytest
 from blocktally.cli import main
 from blocktally.sinks import Outbox
 from tests.comparison import assert_rows
-from tests.tables import deliveries_of, write_tables
+from tests.tables import END, deliveries_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +17,7 @@ def folder(tmp_path_factory):
         deliveries=deliveries_of({"a": 11, "b": 1}),
         builders=[("a", "alpha-1")],
         block_profits=[(1,), (2,)],
+        delivery_feed=[(1, END, "a line made up for this test")],
     )
 
 
@@ -31,21 +32,32 @@ def test_daily_with_aliases_from_a_file(spark, folder, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command, written",
+    "command, table, column, expected",
     [
-        ("backfill --latest-only", "report=org_share/report_date=2024-01-21"),
-        ("label", "_versions"),
-        ("ingest-feed", "quarantine/_versions"),
-        ("merge-feed", "_versions"),
-        ("merge-registry", "registry/_versions"),
-        ("load", "_versions"),
-        ("refresh-counts --arrived-before 2024-01-21", "_versions"),
-        ("stream alerts", "alerts/_versions"),
+        ("backfill --latest-only", "", "window_rows", [12, 12]),
+        ("label", "", "org", ["alpha-1"] * 11 + [None]),
+        ("ingest-feed", "quarantine", "status", ["malformed"]),
+        ("merge-feed", "", "outcome", ["kept"] * 12),
+        ("merge-registry", "registry", "description", ["alpha-1"]),
+        ("load", "", "load_no", [1] * 12),
+        ("refresh-counts --arrived-before 2024-01-21", "", "n_rows", [11, 1]),
+        ("stream alerts", "alerts", "builder_pubkey", ["a"]),
     ],
 )
-def test_jobs_write_to_their_output(spark, folder, tmp_path, command, written):
+def test_jobs_write_to_their_output(spark, folder, tmp_path, command, table, column, expected):
     main(["--folder", folder, *command.split(), "--output", str(tmp_path)], spark)
-    assert (tmp_path / written).is_dir()
+    assert_rows(spark.read.parquet(str(tmp_path / table)).select(column), list(zip(expected)))
+
+
+def test_due_publishes_configured_reports_once(spark, folder, tmp_path, capsys):
+    reports, outbox = tmp_path / "reports.json", str(tmp_path / "outbox")
+    report = {"name": "size", "title": "Size", "statement": "SELECT count(*) AS n FROM deliveries"}
+    reports.write_text(json.dumps([report]))
+    command = f"--folder {folder} due --output {outbox} --reports {reports} --as-of 2024-01-21T08:05"
+    for published in ("builder_leaderboard, org_share, size", "nothing"):
+        main(command.split(), spark)
+        assert capsys.readouterr().out == f"Published: {published}\n"
+    assert "| 0 | 12 |" in Outbox(spark, outbox).read().where("report = 'size'").first().message
 
 
 def test_check_prints_both_counts(spark, folder, capsys):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import ParseException
@@ -10,12 +11,14 @@ from blocktally.functions.times import DAY, HOUR, MICROSECOND
 from blocktally.jobs.feed import FeedStore, merge_feed
 from blocktally.jobs.incremental import DailyCountsRefresh, DeliveryLoad
 from blocktally.jobs.labelling import publish_labelled_deliveries
-from blocktally.jobs.publishing import due_date, publish_due_reports, publish_sql_report
-from blocktally.jobs.queries import TOP_EARNERS, custom_sql_report
+from blocktally.jobs.publishing import REPORTS, due_date, publish_due_reports, publish_reports
+from blocktally.jobs.queries import TOP_EARNERS, custom_sql_report, scheduled_sql_reports
 from blocktally.jobs.registry import RegistryStore
-from blocktally.plans.reports.custom import ReportTooLong, render_result, run_statement
+from blocktally.plans.reports.counts import daily_counts
+from blocktally.plans.reports.custom import SqlReport, run_statement
 from blocktally.sinks import Outbox
 from blocktally.sources import Folder, alias_table
+from blocktally.specs import statement as sql_of
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame, write_tables
@@ -29,6 +32,10 @@ def notice(line_id, delivery_id, time):
     return (line_id, END, json.dumps(fields))
 
 
+def cells_of(message):
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in message.split("\n")[4:-1]]
+
+
 @pytest.mark.parametrize(
     "now, expected",
     [
@@ -55,7 +62,7 @@ def test_a_failing_report_spares_the_other_and_is_published_by_the_next_start(sp
     assert publish_due_reports(source, outbox, END + 3 * HOUR) == []
     assert set(first_files) < set(outbox.read().inputFiles())
     assert_rows(
-        outbox.read().drop("message"),
+        outbox.read().select("report", "report_date", "window_rows"),
         [("builder_leaderboard", END.date(), 11), ("org_share", END.date(), 11)],
     )
 
@@ -69,7 +76,7 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
     """
     source = Folder(spark, write_tables(tmp_path, deliveries=rows))
     outbox = Outbox(spark, tmp_path / "outbox")
-    publish_sql_report(source, outbox, "mine", "My report", statement, as_of=END)
+    publish_reports(source, outbox, END, [SqlReport("mine", "My report", statement, True)])
     lines = [
         "My report",
         "```+---+-----+----------+",
@@ -80,7 +87,7 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
         "| 2 | {a} |    1     |",
         "+---+-----+----------+```",
     ]
-    assert_rows(outbox.read(), [("mine", END.date(), None, "\n".join(lines))])
+    assert_rows(outbox.read(), [("mine", END.date(), END, None, 1, "\n".join(lines))])
     assert not spark.catalog.tableExists("deliveries")
 
 
@@ -94,11 +101,54 @@ def test_the_example_sql_report_prints_what_duckdb_computes(spark, sample_dir):
     assert [[cell.strip() for cell in line.split("|")[2:-1]] for line in lines] == expected
 
 
-def test_sql_report_refuses_commands_and_overlong_results(spark):
-    with pytest.raises(ParseException):
-        run_statement(spark, "DROP TABLE deliveries", {"deliveries": spark.range(1)})
-    with pytest.raises(ReportTooLong):
-        render_result(spark.range(4), max_rows=3)
+def test_sql_report_refuses_commands(spark):
+    for tables in ({"deliveries": spark.range(1)}, {}):
+        with pytest.raises(ParseException):
+            run_statement(spark, "DROP TABLE deliveries", tables)
+
+
+def test_a_long_sql_report_is_published_whole_in_pages(spark, tmp_path):
+    report = SqlReport("long", "Long", "SELECT id FROM range(0, 2500, 1, 7) ORDER BY id DESC")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    outbox = Outbox(session, tmp_path / "outbox")
+    publish_reports(Folder(session, tmp_path), outbox, END, [report])
+    pages = [row.message for row in outbox.read().orderBy("page").collect()]
+    assert [page.split("\n")[0] for page in pages] == [f"Long ({n} of 3)" for n in (1, 2, 3)]
+    assert sum(map(cells_of, pages), []) == [[str(n), str(2499 - n)] for n in range(2500)]
+
+
+def test_a_run_by_hand_neither_suppresses_nor_replaces_the_scheduled_report(spark, tmp_path):
+    source = Folder(spark, write_tables(tmp_path, deliveries=[delivery("a", END - HOUR)]))
+    outbox = Outbox(spark, tmp_path / "outbox")
+    assert publish_reports(source, outbox, END - 7 * HOUR) == list(REPORTS)
+    assert publish_due_reports(source, outbox, END + HOUR) == list(REPORTS)
+    assert publish_reports(source, outbox, END + 2 * HOUR) == []
+    assert_rows(outbox.read().select("window_end", "window_rows"), [(END, 1)] * 2)
+
+
+def test_scheduled_sql_reports_print_what_duckdb_computes(spark, sample_dir, caplog):
+    published = rows_of(scheduled_sql_reports(spark, sample_dir))
+    messages = {(report, end): text for report, day, end, text in published if day == end.date()}
+    assert len(published) == len(messages) == 12
+    assert caplog.text.count("Could not publish broken") == 4
+    for end in (END - 8 * DAY, END, END + 17 * HOUR):
+        window = f"BETWEEN TIMESTAMPTZ '{end - DAY}Z' AND TIMESTAMPTZ '{end}Z'"
+        statements = {
+            "hourly_blocks": f"""
+                SELECT hour(make_timestamp(epoch_us(inserted_at))), count(*) FROM deliveries
+                WHERE inserted_at {window} GROUP BY 1 ORDER BY 1
+            """,
+            "measured_revenue": f"""
+                SELECT count(*), coalesce(sum(revenue)::TEXT, '') FROM block_profits
+                WHERE measured_at {window}
+            """,
+        }
+        for report, statement in statements.items():
+            rows = enumerate(rows_of(run_sql(statement, sample_dir)))
+            assert cells_of(messages[report, end]) == [list(map(str, (n, *row))) for n, row in rows]
+    for report, _, text in rows_of(run_sql(sql_of("blocktally.jobs", "daily_stats_run"), sample_dir)):
+        assert messages[report, END] == text
 
 
 def test_labelling_again_replaces_the_whole_table(spark, tmp_path):
@@ -141,6 +191,20 @@ def test_a_stopped_load_resumes_where_the_last_complete_one_ended(spark, tmp_pat
     assert_rows(resumed.summary(), [(1, NOON.date(), 1, 1, NOON), (2, NOON.date(), 1, 1, END)])
 
 
+def test_ties_at_the_mark_future_arrivals_and_compaction_lose_no_row(spark, tmp_path):
+    first, future = delivery("a", NOON), delivery("b", NOON, arrived_at=datetime(2099, 1, 1))
+    instalments = [[first, future], [delivery("c", NOON), first], [delivery("a", NOON, END)]]
+    load, counts = DeliveryLoad(spark, tmp_path / "a"), DailyCountsRefresh(spark, tmp_path / "b")
+    for rows in accumulate(instalments):
+        deliveries = frame(spark, "deliveries", rows)
+        for job in (load, counts):
+            assert job.run(deliveries) and not job.run(deliveries)
+            job.table.compact()
+    assert_rows(load.summary().select("load_no", "n_rows"), [(1, 2), (2, 1), (3, 1)])
+    fresh = daily_counts(deliveries).drop("blocks")
+    assert_rows(counts.table.read().drop("report_date"), rows_of(fresh))
+
+
 def test_a_load_cannot_run_ahead_of_the_clock(spark, tmp_path):
     with pytest.raises(ValueError, match="in the future"):
         DeliveryLoad(spark, tmp_path).run(frame(spark, "deliveries", []), datetime.now(UTC) + DAY)

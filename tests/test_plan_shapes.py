@@ -1,13 +1,28 @@
 """What keeps the main queries fast on large tables is visible in the plans they run."""
 
+import re
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 
 from blocktally.catalogue import ready_made_queries
+from blocktally.jobs.incremental import DeliveryLoad
+from blocktally.jobs.labelling import label_deliveries
+from blocktally.jobs.publishing import backfill
+from blocktally.plans.estimates.sampling import draw_sample
+from blocktally.sources import Folder
+from tests.tables import END
+
+PRUNED = re.compile(r"PartitionFilters: \[[^]]*insert_date#\d+ >= [^]]*insert_date#\d+ <= ")
+
 
+def final_plan(spark, name, data_dir, **options):
+    return operators_run(ready_made_queries()[name](spark, data_dir, **options))
 
-def final_plan(spark, name, data_dir):
+
+def operators_run(result):
     """The operators that really ran. An exchange that is reused counts once."""
-    result = ready_made_queries()[name](spark, data_dir)
     result.collect()
     lines, skipped_from = [], None
     for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
@@ -58,3 +73,66 @@ def test_two_columns_of_the_deliveries_are_read_once(verbose_spark, sample_dir,
 def test_daily_rankings_are_cut_before_they_are_shuffled_by_day(verbose_spark, sample_dir):
     plan = final_plan(verbose_spark, "top_k", sample_dir)
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan)
+
+
+def shuffles_above(plan, table):
+    """For each scan of a table, the shuffles that its rows go through, nearest first."""
+    paths, above = [], []
+    for line in plan:
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, parent) for level, parent in above if level < depth] + [(depth, line)]
+        if "FileScan" in line and f"{table}.parquet" in line:
+            steps = re.findall(r"Exchange hash|BroadcastHashJoin", str(above))
+            paths.append(["shuffle" if "Exchange" in step else "lookup" for step in steps[::-1]])
+    return paths
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    DeliveryLoad(spark, folder / "deliveries.parquet").run(Folder(spark, sample_dir).table("deliveries"))
+    for table in ("builders", "aliases"):
+        (folder / f"{table}.parquet").symlink_to(Path(sample_dir, f"{table}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "builder_leaderboard",
+        "org_share",
+        "builder_shares",
+        "org_share_balanced",
+        "org_top_builders",
+        "leaderboard_lookbacks",
+        "trailing_window",
+    ],
+)
+def test_a_window_prunes_date_partitions(verbose_spark, partitioned_dir, name):
+    assert any(map(PRUNED.search, final_plan(verbose_spark, name, partitioned_dir)))
+
+
+def test_a_range_of_days_prunes_date_partitions(verbose_spark, partitioned_dir):
+    days = {"first_day": END.date(), "last_day": END.date()}
+    plans = [final_plan(verbose_spark, "daily_counts", partitioned_dir, **days)]
+    outbox = SimpleNamespace(publish=lambda messages: plans.append(operators_run(messages)))
+    backfill(Folder(verbose_spark, partitioned_dir), outbox, **days)
+    assert [any(map(PRUNED.search, plan)) for plan in plans] == [True, True]
+
+
+@pytest.mark.parametrize("name", ["daily_leaderboard", "hourly_leaderboard"])
+def test_the_registry_is_cut_to_the_leaders_before_it_is_shuffled(verbose_spark, sample_dir, name):
+    paths = shuffles_above(final_plan(verbose_spark, name, sample_dir), "builders")
+    assert {path[0] for path in paths} == {"lookup"}
+
+
+def test_labelling_shuffles_each_delivery_once(verbose_spark, sample_dir):
+    tables = Folder(verbose_spark, sample_dir).tables("deliveries", "builders", "aliases")
+    paths = shuffles_above(operators_run(label_deliveries(*tables)), "deliveries")
+    assert [path.count("shuffle") for path in paths] == [1, 1]
+
+
+def test_rows_are_drawn_before_they_are_shuffled(spark, sample_dir):
+    plan = operators_run(draw_sample(Folder(spark, sample_dir).table("deliveries")))
+    assert shuffles_above(plan, "deliveries") == [["shuffle"], ["lookup", "shuffle"]]
+    assert all("xxhash64" in line for line in plan if "deliveries.parquet" in line)

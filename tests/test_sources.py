@@ -1,8 +1,11 @@
 """Reading the input tables from files, the catalog and a database."""
 
+import re
 import uuid
 from calendar import timegm
+from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +14,10 @@ from pyspark.errors import AnalysisException
 
 from blocktally.functions.times import DAY, HOUR, MICROSECOND, TimeWindow, utc_date
 from blocktally.jobs.incremental import DeliveryLoad
+from blocktally.jobs.publishing import backfill, publish_reports
+from blocktally.plans.audits.sources import count_check
+from blocktally.plans.reports.custom import SqlReport
+from blocktally.sinks import Outbox
 from blocktally.sources import Catalog, Connection, Database, Folder, MissingColumns
 from blocktally.streaming.closed_days import DailyCountsStream
 from tests.comparison import assert_rows
@@ -26,6 +33,7 @@ IN_WINDOW = [
     (2, " A ", END - 12 * HOUR),
     (2, " A ", END - 12 * HOUR),
     (3, "", END - MICROSECOND),
+    *((30 + n, key, END - MICROSECOND) for n, key in enumerate([" ", "a", "a ", "A"])),
     (400, None, END),
 ]
 OUTSIDE = [(5, "a", END - DAY - MICROSECOND), (6, "a", END + MICROSECOND), (-7, "a", None)]
@@ -73,6 +81,60 @@ def test_database_rows_do_not_depend_on_the_split(spark, database_url, splits):
     assert_rows(source.table("deliveries", COLUMNS), IN_WINDOW + OUTSIDE)
     assert_rows(source.table("builders"), BUILDERS)
 
+    counts = Counter(key for _, key, _ in IN_WINDOW)
+    expected = [(key, 0 if key is None else n, n) for key, n in counts.items()]
+    assert_rows(source.builder_counts(TimeWindow.ending(END)), expected)
+    assert_rows(source.row_count("builders"), [(len(BUILDERS),)])
+    history = source.deliveries_in(TimeWindow.of_days(last_day=END.date()))
+    assert_rows(history, [row[1:] for row in IN_WINDOW + OUTSIDE[:1]])
+    for rows in (history, source.uninspected("deliveries")):
+        assert rows.rdd.getNumPartitions() == splits
+
+
+class RecordingDatabase(Database):
+    """A PostgreSQL source that connects nowhere: it notes the statements, and finds no rows."""
+
+    def __init__(self, spark):
+        super().__init__(spark, Connection("jdbc:postgresql://nowhere.invalid/relay", splits=2))
+        self.sent = []
+
+    def query(self, statement, parts=None):
+        self.sent += [f"{statement} WHERE {part}" for part in parts] if parts else [statement]
+        if "GROUP BY" in statement:
+            return frame(self.spark, "builder_pubkey string, n_rows bigint", [])
+        if "COUNT(*)" in statement:
+            return frame(self.spark, "n_rows bigint", [(0,)])
+        rows = frame(self.spark, re.search(r"FROM (\w+)", statement)[1], [])
+        return rows.selectExpr("*", *(f"'' AS {x}" for x in re.findall(r"\w+_text", statement)))
+
+
+def test_jobs_send_postgresql_their_time_range_and_their_counts(spark, tmp_path):
+    def sent_by(job, table="deliveries"):
+        source = RecordingDatabase(spark)
+        job(source, Outbox(spark, tmp_path))
+        return [statement for statement in source.sent if f"FROM {table}" in statement]
+
+    start, middle, end = (f"'{END - hours * HOUR}.000000+00'" for hours in (24, 12, 0))
+    window = f"WHERE inserted_at >= {start} AND inserted_at <= {end} AND"
+    halves = [
+        f"{window} (inserted_at < {middle} OR inserted_at IS NULL)",
+        f"{window} inserted_at >= {middle}",
+    ]
+    assert sent_by(partial(publish_reports, as_of=END)) == [
+        f"SELECT builder_pubkey, COUNT(*) AS n_rows FROM deliveries {half}"
+        " GROUP BY builder_pubkey, convert_to(builder_pubkey, 'UTF8')"
+        for half in halves
+    ]
+    assert sent_by(partial(backfill, first_day=END.date(), last_day=END.date())) == [
+        f"SELECT t.*, CAST(inserted_at AS CHAR(40)) AS inserted_at_text FROM deliveries t {half}"
+        for half in halves
+    ]
+    reports = [SqlReport("mine", "Mine", "SELECT max(gas_used) FROM deliveries")]
+    fetches = sent_by(partial(publish_reports, as_of=END, reports=reports))
+    assert [statement.partition(" t ")[2] for statement in fetches] == halves
+    counts = sent_by(lambda source, _: count_check(source, "block_profits"), "block_profits")
+    assert counts == ["SELECT COUNT(*) AS n_rows FROM block_profits"] * 2
+
 
 def test_filters_on_zoned_times_run_in_the_database(spark, database_url):
     connection = Connection(database_url, tables={"deliveries": "blocks"}, zoned_times=True)

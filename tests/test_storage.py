@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from blocktally.filesystem import FileSystem
+from blocktally.functions.times import report_end_on
 from blocktally.operators.joins import is_small
-from blocktally.sinks import Outbox, VersionedTable, outbox
+from blocktally.sinks import Outbox, VersionedTable, outbox, versioned
 from blocktally.workspace import CHECKPOINT_DIR, materialise, shared_folder
 from tests.comparison import assert_rows
 from tests.tables import frame
@@ -16,13 +18,39 @@ MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
 def test_a_message_replaces_only_its_own_report_and_day(spark, tmp_path):
+    def message(report, day, text, page=1):
+        return (report, day, report_end_on(day).replace(tzinfo=None), 0, page, text)
+
     box = Outbox(spark, tmp_path / "outbox")
     assert_rows(box.read(), [])
-    kept = [("a", TUESDAY, 2, "kept"), ("b", MONDAY, 3, "kept")]
-    box.publish(frame(spark, outbox.SCHEMA, [("a", MONDAY, 1, "old"), *kept]))
-    box.publish(frame(spark, outbox.SCHEMA, [("a", MONDAY, 4, "new")]))
-    assert_rows(box.read(), [("a", MONDAY, 4, "new"), *kept])
-    assert box.holds("b", MONDAY) and not box.holds("b", TUESDAY)
+    kept = [message("a", TUESDAY, "kept"), message("b", MONDAY, "kept")]
+    old = [message("a", MONDAY, "old", page) for page in (1, 2)]
+    box.publish(frame(spark, outbox.SCHEMA, old + kept))
+    box.publish(frame(spark, outbox.SCHEMA, [message("a", MONDAY, "new")]))
+    assert_rows(box.read(), [message("a", MONDAY, "new"), *kept])
+    ends = report_end_on(MONDAY), report_end_on(MONDAY, hour=9), report_end_on(TUESDAY)
+    assert [box.holds("b", end) for end in ends] == [True, False, False]
+
+
+def test_the_current_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(FileSystem, "_matches")
+    table = VersionedTable(spark, tmp_path, SCHEMA)
+    for number in range(19):
+        assert table.version() == number
+        table._commit(versioned.Version(number), [], {})
+
+
+def test_a_log_drops_old_partitions_and_is_compacted_at_times(spark, tmp_path, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("day").max("n").toDF("day", "n")
+
+    monkeypatch.setattr(versioned, "APPENDS_PER_COMPACTION", 2)
+    table = VersionedTable(spark, tmp_path, SCHEMA, "day")
+    table.log(frame(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY)]), greatest)
+    table.log(frame(spark, SCHEMA, [(4, TUESDAY)]), greatest, keep_from=TUESDAY)
+    assert_rows(table.read(), [(2, TUESDAY), (4, TUESDAY)])
+    table.log(frame(spark, SCHEMA, [(3, TUESDAY)]), greatest)
+    assert_rows(table.read(), [(4, TUESDAY)])
 
 
 def test_changes_to_a_versioned_table(spark, tmp_path):

@@ -1,19 +1,23 @@
 """Streams that get their input in several batches, out of order, and are stopped in between."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from blocktally.cli import STREAMS
-from blocktally.functions.times import DAY, HOUR, MICROSECOND
+from blocktally.functions.times import DAY, HOUR, MICROSECOND, instant
 from blocktally.sources import Folder
 from blocktally.specs import specification
 from blocktally.streaming import queries
 from blocktally.streaming.alerts import ThresholdAlertStream
 from blocktally.streaming.closed_days import DailyCountsStream, DailyReportsStream
+from blocktally.streaming.job import STATE_SETTINGS
 from blocktally.streaming.late_rows import LateRowsStream
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
-from blocktally.streaming.state import PARTITIONS, PROVIDER, ROCKSDB, state_settings
-from tests.comparison import assert_rows, assert_same_table, run_sql
+from blocktally.streaming.registry import RegistryStream
+from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame
 
@@ -29,13 +33,18 @@ def arrive(spark, tmp_path):
     return add
 
 
+def last_written(table):
+    files = set(table.read().inputFiles()) - set(table.read(table.version() - 1).inputFiles())
+    return table.spark.read.parquet(*files)
+
+
 def rows_in_state(query):
     query.awaitTermination()
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
 @pytest.mark.parametrize(
-    "name, query, last_written",
+    "name, query, table",
     [
         ("live-share", queries.stream_live_org_share, "board"),
         ("alerts", queries.stream_threshold_alerts, "earliest"),
@@ -44,16 +53,16 @@ def rows_in_state(query):
     ],
 )
 def test_shuffled_batches_and_a_crash_do_not_change_the_result(
-    spark, awkward_dir, tmp_path, name, query, last_written
+    spark, awkward_dir, tmp_path, name, query, table
 ):
     job_class, (streamed,), static = STREAMS[name]
     source = Folder(spark, awkward_dir)
     file_by_file = source.stream(streamed, maxFilesPerTrigger="1")
     job = job_class(spark, tmp_path, *source.tables(*static))
-    with stopped_before_commit(getattr(job, last_written)):
+    with stopped_before_commit(getattr(job, table)):
         job.catch_up(file_by_file)
     assert_same_table(job.catch_up(file_by_file), run_sql(specification(query), awkward_dir))
-    assert getattr(job, last_written).progress()["batch_id"] == 2
+    assert getattr(job, table).progress()["batch_id"] == 2
 
 
 def test_a_day_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path, arrive):
@@ -69,18 +78,12 @@ def test_a_day_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path
     assert_rows(job.result(), [*closed, (END + DAY, "a", 2, 2), (END + DAY, "b", 2, 2)])
 
 
-def test_state_settings_follow_the_size_of_the_input(spark):
-    session = spark.newSession()
-    session.conf.set(PARTITIONS, "5000")
-    assert state_settings(session, 1) == {PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    assert state_settings(session, 2**40) == {PARTITIONS: "5000", PROVIDER: ROCKSDB}
-
-
-def test_the_settings_of_a_job_do_not_outlast_its_start(spark, tmp_path, arrive):
-    job = DailyCountsStream(spark, tmp_path / "job")
+def test_state_is_in_rocksdb_and_settings_do_not_outlast_the_start(spark, tmp_path, arrive):
+    job, partitions = DailyCountsStream(spark, tmp_path / "job"), "spark.sql.shuffle.partitions"
     stream = arrive([delivery("a", NOON), delivery("a", END + HOUR)])
-    query = job.start(stream, settings={PARTITIONS: "2", PROVIDER: ROCKSDB})
-    assert spark.conf.get(PARTITIONS) == "8" and spark.conf.get(PROVIDER) != ROCKSDB
+    query = job.start(stream, settings={partitions: "2"})
+    assert spark.conf.get(partitions) == "8"
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
@@ -115,6 +118,41 @@ def test_late_rows_are_kept_aside_and_closed_counts_never_change(spark, tmp_path
     assert_rows(job.late_rows.read().select("delivery_id"), [row[:1] for row in late])
 
 
+def test_late_rows_of_the_sample_in_three_batches(spark, sample_dir, tmp_path):
+    deliveries = Folder(spark, sample_dir).table("deliveries")
+    cuts = datetime(2024, 1, 11, 10), datetime(2024, 1, 18, 12)
+    batch_number = sum((F.col("arrived_at") >= instant(cut)).cast("int") for cut in cuts)
+    job, days, newest = LateRowsStream(spark, tmp_path / "job"), {}, datetime.min
+    for number in range(3):
+        batch = deliveries.where(batch_number == number)
+        batch.write.parquet(str(tmp_path / "deliveries.parquet"), "append")
+        result = job.catch_up(Folder(spark, tmp_path).stream("deliveries"))
+        times = [time for (time,) in rows_of(batch.select("inserted_at").dropna())]
+        for time in times:
+            for end in {END - (END - time) // DAY * DAY, END + ((time - END) // DAY + 1) * DAY}:
+                days.setdefault(end, [0, 0])[end + HOUR <= newest] += 1
+        newest = max(newest, *times)
+    assert any(late for _, late in days.values())
+    assert_rows(result, [(end, *counts) for end, counts in days.items() if end + HOUR <= newest])
+
+
+def test_a_small_batch_of_edits_writes_only_its_own_keys(spark, tmp_path, arrive):
+    job = RegistryStream(spark, tmp_path / "job")
+    edits = [(n, f"key{n}", "upsert", "old", NOON) for n in range(100)]
+    job.catch_up(arrive(edits, "builder_changes"))
+    keys = job.catch_up(arrive([(100, "key7", "upsert", "new", END)], "builder_changes"))
+    assert_rows(last_written(job.keys).select("builder_pubkey"), [("key7",)])
+    assert_rows(keys.groupBy("description").count(), [("old", 99), ("new", 1)])
+
+
+def test_a_small_batch_of_deliveries_writes_only_what_it_changes(spark, tmp_path, arrive):
+    job = ThresholdAlertStream(spark, tmp_path / "job", frame(spark, "builders", []))
+    job.catch_up(arrive(deliveries_of({"a": 11, "b": 10, "c": 1, "d": 11})))
+    job.catch_up(arrive(deliveries_of({"a": 1, "b": 1, "c": 1}, NOON + HOUR)))
+    assert_rows(last_written(job.earliest).select("builder_pubkey"), [("b",), ("c",)])
+    assert_rows(last_written(job.alerts).select("builder_pubkey"), [("b",)])
+
+
 def test_the_live_board_forgets_hours_that_leave_its_window(spark, tmp_path, arrive):
     registry = frame(spark, "builders", [("a", "A"), ("b", "B")]), frame(spark, "aliases", [])
     job = LiveOrgShareStream(spark, tmp_path / "job", *registry)
@@ -140,9 +178,21 @@ def test_matches_span_batches_and_old_rows_leave_the_state(spark, tmp_path, arri
     assert_rows(matches, [(1, 1, 77, "a", 2)])
     measurements = [(2, 77, NOON + HOUR, 5), (3, 77, NOON + HOUR + MICROSECOND)]
     measurements.append((4, 99, much_later))
-    resumed = job.start(
-        arrive([block, (2, "a", much_later, much_later, 88)]), arrive(measurements, "block_profits")
+    deliveries = arrive([block, (2, "a", much_later, much_later, 88)])
+    streams = deliveries, arrive(measurements, "block_profits")
+    with stopped_before_commit(job.waiting):
+        job.catch_up(*streams)
+    assert_rows(job.catch_up(*streams), [(1, 1, 77, "a", 2), (1, 2, 77, "a", None)])
+    assert_rows(job.waiting.read().select("delivery_id", "measurement_id"), [(2, None), (None, 4)])
+    assert job.catch_up(arrive([block]), arrive([(1, 77, NOON, 5, 3)], "block_profits")).count() == 2
+
+
+def test_pairs_from_before_1970_match_but_do_not_wait(spark, tmp_path, arrive):
+    times = list(enumerate([datetime(1969, 6, 1), datetime(1970, 1, 1), NOON]))
+    job = ProfitMatchStream(spark, tmp_path / "job")
+    matches = job.catch_up(
+        arrive([(n, "a", time, NOON, n) for n, time in times]),
+        arrive([(n, n, time, 5, 3) for n, time in times], "block_profits"),
     )
-    # What remains is the last delivery, and the last measurement in its two slices of time.
-    assert rows_in_state(resumed) == 3
-    assert_rows(job.result(), [(1, 1, 77, "a", 2), (1, 2, 77, "a", None)])
+    assert_rows(matches, [(n, n, n, "a", 2) for n in range(3)])
+    assert_rows(job.waiting.read().select("time"), [(NOON,)] * 2)
