@@ -1,4 +1,4 @@
-"""Removing repeated passages by hashing the paragraphs, lines or sentences that they consist of.
+"""Removing repeated passages by hashing the paragraphs, lines or parts of lines that they hold.
 
 A short unit repeats by chance. So each unit is hashed together with just enough of its neighbours
 to reach `min_words`, once looking forward and once looking back; a long one is hashed alone. These
@@ -15,27 +15,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktally.llm.batches import Batches, slices, unpack
+from blocktally.llm.batches import Batches, offsets_of, slices, unpack
 from blocktally.llm.documents import KEY, annotate, keyed_texts, later_occurrences
 from blocktally.llm.hashing import Words, hash_sequences, split_words
 from blocktally.llm.text import bind
 from blocktally.workspace import materialise
 
-Unit = Literal["paragraph", "line", "sentence"]
+Unit = Literal["paragraph", "line", "sentence", "phrase"]
 
-# A passage of 50 words is still found when half of it lies in sentences that it only partly fills.
+# At most a phrase is lost at either end of a passage, so one of over 50 words is always found.
 MIN_WORDS = 25
+PHRASE_WORDS = 13
 SENTENCE_ENDS = b".!?"
+# Overlapping stretches take several times the memory of their text.
+_WORKING_WEIGHT = 4
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: Unit = "sentence", min_words: int = MIN_WORDS
+    docs: DataFrame, unit: Unit = "phrase", min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Every row of `docs`, without the runs of whole units, `min_words` or longer, seen earlier.
 
-    Earlier is in an earlier document or further up in the same one. Paragraphs end at blank lines.
-    Sentences end with their line or with a word that ends in one of `SENTENCE_ENDS`, which also
-    finds passages pasted into the middle of a line. Case and spacing are ignored.
+    Earlier is in an earlier document or further up in the same one. Case and spacing are ignored.
+    Paragraphs end at blank lines. The finer units also find passages pasted into a line: sentences
+    end with their line or in one of `SENTENCE_ENDS`, and phrases are sentences cut again before the
+    longest word of any `PHRASE_WORDS` that have no such start among them.
 
     Adds `removed_spans`, the (start, end) of each cut in code points of the original text, from 0
     and with the end excluded, and `n_chars_removed`. A cut takes the white space after it along. A
@@ -65,12 +69,15 @@ def remove_repeated_passages(
 
 
 def _hash_stretches(batches: Batches, unit: Unit, min_words: int) -> Batches:
-    for batch in slices(batches):
+    for batch in slices(batches, weight=_WORKING_WEIGHT):
         data, bounds = unpack(batch["text"], np.uint8)
         words = split_words(batch["text"])
-        edges = _unit_edges(data, words, unit)
-        lowered = split_words(pc.utf8_lower(batch["text"])).hashes
-        units = hash_sequences(lowered, edges[:-1], np.diff(edges))
+        lowered = split_words(pc.utf8_lower(batch["text"]))
+        opens = _opens_unit(data, words, unit)
+        if unit == "phrase":
+            opens[_phrase_starts(opens[:-1], lowered.ends - lowered.starts)] = True
+        edges = np.flatnonzero(opens)
+        units = hash_sequences(lowered.hashes, edges[:-1], np.diff(edges))
         row, first, last = _shortest_stretches(edges, words.offsets, min_words)
 
         word_starts = np.append(words.starts, len(data))
@@ -90,15 +97,22 @@ def _hash_stretches(batches: Batches, unit: Unit, min_words: int) -> Batches:
         )
 
 
-def _unit_edges(data: np.ndarray, words: Words, unit: Unit) -> np.ndarray:
-    """The index of each unit's first word, and then the number of all words."""
+def _opens_unit(data: np.ndarray, words: Words, unit: Unit) -> np.ndarray:
+    """Marks the first word of each paragraph, line or sentence, and the place after all words."""
     next_words = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     line_feeds = np.bincount(next_words, minlength=len(words.starts) + 1)
     opens = line_feeds >= (2 if unit == "paragraph" else 1)
-    if unit == "sentence":
+    if unit in ("sentence", "phrase"):
         opens[1:] |= np.isin(data[words.ends - 1], list(SENTENCE_ENDS))
     opens[words.offsets] = True
-    return np.flatnonzero(opens)
+    return opens
+
+
+def _phrase_starts(opens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each cut depends on nearby words alone, so all copies of a passage are cut alike."""
+    n_opened = offsets_of(opens)
+    unbroken = np.flatnonzero(n_opened[PHRASE_WORDS:] == n_opened[:-PHRASE_WORDS])
+    return unbroken + lengths[unbroken[:, None] + np.arange(PHRASE_WORDS)].argmax(axis=1)
 
 
 def _shortest_stretches(

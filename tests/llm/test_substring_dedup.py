@@ -2,28 +2,27 @@
 
 import re
 from functools import cache
-from itertools import groupby
+from itertools import pairwise
 
 import pytest
 
-from blocktally.llm.substring_dedup import remove_repeated_passages
+from blocktally.llm.substring_dedup import PHRASE_WORDS, remove_repeated_passages
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, in_order, numbered, odd_rows
 
 
 def units_of(text, unit):
     """(start, words) of each unit."""
-    units, last = [], None
-    for word in re.finditer(r"[^ \t-\r]+", text):
-        if (
-            last is None
-            or text.count("\n", last.end(), word.start()) > (unit == "paragraph")
-            or (unit == "sentence" and last[0][-1] in ".!?")
-        ):
-            units.append((word.start(), []))
-        units[-1][1].append(word[0].lower())
-        last = word
-    return [(start, tuple(words)) for start, words in units]
+    words, opens = list(re.finditer(r"[^ \t-\r]+", text)), {0}
+    for i, (last, word) in enumerate(pairwise(words), 1):
+        ends_sentence = unit in ("sentence", "phrase") and last[0][-1] in ".!?"
+        if ends_sentence or text.count("\n", last.end(), word.start()) > (unit == "paragraph"):
+            opens.add(i)
+    plain = tuple(word[0].lower().encode() for word in words)
+    if unit == "phrase":
+        windows = (range(end - PHRASE_WORDS, end) for end in range(PHRASE_WORDS, len(words) + 1))
+        opens |= {max(x, key=lambda i: len(plain[i])) for x in windows if opens.isdisjoint(x)}
+    return [(words[a].start(), plain[a:b]) for a, b in pairwise(sorted({*opens, len(words)}))]
 
 
 def brute_force(rows, unit, min_words):
@@ -40,20 +39,18 @@ def brute_force(rows, unit, min_words):
                     gone.update(range(start, ends[last]))
                 seen.add(run)
         rest = "".join(character for at, character in enumerate(text or "") if at not in gone)
-        starts = [next(span) for cut, span in groupby(range(len(text or "")), gone.__contains__) if cut]
+        starts = sorted(at for at in gone if at - 1 not in gone)
         return doc_id, text and rest, starts, len(gone)
 
     return [clean(*row) for row in rows]
 
 
-@pytest.mark.parametrize("unit", ["sentence", "line", "paragraph"])
+@pytest.mark.parametrize("unit", ["phrase", "sentence", "line", "paragraph"])
 def test_cuts_match_brute_force(large_spark, small_batches, unit):
     prose = Prose()
-    pool = [prose.sentence(n) for n in (1, 2, 3, 5, 9)] + ["﻿Éa 😀!", "￾éA  😀!"]
-    texts = [
-        "".join(x + prose.draw.choice([" ", "\n", "\n \n"]) for x in prose.draw.choices(pool, k=n % 9))
-        for n in range(90)
-    ]
+    pool = [prose.sentence(n) for n in (1, 2, 3, 5, 9, 30)] + ["﻿Éa 😀!", "￾éA  😀!"]
+    pool = [unit + space for unit in pool for space in (" ", "\n", "\n \n")]
+    texts = ["".join(prose.draw.choices(pool, k=n % 9)) for n in range(150)]
     texts += [f"{ODD_TEXTS[6]} {n}.\n\n{pool[4]}\n\n{n} {ODD_TEXTS[6]}" for n in range(3)]
     docs = documents(large_spark, numbered(texts) + odd_rows())
     result = remove_repeated_passages(docs, unit, min_words=7)
@@ -67,9 +64,18 @@ def test_a_passage_pasted_into_a_sentence_goes_but_short_repeats_stay(spark):
     opening, rest, footer = prose.sentence(), " ".join(prose.lines(5)), prose.sentence(12)
     texts = [f"{prose.text()} {n} {opening} {rest} {n} {prose.text()}\n{footer}" for n in range(3)]
     result = remove_repeated_passages(documents(spark, numbered(texts))).orderBy("doc_id").collect()
-    assert [row.text for row in result] == [texts[0], *(x.replace(f"{rest} ", "") for x in texts[1:])]
+    shortened = [text.replace(f"{rest} ", "") for text in texts]
+    assert [row.text for row in result] == [texts[0], *shortened[1:]]
     assert [texts[2][start:end] for start, end in result[2].removed_spans] == [f"{rest} "]
 
 
+def test_every_passage_of_over_fifty_words_is_found_without_any_punctuation(spark):
+    prose = Prose()
+    passages = prose.lines(200, n_words=51) * 2
+    texts = [f"{prose.sentence(20)} {x} {prose.sentence(20)}".replace(".", "") for x in passages]
+    result = remove_repeated_passages(documents(spark, numbered(texts)))
+    assert_rows(result.where("n_chars_removed > 0").select("doc_id"), list(zip(range(200, 400))))
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).select("removed_spans").collect() == []
