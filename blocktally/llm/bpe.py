@@ -88,16 +88,16 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         settings = json.loads(tokenizer.to_str())
-        model = settings["model"]
+        model, added = settings["model"], settings["added_tokens"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
         if (
             not suffix
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             or "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
-            or any(token["normalized"] or token["single_word"] for token in settings["added_tokens"])
+            or any(token["normalized"] or token["single_word"] for token in added)
             or not drops_white_space(tokenizer)
         ):
-            raise ValueError("Expected a plain byte-level BPE with word ends that drops white space")
+            raise ValueError("Expected a byte-level BPE with word ends that drops white space")
         alphabet = {}
         for symbol in sorted(ByteLevel.alphabet()):
             alphabet[vocabulary[symbol]] = symbol
@@ -105,7 +105,7 @@ class WordEncoder:
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         self._automaton = TokenAutomaton(alphabet, merges)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._special = {token["content"]: token["id"] for token in added}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._any_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 

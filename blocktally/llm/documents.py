@@ -78,7 +78,7 @@ def sift(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *also: str
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         unchanged = F.col("text").eqNullSafe(F.col("original.text"))
-        row = row.withField("n_chars", F.when(unchanged, F.col("original.n_chars")).otherwise(length))
+        row = row.withField("n_chars", F.when(unchanged, row.n_chars).otherwise(length))
     return passed.select(row.alias("row")).select("row.*")
 
 

@@ -74,5 +74,6 @@ def _hash_bytes(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     n_more = (lengths[long] - 1) // 8
     run, index = enumerate_runs(n_more)
     word, skipped = long[run], 8 * (index + 1)
-    hashes[long] += sum_runs(term(starts[word] + skipped, lengths[word] - skipped), offsets_of(n_more))
+    further = term(starts[word] + skipped, lengths[word] - skipped)
+    hashes[long] += sum_runs(further, offsets_of(n_more))
     return hashes

@@ -1,8 +1,8 @@
 """From documents to their groups of near duplicates.
 
 Words are what ASCII white space separates, with A to Z in lower case. A document's set is its
-distinct shingles; with too few words for one, all its words are one. A null, empty or blank text has
-an empty set and links with nothing.
+distinct shingles; with too few words for one, all its words are one. A null, empty or blank text
+has an empty set and links with nothing.
 
 1. Documents with equal sets are reduced to the earliest of them.
 2. Sets with too many shingles of their own to be like any other are set aside (`private`).
@@ -79,7 +79,8 @@ def similar_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
         "least(node_first, neighbour_first).doc_id AS earlier_id",
         "similarity",
     )
-    copies = lookup(rows.distinct(), firsts, "set_id").where(F.struct(*KEY, "doc_id") > F.col("first"))
+    is_later = F.struct(*KEY, "doc_id") > F.col("first")
+    copies = lookup(rows.distinct(), firsts, "set_id").where(is_later)
     return between_sets.union(copies.selectExpr("doc_id", "first.doc_id", "1D"))
 
 

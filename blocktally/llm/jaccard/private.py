@@ -48,7 +48,9 @@ def _send_to_ranges(batches: Batches, width: int, n_ranges: int) -> Batches:
         roster, holders = sets.ids(), sets.holders()
         is_first_copy = np.zeros(len(roster), bool)
         is_first_copy[np.unique(roster, return_index=True)[1]] = True
-        entries = np.sort((sets.hashes >> 16 << 16 | holders.view(np.uint64))[is_first_copy[holders]])
+        # An entry is 48 bits of the shingle's hash above 16 bits of its holder's row.
+        entries = sets.hashes >> 16 << 16 | holders.view(np.uint64)
+        entries = np.sort(entries[is_first_copy[holders]])
 
         opens = changes(entries >> 16)
         owners = np.where(_alone(opens), entries.astype(np.uint16), _SEVERAL_OWNERS)[opens]

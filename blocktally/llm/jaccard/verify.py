@@ -44,7 +44,8 @@ def all_links(cells: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     unsettled = members.withColumn("settled", F.lit(False))
     among_members = _compare_in_tiles(unsettled, sets, scheme, lambda m: np.triu(m).nonzero())
     ends = "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
-    return _pivot_links(members).unionByName(among_members).selectExpr(*ends, "similarity").distinct()
+    links = _pivot_links(members).unionByName(among_members)
+    return links.selectExpr(*ends, "similarity").distinct()
 
 
 def _compare_with_pivots(cells: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -97,7 +98,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     A cell's unsettled members are hashed into its first blocks, and its settled ones into the rest.
     """
-    room = f"greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS})"
+    room = f"least(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1)"
     cells = members.groupBy("pivot").agg(
         F.expr(f"ceil(sum(if(settled, 0, {room}))) AS n_open"),
         F.expr(f"ceil(sum(if(settled, {room}, 0))) AS n_settled"),

@@ -71,7 +71,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels and best similarity. The base columns cover key phrases only."""
+    """Each document's licence labels and best similarity; the base is the key phrases."""
     spans = F.col("licenses")
     base = F.filter(spans, lambda span: span.template < len(KEY_PHRASES))
 

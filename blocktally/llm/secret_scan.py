@@ -96,7 +96,7 @@ def train_forest(
 def find_secrets(
     docs: DataFrame, forest: SecretForest, path: str = "source", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """(doc_id, start, length, preview, score) for each candidate that the forest takes for a secret.
+    """(doc_id, start, length, preview, score) for each candidate that the forest calls a secret.
 
     `preview` shows its first four characters only. Odd rows are treated as in `find_candidates`.
     """
@@ -151,7 +151,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         )
         .select(*document, F.inline(found))
         .distinct()
-        .select("doc_id", "path", (end - F.length("value")).alias("start"), "value", "before", "after")
+        .withColumn("start", end - F.length("value"))
+        .select("doc_id", "path", "start", "value", "before", "after")
     )
 
 
@@ -161,6 +162,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     )
     length = F.greatest(F.length(value), F.lit(1))
     any_word = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
+    unexplained = F.regexp_replace(value, f"(?i){any_word}", "")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -175,7 +177,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "case_transitions": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "vowel_transitions": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         "repeat_transitions": share(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){any_word}", "")) / length,
+        "dictionary_coverage": 1 - F.length(unexplained) / length,
         "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
         "sample_path": path.rlike(f"(?i){SAMPLE_PATHS}"),
         "assigned": before.rlike(r"""[=:]\s*["']?$"""),

@@ -7,8 +7,10 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, place - 1 AS start, CASE
         WHEN [word, lead(word) OVER w] = ['cc', 'by'] THEN 'cc-by'
-        WHEN [word, lead(word) OVER w, lead(word, 2) OVER w] = ['general', 'public', 'license'] THEN 'gpl'
-        WHEN [word, lead(word) OVER w, lead(word, 2) OVER w] = ['all', 'rights', 'reserved'] THEN 'reserved'
+        WHEN [word, lead(word) OVER w, lead(word, 2) OVER w] = ['general', 'public', 'license']
+            THEN 'gpl'
+        WHEN [word, lead(word) OVER w, lead(word, 2) OVER w] = ['all', 'rights', 'reserved']
+            THEN 'reserved'
     END AS label
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)

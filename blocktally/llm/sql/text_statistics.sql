@@ -10,7 +10,8 @@ WITH texts AS (
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(3) AS steps(step)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+        range(3) AS steps(step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,

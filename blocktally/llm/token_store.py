@@ -34,7 +34,7 @@ SHARD_SCHEMA = (
 
 
 class Shard(NamedTuple):
-    """An opened shard. `start` is its place in the corpus, and `bounds` are those of its documents."""
+    """An opened shard. `start` is its place in the corpus; `bounds` delimit its documents."""
 
     start: int
     doc_ids: pa.Array
@@ -127,7 +127,7 @@ class TokenStore:
     def _each_shard(
         self, look_up: Callable[[Shard], Iterator[list]], schema: str, within: range | None = None
     ) -> DataFrame:
-        """Run `look_up` on all shards, or those with positions `within`. It yields lists of columns.
+        """Run `look_up` on all shards, or those with positions `within`. It yields columns.
 
         One total is collected for each task that wrote the store.
         """
@@ -168,7 +168,7 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """Words go to the library many at a time, which halves its cost, and are told apart by offset."""
+    """Words go to the library many at a time, which is cheaper, and are told apart by offset."""
     encoded = [pa.array([], IDS)]
     for first in range(0, len(words), WORDS_PER_CALL):
         group = words[first : first + WORDS_PER_CALL]

@@ -16,7 +16,7 @@ BLOCK_BITS = 64 * BLOCK_WORDS
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """`planes[level, block]` is eight 64-bit words, and `ranks[level, block]` the ones before it."""
+    """`planes[level, block]` is eight 64-bit words, with `ranks[level, block]` ones before."""
 
     length: int
     planes: np.ndarray

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "\n\n",
     "word",
     "two words",
-    "Ünïcode ΟΔΟΣ İstanbul é 漢字 😀 a b c d \x00 \x1c ﻿mark ￾",
+    "Ünïcode ΟΔΟΣ İstanbul e\u0301 漢字 😀 a\u00a0b c\u2028d \x00 \x1c \ufeffmark \ufffe",
     "it's we'LL 12,345.6 <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> </w>",
     "a" * 3000,
 ]

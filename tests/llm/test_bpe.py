@@ -53,7 +53,7 @@ def test_automaton_accepts_just_what_merging_produces(picks, word):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aAeéhnrst'Σİ́  .1"), max_size=5))
+@given(st.lists(st.text() | st.text("aAeéhnrst'Σİ\u0301\u00a0 .1"), max_size=5))
 def test_any_text_is_encoded_as_the_library_does(tokenizer, encoder, texts):
     found = word_cache.WordCache(encoder)(pa.array(texts, pa.string())).to_pylist()
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -77,7 +77,8 @@ def test_round_trip_matches_the_library(spark, sample_dir, tokenizer, small_batc
 
 
 def test_decoding_skips_unknown_ids(spark, tokenizer):
-    encoded = spark.createDataFrame([(1, [320, 10**6, -1, None, 49407]), (2, None)], ["doc_id", "ids"])
+    rows = [(1, [320, 10**6, -1, None, 49407]), (2, None)]
+    encoded = spark.createDataFrame(rows, ["doc_id", "ids"])
     decoded = tokenizer.decode([320, 10**6, 49407], skip_special_tokens=False)
     assert_rows(bpe.decode(encoded).drop("ids"), [(1, decoded), (2, "")])
 

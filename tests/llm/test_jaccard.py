@@ -78,7 +78,8 @@ def test_pairs_match_brute_force(spark, small_batches, scheme):
 @given(st.integers(1, 300), st.floats(0, 1), st.sampled_from([(2, 0), (3, 1), (5, 2)]))
 def test_barely_linked_sets_share_a_signature(n_shared, split, shape):
     n_differences = n_shared // 3
-    hashes = np.random.default_rng(n_shared).integers(2**64, size=n_shared + n_differences, dtype="u8")
+    draw = np.random.default_rng(n_shared)
+    hashes = draw.integers(2**64, size=n_shared + n_differences, dtype=np.uint64)
     n_left = round(split * n_differences)
     a, b = hashes[: n_left + n_shared], hashes[n_left:]
     sets = ShingleSets(np.concatenate((a, b)), np.array([0, len(a), len(a) + len(b)]))

@@ -32,7 +32,8 @@ def test_phrases_match_a_plain_search(large_spark):
         ]
         expected.append((doc_id, len(words), [at for at, _ in places], [n for _, n in places]))
     found = scan_licenses(documents(large_spark, rows), templates)
-    assert_rows(found.select("doc_id", "n_words", "licenses.first_word", "licenses.template"), expected)
+    columns = "doc_id", "n_words", "licenses.first_word", "licenses.template"
+    assert_rows(found.select(*columns), expected)
 
 
 def test_edited_notices_are_found_across_diagonals_but_fragments_are_not(spark):

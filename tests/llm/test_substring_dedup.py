@@ -48,7 +48,7 @@ def brute_force(rows, unit, min_words):
 @pytest.mark.parametrize("unit", ["phrase", "sentence", "line", "paragraph"])
 def test_cuts_match_brute_force(large_spark, small_batches, unit):
     prose = Prose()
-    pool = [prose.sentence(n) for n in (1, 2, 3, 5, 9, 30)] + ["﻿Éa 😀!", "￾éA  😀!"]
+    pool = [prose.sentence(n) for n in (1, 2, 3, 5, 9, 30)] + ["\ufeffÉa 😀!", "\ufffeéA  😀!"]
     pool = [unit + space for unit in pool for space in (" ", "\n", "\n \n")]
     texts = ["".join(prose.draw.choices(pool, k=n % 9)) for n in range(150)]
     texts += [f"{ODD_TEXTS[6]} {n}.\n\n{pool[4]}\n\n{n} {ODD_TEXTS[6]}" for n in range(3)]
