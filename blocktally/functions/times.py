@@ -106,7 +106,8 @@ class TimeWindow:
     @classmethod
     def of_days(cls, first_day: date | None = None, last_day: date | None = None) -> Self:
         """The time that a range of report days covers."""
-        return cls(first_day and report_end_on(first_day) - DAY, last_day and report_end_on(last_day))
+        start = report_end_on(first_day) - DAY if first_day else None
+        return cls(start, report_end_on(last_day) if last_day else None)
 
     @classmethod
     def ending(cls, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> Self:

@@ -48,7 +48,8 @@ class IncrementalJob(ABC):
             if limit <= mark:
                 return False
             within = _arrived_before(limit)
-            arrivals, seen, beyond = arrivals.where(within), taken.where(within), taken.where(~within)
+            seen, beyond = taken.where(within), taken.where(~within)
+            arrivals = arrivals.where(within)
         else:
             last_arrival = F.unix_micros(F.max(F.when(_arrived_before(now), F.col("arrived_at"))))
             n_rows, last = arrivals.agg(F.count("*"), last_arrival).first()

@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import HOUR, TimeWindow, as_utc, instant, report_end_on

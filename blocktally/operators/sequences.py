@@ -43,9 +43,8 @@ def with_previous_number(
     unlinked, linked = rows.withColumn("last", F.col(number)), []
     for slice_number in (*(F.shiftright(number, bits) for bits in slice_bits), F.lit(0)):
         whole = Window.partitionBy(slice_number)
-        neighbours = unlinked.withColumns(
-            {"previous": F.lag("last").over(whole.orderBy(number)), "last": F.max("last").over(whole)}
-        )
+        previous = F.lag("last").over(whole.orderBy(number))
+        neighbours = unlinked.withColumns({"previous": previous, "last": F.max("last").over(whole)})
         linked.append(neighbours.where("previous IS NOT NULL"))
         unlinked = neighbours.where("previous IS NULL")
     return reduce(DataFrame.union, linked, unlinked).drop("last")

@@ -57,13 +57,17 @@ def contested_blocks(deliveries: DataFrame, builders: DataFrame, aliases: DataFr
     return lookup(losses, tallies, "pair").select(
         "block_number",
         "n_keys",
-        *("winner_key", "displaced_key", "winner_org", "displaced_org"),
-        *("pair_blocks", "reverse_blocks"),
+        "winner_key",
+        "displaced_key",
+        "winner_org",
+        "displaced_org",
+        "pair_blocks",
+        "reverse_blocks",
     )
 
 
 def _displacements(deliveries: DataFrame) -> DataFrame:
-    """(block_number, n_keys, winner_key, displaced_key).
+    """(block_number, n_keys, winner_key, displaced_key, last_id of the latter).
 
     Few blocks are delivered twice. They are found from the ids, before any long key is shuffled.
     """
@@ -78,7 +82,7 @@ def _displacements(deliveries: DataFrame) -> DataFrame:
     winners = rivals.groupBy("block_number").agg(
         F.count("*").alias("n_keys"), F.max_by("displaced_key", "last_id").alias("winner_key")
     )
-    return lookup(rivals, winners, "block_number").where("displaced_key != winner_key").drop("last_id")
+    return lookup(rivals, winners, "block_number").where("displaced_key != winner_key")
 
 
 def feed_agreement(deliveries: DataFrame, feed: DataFrame) -> DataFrame:

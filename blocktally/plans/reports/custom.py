@@ -43,7 +43,8 @@ class SqlReport:
         """(report, window_rows, page, message): all rows of the result, in its order."""
         named = [name for name in SCHEMAS if re.search(rf"\b{name}\b", self.statement, re.I)]
         tables = {name: self._table(source, name, window) for name in named}
-        pages, n_pages = render_pages(run_statement(source.spark, self.statement, tables, window.end))
+        result = run_statement(source.spark, self.statement, tables, window.end)
+        pages, n_pages = render_pages(result)
         pages = pages.withColumn("window_rows", F.lit(None).cast("bigint"))
         return as_messages(pages, self.name, self.title, n_pages)
 
@@ -78,11 +79,11 @@ def render_pages(result: DataFrame, page_rows: int = PAGE_ROWS) -> tuple[DataFra
     """
     names = [f"column_{i}" for i in range(len(result.columns))]
     cells = (f"string({name}) AS {name}" for name in names)
+    rows = result.toDF(*names).selectExpr(*cells, "monotonically_increasing_id() AS id")
     # An id holds its partition's number above 33 bits, and the row's number in the partition below.
-    rows = materialise(result.toDF(*names).selectExpr(*cells, "monotonically_increasing_id() AS id"))
-    partition = F.shiftright("id", 33)
+    rows, partition = materialise(rows), F.shiftright("id", 33)
     counts = dict(rows.groupBy(partition).count().collect())
-    starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0) + 1)), initial=0))
+    starts = [0, *accumulate(counts.get(n, 0) for n in range(max(counts, default=0) + 1))]
     rows = rows.withColumn("place", F.lit(starts)[partition] + F.col("id") % 2**33)
     if not counts:
         return render_table(rows, names, headers=result.columns).withColumn("page", F.lit(1)), 1

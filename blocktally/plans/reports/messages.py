@@ -16,7 +16,7 @@ from blocktally.sinks import outbox
 
 
 def as_messages(pages: DataFrame, report: str, title: str, n_pages: int = 1) -> DataFrame:
-    """Replace `table_text` by the `report` name and its `message`. Of several, each names its `page`."""
+    """Replace `table_text` by the `report` name and its `message`, numbered if one of several."""
     numbering = F.format_string(f" (%d of {n_pages})", "page") if n_pages > 1 else F.lit("")
     message = F.concat(F.lit(title), numbering, F.lit("\n```"), "table_text", F.lit("```"))
     return pages.withColumns({"report": F.lit(report), "message": message}).drop("table_text")

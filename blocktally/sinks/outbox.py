@@ -28,7 +28,7 @@ class Outbox:
         self._files = FileSystem(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Store messages. They replace the earlier ones of their report and day, and nothing else."""
+        """Store messages. They replace earlier ones of their report and day, and nothing else."""
         writer = messages.select(*COLUMNS).write.partitionBy(*PARTITIONS)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 

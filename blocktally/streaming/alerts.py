@@ -58,7 +58,7 @@ class ThresholdAlertStream(StreamJob):
         self.earliest.log(changed, _current, batch_id=batch_id)
 
     def _changed_times(self, rows: DataFrame) -> DataFrame:
-        """The first `times` of those days and keys where they differ from what they were `before`."""
+        """The first `times` of the days and keys where they differ from those `before`."""
         n_kept = self.threshold + 1
         arrived = materialise(
             top_k(rows, [F.asc("inserted_at")], n_kept, _PAIR)

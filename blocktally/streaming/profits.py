@@ -23,7 +23,7 @@ _NO_TIME = -(2**62)
 
 
 def match_profits(events: DataFrame, within: timedelta = MEASURED_WITHIN) -> DataFrame:
-    """Each delivery with its block's measurements from the `within` after it, if either `is_new`."""
+    """Each delivery with its block's measurements in the `within` after it, if one `is_new`."""
     # Joining on a slice of time as well keeps a block number that recurs from piling up in one
     # task. A measurement early in its slice can also belong to a delivery of the slice before.
     slices = Ticks(6 * within)

@@ -53,9 +53,9 @@ def test_due_publishes_configured_reports_once(spark, folder, tmp_path, capsys):
     reports, outbox = tmp_path / "reports.json", str(tmp_path / "outbox")
     report = {"name": "size", "title": "Size", "statement": "SELECT count(*) AS n FROM deliveries"}
     reports.write_text(json.dumps([report]))
-    command = f"--folder {folder} due --output {outbox} --reports {reports} --as-of 2024-01-21T08:05"
+    command = f"due --output {outbox} --reports {reports} --as-of 2024-01-21T08:05"
     for published in ("builder_leaderboard, org_share, size", "nothing"):
-        main(command.split(), spark)
+        main(["--folder", folder, *command.split()], spark)
         assert capsys.readouterr().out == f"Published: {published}\n"
     assert "| 0 | 12 |" in Outbox(spark, outbox).read().where("report = 'size'").first().message
 

@@ -8,17 +8,17 @@ import pytest
 from pyspark.errors import ParseException
 
 from blocktally.functions.times import DAY, HOUR, MICROSECOND
+from blocktally.jobs import queries
 from blocktally.jobs.feed import FeedStore, merge_feed
 from blocktally.jobs.incremental import DailyCountsRefresh, DeliveryLoad
 from blocktally.jobs.labelling import publish_labelled_deliveries
 from blocktally.jobs.publishing import REPORTS, due_date, publish_due_reports, publish_reports
-from blocktally.jobs.queries import TOP_EARNERS, custom_sql_report, scheduled_sql_reports
 from blocktally.jobs.registry import RegistryStore
 from blocktally.plans.reports.counts import daily_counts
 from blocktally.plans.reports.custom import SqlReport, run_statement
 from blocktally.sinks import Outbox
 from blocktally.sources import Folder, alias_table
-from blocktally.specs import statement as sql_of
+from blocktally.specs import specification
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_commit
 from tests.tables import END, NOON, add_file, deliveries_of, delivery, frame, write_tables
@@ -93,10 +93,10 @@ def test_sql_report_keeps_the_order_and_headers_of_its_statement(spark, tmp_path
 
 def test_the_example_sql_report_prints_what_duckdb_computes(spark, sample_dir):
     bounds = f"TIMESTAMPTZ '{END - DAY}Z' AND TIMESTAMPTZ '{END}Z'"
-    statement = TOP_EARNERS.replace(":window_start AND :window_end", bounds)
+    statement = queries.TOP_EARNERS.replace(":window_start AND :window_end", bounds)
     rows = rows_of(run_sql(statement, sample_dir))
     expected = [[str(cell).strip() for cell in row] for row in rows]
-    lines = custom_sql_report(spark, sample_dir).first().message.split("\n")[4:-1]
+    lines = queries.custom_sql_report(spark, sample_dir).first().message.split("\n")[4:-1]
     assert len(lines) == 10
     assert [[cell.strip() for cell in line.split("|")[2:-1]] for line in lines] == expected
 
@@ -128,7 +128,7 @@ def test_a_run_by_hand_neither_suppresses_nor_replaces_the_scheduled_report(spar
 
 
 def test_scheduled_sql_reports_print_what_duckdb_computes(spark, sample_dir, caplog):
-    published = rows_of(scheduled_sql_reports(spark, sample_dir))
+    published = rows_of(queries.scheduled_sql_reports(spark, sample_dir))
     messages = {(report, end): text for report, day, end, text in published if day == end.date()}
     assert len(published) == len(messages) == 12
     assert caplog.text.count("Could not publish broken") == 4
@@ -147,7 +147,7 @@ def test_scheduled_sql_reports_print_what_duckdb_computes(spark, sample_dir, cap
         for report, statement in statements.items():
             rows = enumerate(rows_of(run_sql(statement, sample_dir)))
             assert cells_of(messages[report, end]) == [list(map(str, (n, *row))) for n, row in rows]
-    for report, _, text in rows_of(run_sql(sql_of("blocktally.jobs", "daily_stats_run"), sample_dir)):
+    for report, _, text in rows_of(run_sql(specification(queries.daily_stats_run), sample_dir)):
         assert messages[report, END] == text
 
 

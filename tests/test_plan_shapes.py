@@ -90,7 +90,8 @@ def shuffles_above(plan, table):
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
-    DeliveryLoad(spark, folder / "deliveries.parquet").run(Folder(spark, sample_dir).table("deliveries"))
+    load = DeliveryLoad(spark, folder / "deliveries.parquet")
+    load.run(Folder(spark, sample_dir).table("deliveries"))
     for table in ("builders", "aliases"):
         (folder / f"{table}.parquet").symlink_to(Path(sample_dir, f"{table}.parquet"))
     return folder

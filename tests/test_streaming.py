@@ -184,7 +184,8 @@ def test_matches_span_batches_and_old_rows_leave_the_state(spark, tmp_path, arri
         job.catch_up(*streams)
     assert_rows(job.catch_up(*streams), [(1, 1, 77, "a", 2), (1, 2, 77, "a", None)])
     assert_rows(job.waiting.read().select("delivery_id", "measurement_id"), [(2, None), (None, 4)])
-    assert job.catch_up(arrive([block]), arrive([(1, 77, NOON, 5, 3)], "block_profits")).count() == 2
+    sent_again = arrive([block]), arrive([(1, 77, NOON, 5, 3)], "block_profits")
+    assert job.catch_up(*sent_again).count() == 2
 
 
 def test_pairs_from_before_1970_match_but_do_not_wait(spark, tmp_path, arrive):
