@@ -38,15 +38,21 @@ class Vocabulary(NamedTuple):
 
 
 class PassageMatrix:
-    """Row i is passage `number[i]` of text `text[i]`. Other terms count towards its length only."""
+    """Row i is passage `number[i]` of text `text[i]`. Other terms count towards its length only.
+
+    A term counts once per block. Counted in full, function words would make all passages of one
+    language look alike.
+    """
 
     def __init__(self, words: Words, vocabulary: Vocabulary):
         n_words = np.diff(words.offsets)
         n_blocks = np.where(n_words > 0, np.maximum(-(-n_words // BLOCK_WORDS), 2), 0)
         first_blocks = offsets_of(n_blocks)
         text, index = enumerate_runs(n_words)
-        terms = np.full((first_blocks[-1], BLOCK_WORDS), _PADDING)
+        terms = np.full((first_blocks[-1], BLOCK_WORDS), _PADDING, np.int32)
         terms.ravel()[first_blocks[text] * BLOCK_WORDS + index] = terms_of(words.hashes)
+        terms.sort()
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _PADDING
 
         self.text, self.number = enumerate_runs(np.maximum(n_blocks - 1, 0))
         self._first = first_blocks[self.text] + self.number
