@@ -44,7 +44,7 @@ class SlotMap:
 
     def shard(self, place: Column, digest: Column) -> Column:
         """The shard of the document with this key."""
-        table = F.from_json(F.lit(json.dumps(self.shard_of_slot)), "array<int>")
+        table = F.split(F.lit(",".join(map(str, self.shard_of_slot))), ",").cast("array<int>")
         return table[self.slot(place, digest)]
 
 
