@@ -53,7 +53,8 @@ def annotate(
 ) -> DataFrame:
     """Add `columns(found)` to each document, where `found` is its row of `findings` or null.
 
-    `findings` has the `KEY` columns and at most one row per document.
+    `findings` has the `KEY` columns and at most one row per document. They grow with the corpus, so
+    they are never broadcast, and the plan is the same at every size.
     """
     own, found = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "found"))
     packed = findings.select(
@@ -61,7 +62,7 @@ def annotate(
     )
     return (
         docs.withColumn(own, F.struct(*(key or key_columns())))
-        .join(packed, own, "left")
+        .join(packed.hint("merge"), own, "left")
         .withColumns(dict(columns(F.col(found))))
         .drop(own, found)
     )
