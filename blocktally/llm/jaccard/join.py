@@ -120,7 +120,7 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
         "set_id",
         f"shiftleft({own_share}, 56) | shiftrightunsigned(set_id, 8) AS priority",
     )
-    wanted = keyed_texts(docs).join(materialise(hopeful), KEY).dropDuplicates(KEY).drop(*KEY)
+    wanted = keyed_texts(docs).join(hopeful.hint("merge"), KEY).dropDuplicates(KEY).drop(*KEY)
     sets = materialise(_shingled(wanted, scheme, {"shingles array<long>": ShingleSets.to_arrow}))
     firsts = distinct.select("set_id", "first")
     return _Candidates(rows, firsts, sets, materialise(candidate_cells(sets, scheme)))
