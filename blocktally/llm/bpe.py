@@ -6,10 +6,11 @@ own normaliser and pre-tokenizer split the words; the merges are applied by `Tok
 
 import json
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -23,6 +24,8 @@ from blocktally.llm.word_cache import IDS, WordCache
 # Added to the code point of a word's last symbol, which makes that a symbol of its own.
 _WORD_END = 0x1000
 _BYTES_PER_LABEL = 8
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -31,14 +34,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     A null or empty text has no ids. Each row is encoded by itself, so null ids and repeated rows
     are passed on, other columns are not read, and an empty table gives an empty result.
     """
-    encoder = per_worker(docs.sparkSession, WordCache(WordEncoder(load_tokenizer(tokenizer_path))))
-
-    def encode_texts(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder()(batch["text"])})
-
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode_texts, "doc_id long, ids array<int>")
+    step = _encoding(docs.sparkSession, load_tokenizer(tokenizer_path))
+    return _texts(docs).mapInArrow(step, _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -47,26 +44,10 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     That is the library's decoding, special tokens included, for a file that names no decoder. As
     there, an id that is not in the vocabulary is skipped. Null `ids` count as none.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    if tokenizer.decoder is not None:
-        raise ValueError("Only tokenizers without a decoder of their own are supported")
-    n_ids = max(tokenizer.get_vocab().values()) + 1
-    labels = pa.array([tokenizer.id_to_token(token) for token in range(n_ids)])
-
-    def emit_labels(batches: Batches) -> Batches:
-        for batch in slices(batches, "ids", _BYTES_PER_LABEL):
-            ids = batch["ids"].flatten()
-            in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, n_ids))
-            emitted = labels.take(pc.if_else(in_range, ids, None))
-            n_before = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))
-            offsets = n_before[offsets_of(batch["ids"].value_lengths().to_numpy())]
-            paths = pa.ListArray.from_arrays(offsets, emitted.drop_null())
-            yield batch.append_column("decoded", pc.binary_join(paths, " "))
-
     rows = encoded.select(
         F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
     )
-    return rows.mapInArrow(emit_labels, "doc_id long, ids array<int>, decoded string")
+    return rows.mapInArrow(_decoding(load_tokenizer(tokenizer_path)), _DECODED)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -74,7 +55,11 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     The checksums are of the decimal ids joined by spaces, and of the decoded text in UTF-8.
     """
-    return decode(encode(docs, tokenizer_path), tokenizer_path).selectExpr(
+    tokenizer = load_tokenizer(tokenizer_path)
+    there, back = _encoding(docs.sparkSession, tokenizer), _decoding(tokenizer)
+    # In one step, a task needs one Python worker and hands its ids to the JVM once.
+    decoded = _texts(docs).mapInArrow(lambda batches: back(there(batches)), _DECODED)
+    return decoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -83,6 +68,39 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def _encoding(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
+    encoder = per_worker(spark, WordCache(WordEncoder(tokenizer)))
+
+    def follow_arcs(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder()(batch["text"])})
+
+    return follow_arcs
+
+
+def _decoding(tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
+    if tokenizer.decoder is not None:
+        raise ValueError("Only tokenizers without a decoder of their own are supported")
+    n_ids = max(tokenizer.get_vocab().values()) + 1
+    labels = pa.array([tokenizer.id_to_token(token) for token in range(n_ids)])
+
+    def emit_labels(batches: Batches) -> Batches:
+        for batch in slices(batches, "ids", _BYTES_PER_LABEL):
+            ids = batch["ids"].flatten()
+            in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, n_ids))
+            emitted = labels.take(pc.if_else(in_range, ids, None))
+            n_before = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))
+            offsets = n_before[offsets_of(batch["ids"].value_lengths().to_numpy())]
+            paths = pa.ListArray.from_arrays(offsets, emitted.drop_null())
+            yield batch.append_column("decoded", pc.binary_join(paths, " "))
+
+    return emit_labels
+
+
 class WordEncoder:
     """Encodes words without white space: special tokens first, then the automaton on the rest."""
 

@@ -76,6 +76,12 @@ def test_round_trip_matches_the_library(spark, sample_dir, tokenizer, small_batc
     assert_rows(bpe.round_trip(documents(spark, rows)), expected)
 
 
+def test_encoding_and_decoding_as_separate_steps(spark):
+    encoded = bpe.encode(documents(spark, [(1, "Hello, WORLD"), (None, None)]))
+    expected = [(1, "hello</w> ,</w> world</w>"), (None, "")]
+    assert_rows(bpe.decode(encoded).select("doc_id", "decoded"), expected)
+
+
 def test_decoding_skips_unknown_ids(spark, tokenizer):
     rows = [(1, [320, 10**6, -1, None, 49407]), (2, None)]
     encoded = spark.createDataFrame(rows, ["doc_id", "ids"])
