@@ -1,18 +1,19 @@
 """BPE encoding and decoding through a tokenization automaton. Neither step shuffles.
 
-The tokenizer file must describe a byte-level BPE that marks word ends and drops white space. Its
-own normaliser and pre-tokenizer split the words; the merges are applied by `TokenAutomaton` alone.
+The tokenizer file must describe a byte-level BPE, with or without marks for word ends. Its own
+normaliser and pre-tokenizer split the words; the merges are applied by `TokenAutomaton` alone.
 """
 
 import json
 import re
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel
 
 from blocktally.llm.batches import Batches, offsets_of, per_worker, slices
@@ -24,6 +25,10 @@ from blocktally.llm.word_cache import IDS, WordCache
 # Added to the code point of a word's last symbol, which makes that a symbol of its own.
 _WORD_END = 0x1000
 _BYTES_PER_LABEL = 8
+# Settings of a model or of its added tokens under which the library would give other ids.
+_UNSUPPORTED = """
+    dropout continuing_subword_prefix ignore_merges normalized single_word lstrip rstrip
+""".split()
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded string"
 
@@ -39,10 +44,11 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded): the labels of the arcs that `ids` name, joined by single spaces.
+    """(doc_id, ids, decoded): the labels of the arcs that `ids` name, special tokens included.
 
-    That is the library's decoding, special tokens included, for a file that names no decoder. As
-    there, an id that is not in the vocabulary is skipped. Null `ids` count as none.
+    As in the library, labels are joined by single spaces if the file names no decoder. With a
+    byte-level decoder they give back the bytes that were encoded, and U+FFFD for a character that
+    is cut. An id that is not in the vocabulary is skipped, and null `ids` count as none.
     """
     rows = encoded.select(
         F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
@@ -68,12 +74,20 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     )
 
 
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from a batch of texts to their ids, for use inside a task."""
+    encoder = WordEncoder(tokenizer)
+    if drops_white_space(tokenizer):
+        return WordCache(encoder)
+    return lambda texts: encoder(texts.to_pylist())
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def _encoding(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
-    encoder = per_worker(spark, WordCache(WordEncoder(tokenizer)))
+    encoder = per_worker(spark, text_encoder(tokenizer))
 
     def follow_arcs(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -83,10 +97,14 @@ def _encoding(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Batches],
 
 
 def _decoding(tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
-    if tokenizer.decoder is not None:
-        raise ValueError("Only tokenizers without a decoder of their own are supported")
     n_ids = max(tokenizer.get_vocab().values()) + 1
-    labels = pa.array([tokenizer.id_to_token(token) for token in range(n_ids)])
+    tokens = [tokenizer.id_to_token(token) for token in range(n_ids)]
+    if tokenizer.decoder is None:
+        labels, join = pa.array(tokens), _join_by_spaces
+    elif isinstance(tokenizer.decoder, decoders.ByteLevel):
+        labels, join = _bytes_of(tokens), _join_bytes
+    else:
+        raise ValueError("Expected a tokenizer with a byte-level decoder or with none")
 
     def emit_labels(batches: Batches) -> Batches:
         for batch in slices(batches, "ids", _BYTES_PER_LABEL):
@@ -96,30 +114,47 @@ def _decoding(tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
             n_before = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))
             offsets = n_before[offsets_of(batch["ids"].value_lengths().to_numpy())]
             paths = pa.ListArray.from_arrays(offsets, emitted.drop_null())
-            yield batch.append_column("decoded", pc.binary_join(paths, " "))
+            yield batch.append_column("decoded", join(paths))
 
     return emit_labels
 
 
+def _bytes_of(tokens: list[str | None]) -> pa.Array:
+    """Printable bytes are their own symbols, and the others have those from U+0100 on, in order."""
+    symbols = sorted(ByteLevel.alphabet())
+    byte_of = dict(zip(symbols, sorted(range(256), key=lambda byte: chr(byte) not in symbols)))
+
+    def spelt(token: str) -> bytes:
+        return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+
+    return pa.array([token and spelt(token) for token in tokens], pa.binary())
+
+
+def _join_by_spaces(paths: pa.ListArray) -> pa.Array:
+    return pc.binary_join(paths, " ")
+
+
+def _join_bytes(paths: pa.ListArray) -> pa.Array:
+    texts = pc.binary_join(paths, b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 class WordEncoder:
-    """Encodes words without white space: special tokens first, then the automaton on the rest."""
+    """Encodes words or whole texts: special tokens first, then the automaton on the rest."""
 
     def __init__(self, tokenizer: Tokenizer):
         settings = json.loads(tokenizer.to_str())
         model, added = settings["model"], settings["added_tokens"]
-        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
-        if (
-            not suffix
-            or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-            or "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
-            or any(token["normalized"] or token["single_word"] for token in added)
-            or not drops_white_space(tokenizer)
-        ):
-            raise ValueError("Expected a byte-level BPE with word ends that drops white space")
+        if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
+            raise ValueError("Expected a byte-level BPE")
+        if used := [name for name in _UNSUPPORTED if any(x.get(name) for x in (model, *added))]:
+            raise ValueError(f"The tokenizer has settings that are not supported: {used}")
+        vocabulary, self._suffix = model["vocab"], model.get("end_of_word_suffix")
         alphabet = {}
         for symbol in sorted(ByteLevel.alphabet()):
             alphabet[vocabulary[symbol]] = symbol
-            alphabet[vocabulary[symbol + suffix]] = _mark_end(symbol)
+            if self._suffix:
+                alphabet[vocabulary[symbol + self._suffix]] = _mark_end(symbol)
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         self._automaton = TokenAutomaton(alphabet, merges)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -127,19 +162,20 @@ class WordEncoder:
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._any_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def __call__(self, words: list[str]) -> pa.Array:
-        return pa.array([self._encode(word) for word in words], IDS)
+    def __call__(self, texts: list[str]) -> pa.Array:
+        path_of = cache(self._automaton.encode)
+        return pa.array([self._encode(text, path_of) for text in texts], IDS)
 
-    def _encode(self, word: str) -> list[int]:
+    def _encode(self, text: str, path_of: Callable[[str], list[int]]) -> list[int]:
         ids = []
-        for part in self._any_special.split(word):
+        for part in filter(None, self._any_special.split(text)):
             if part in self._special:
                 ids.append(self._special[part])
                 continue
             if self._normalizer is not None:
                 part = self._normalizer.normalize_str(part)
             for piece, _ in self._pre_tokenizer.pre_tokenize_str(part):
-                ids += self._automaton.encode(_mark_end(piece))
+                ids += path_of(_mark_end(piece) if self._suffix else piece)
         return ids
 
 

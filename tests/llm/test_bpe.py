@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer, models
 
 from blocktally.llm import bpe, word_cache
 from blocktally.llm.bpe_automaton import TokenAutomaton
@@ -28,6 +29,17 @@ def encoder(tokenizer):
     return bpe.WordEncoder(tokenizer)
 
 
+@pytest.fixture(scope="module")
+def byte_level_file():
+    return str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="module")
+def byte_level(byte_level_file):
+    tokenizer = load_tokenizer(byte_level_file)
+    return tokenizer, bpe.text_encoder(tokenizer)
+
+
 def merge_by_hand(word, merges):
     tokens = ["ab".index(letter) for letter in word]
     for left, right, merged in merges:
@@ -93,6 +105,36 @@ def test_empty_table(spark):
     assert bpe.round_trip(documents(spark, [])).collect() == []
 
 
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aAeéhnrst'\u00a0 \n\t.1"), max_size=5))
+def test_kept_white_space_is_encoded_as_the_library_does(byte_level, texts):
+    tokenizer, encoder = byte_level
+    found = encoder(pa.array(texts, pa.string())).to_pylist()
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_byte_level_tokens_give_back_the_exact_text(spark, byte_level_file, small_batches):
+    rows, tokenizer = odd_rows(), load_tokenizer(byte_level_file)
+    expected = [
+        (doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "")
+        for doc_id, text, _ in rows
+    ]
+    encoded = bpe.encode(documents(spark, rows), byte_level_file)
+    assert_rows(bpe.decode(encoded, byte_level_file), expected)
+
+
+def test_cut_characters_are_decoded_as_the_library_does(spark, byte_level_file):
+    tokenizer = load_tokenizer(byte_level_file)
+    ids = tokenizer.encode("漢😀字").ids
+    rows = list(enumerate([ids[1:], ids[:-1], ids[::-1], list(range(256)), [10**6]]))
+    decoded = bpe.decode(spark.createDataFrame(rows, ["doc_id", "ids"]), byte_level_file)
+    assert_rows(decoded, [(n, part, tokenizer.decode(part)) for n, part in rows])
+
+
 def test_other_kinds_of_tokenizer_are_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        bpe.WordEncoder(load_tokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        bpe.WordEncoder(Tokenizer(models.WordLevel({"word": 0}, "word")))
+    stripping = load_tokenizer()
+    stripping.add_special_tokens([AddedToken("<mask>", lstrip=True)])
+    with pytest.raises(ValueError, match="lstrip"):
+        bpe.WordEncoder(stripping)
