@@ -142,14 +142,19 @@ def _hashed_lines(docs: DataFrame, key: list[Column], host: Column) -> DataFrame
 
 
 def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """(line, count of its occurrences) for the lines in more documents than their host allows."""
+    """(line, count of its occurrences) for the lines in more documents than their host allows.
+
+    One host may have most of the repeated lines, so they are salted to meet their host's size.
+    """
     hosts = lines.groupBy("host").agg(F.count_distinct("digest").alias("host_documents"))
-    allowed = F.least(limits.line_share * hosts.host_documents, F.lit(limits.never_allowed_above))
-    return (
+    repeated = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("digest").alias("documents"), F.count("*").alias("count"))
         .where(F.col("documents") > limits.always_allowed)
-        .join(hosts, "host")
-        .where(F.col("documents") > allowed)
+    )
+    share = limits.line_share * F.col("host_documents")
+    return (
+        lookup(materialise(repeated), materialise(hosts), "host")
+        .where(F.col("documents") > F.least(share, F.lit(limits.never_allowed_above)))
         .select("line", "count")
     )
