@@ -75,10 +75,7 @@ class VersionedTable:
         """The table as it is now, or was at an earlier `version`; empty before the first change."""
         files = self._files
         chosen = current_version(files) if version is None else _load_version(files, version)
-        if not chosen.folders:
-            return self.spark.range(0).limit(0).select().to(self.schema)
-        stored = chosen.read(self.spark.read.schema(self.schema), self.path)
-        return stored.selectExpr(*self.schema.names)
+        return self._read_folders(chosen.folders)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that occur in `rows`."""
@@ -101,6 +98,21 @@ class VersionedTable:
         before = current_version(self._files)
         self._commit(before, before.folders + self._write(rows), progress)
 
+    def accrue(self, rows: DataFrame, **progress: Any) -> None:
+        """Append to a table that a stream adds to for ever, and keep the number of its folders low.
+
+        Every `APPENDS_PER_COMPACTION` appends are merged into one write, as many of those into one
+        again, and so on, like the carries of a counter. Both the table's writes and a row's
+        rewrites grow with the logarithm of its age. The first write, often a backlog, stays put.
+        """
+        before = current_version(self._files)
+        writes = list(dict.fromkeys(map(_write_of, before.folders)))
+        settled = set(writes[: _digit_sum(before.number, APPENDS_PER_COMPACTION)])
+        kept = [folder for folder in before.folders if _write_of(folder) in settled]
+        if carried := before.folders[len(kept) :]:
+            rows = self._read_folders(carried).unionByName(rows.select(*self.schema.names))
+        self._commit(before, kept + self._write(rows), progress)
+
     def log(
         self,
         rows: DataFrame,
@@ -115,7 +127,7 @@ class VersionedTable:
         """
         before = current_version(self._files)
         kept = [name for name in before.folders if name.rpartition("=")[2] >= str(keep_from)]
-        if len({name.split("/")[0] for name in kept}) < APPENDS_PER_COMPACTION:
+        if len(set(map(_write_of, kept))) < APPENDS_PER_COMPACTION:
             self._commit(before, kept + self._write(rows), progress)
         else:
             both = self.read().unionByName(rows.select(*self.schema.names))
@@ -134,9 +146,15 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that hold only replaced or uncommitted rows, for a retention policy."""
-        used = {folder.split("/")[0] for folder in current_version(self._files).folders}
+        used = set(map(_write_of, current_version(self._files).folders))
         return [f"{self.path}/{name}" for name in self._files.names("write=*") if name not in used]
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).limit(0).select().to(self.schema)
+        stored = Version(folders=folders).read(self.spark.read.schema(self.schema), self.path)
+        return stored.selectExpr(*self.schema.names)
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the folders in it that hold data."""
         folder = f"write=w{uuid.uuid4().hex}"
@@ -154,6 +172,14 @@ class VersionedTable:
         self._files.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number % base + _digit_sum(number // base, base) if number else 0
+
+
 def _load_version(files: FileSystem, number: int) -> Version:
     return Version(**json.loads(files.read_text(_version_file(number)))) if number else Version()
 

@@ -33,6 +33,6 @@ class FeedStream(StreamJob):
             valid = lines.where("status = 'ok'").select(*NOTICE_COLUMNS, "insert_date")
             stored = self.notices.read_partitions_of(valid)
             new = valid.distinct().join(stored, valid.columns, "left_anti")
-            self.notices.append(new, batch_id=batch_id)
+            self.notices.accrue(new, batch_id=batch_id)
         if not holds_batch(self.quarantine, batch_id):
-            self.quarantine.append(lines.where("status != 'ok'"), batch_id=batch_id)
+            self.quarantine.accrue(lines.where("status != 'ok'"), batch_id=batch_id)

@@ -51,7 +51,7 @@ class LateRowsStream(StreamJob):
         rows = with_report_end(deliveries)
         is_late = self._is_closed(self.open_days.progress().get("newest_micros"))
         if not holds_batch(self.late_rows, batch_id):
-            self.late_rows.append(rows.where(is_late), batch_id=batch_id)
+            self.late_rows.accrue(rows.where(is_late), batch_id=batch_id)
         days = checkpoint(
             self.open_days.read()
             .union(rows.where(~is_late).selectExpr("report_end", "1L", "inserted_at"))
@@ -64,7 +64,7 @@ class LateRowsStream(StreamJob):
         (newest,) = days.agg(F.unix_micros(F.max("last_inserted_at"))).first()
         closes = self._is_closed(newest)
         if not holds_batch(self.closed_days, batch_id):
-            self.closed_days.append(days.where(closes), batch_id=batch_id)
+            self.closed_days.accrue(days.where(closes), batch_id=batch_id)
         self.open_days.overwrite(days.where(~closes), batch_id=batch_id, newest_micros=newest)
 
     def _is_closed(self, newest_micros: int | None) -> Column:

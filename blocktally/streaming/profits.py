@@ -84,7 +84,7 @@ class ProfitMatchStream(StreamJob):
             .agg(F.every("is_new").alias("is_new"))
         )
         if not holds_batch(self.matches, batch_id):
-            self.matches.append(match_profits(events), batch_id=batch_id)
+            self.matches.accrue(match_profits(events), batch_id=batch_id)
 
         latest = events.selectExpr(
             "max(unix_micros(time)) FILTER (WHERE delivery_id IS NOT NULL)",

@@ -53,6 +53,22 @@ def test_a_log_drops_old_partitions_and_is_compacted_at_times(spark, tmp_path, m
     assert_rows(table.read(), [(4, TUESDAY)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_table_that_only_grows_keeps_few_folders(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(versioned, "APPENDS_PER_COMPACTION", 2)
+    table = VersionedTable(spark, tmp_path, SCHEMA, partition_by)
+    rows, writes = list(enumerate([MONDAY, TUESDAY, None] * 2)), []
+    for row in rows:
+        table.accrue(frame(spark, SCHEMA, [row]), batch_id=row[0])
+        writes.append(set(map(str, tmp_path.glob("write=*"))) - set(table.unused_folders()))
+    assert list(map(len, writes)) == [1, 2, 2, 3, 2, 3]
+    assert writes[0] < writes[-1]
+    table.accrue(frame(spark, SCHEMA, []), batch_id=6)
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(version=4), rows[:4])
+    assert table.progress() == {"batch_id": 6}
+
+
 def test_changes_to_a_versioned_table(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, SCHEMA, "day")
     first = [(1, MONDAY), (2, TUESDAY), (3, None)]
