@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import label_source, org_label
-from blocktally.operators.joins import broadcast_if_small, fan_out, lookup
+from blocktally.operators.joins import broadcast_if_small, fan_out, is_small, lookup
 
 
 def registered(builders: DataFrame) -> DataFrame:
@@ -46,18 +46,27 @@ def resolve_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def memberships(builders: DataFrame, aliases: DataFrame) -> DataFrame:
     """(builder_pubkey, org), each pair once."""
-    return with_org(registered(builders), aliases).select("builder_pubkey", "org").distinct()
+    return _keys_with_orgs(builders, aliases).distinct()
 
 
 def primary_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
     """(builder_pubkey, org, n_orgs): each key once, under the least of its organisations."""
     return (
-        with_org(registered(builders), aliases)
+        _keys_with_orgs(builders, aliases)
         .groupBy("builder_pubkey")
         .agg(F.min("org").alias("org"), F.count_distinct("org").alias("n_orgs"))
     )
 
 
+def _keys_with_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(builder_pubkey, org), each pair once or more.
+
+    No salt can part identical rows, so they are made one first if the aliases need a shuffle.
+    """
+    rows = registered(builders) if is_small(aliases) else registered(builders).distinct()
+    return with_org(rows, aliases).select("builder_pubkey", "org")
+
+
 def with_primary_org(counts: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add each key's one `org` to counts per key; unknown keys get a null one."""
     orgs = primary_orgs(builders, aliases).drop("n_orgs")

@@ -12,6 +12,7 @@ from blocktally.operators.graph import connected_components, follow_chains
 from blocktally.operators.joins import fan_out, find_hot_keys, is_small, join_intervals, lookup
 from blocktally.operators.ranking import most_first, top_k
 from blocktally.operators.sequences import consecutive_runs, with_next_time
+from blocktally.plans.registry import orgs
 from blocktally.plans.trends.peaks import peak_windows
 from tests.comparison import assert_rows, rows_of
 from tests.tables import END, delivery, frame
@@ -56,6 +57,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
         assert max(n_rows for _, n_rows in rows_of(tasks)) < 1.2 * 9000 / 8
 
 
+def test_copies_of_a_registry_row_do_not_reach_a_shuffled_alias_join(large_spark, monkeypatch):
+    def counting_lookup(rows, *arguments):
+        joined.append(rows.count())
+        return lookup(rows, *arguments)
+
+    joined = []
+    monkeypatch.setattr(orgs, "lookup", counting_lookup)
+    registry = [("0xa", "alpha-1")] * 30 + [("0xb", "beta")]
+    builders = frame(large_spark, "builder_pubkey string, description string", registry)
+    aliases = frame(large_spark, "description string, alias_org string", [("alpha-1", "alpha")])
+    assert_rows(orgs.memberships(builders, aliases), [("0xa", "alpha"), ("0xb", "beta")])
+    assert_rows(orgs.primary_orgs(builders, aliases), [("0xa", "alpha", 1), ("0xb", "beta", 1)])
+    assert joined == [2, 2]
+
+
 def test_small_means_within_the_broadcast_threshold(spark, large_spark):
     assert is_small(spark.range(1000))
     assert not is_small(spark.range(1000).union(spark.range(10**9)).distinct())
