@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.labels import name_stem
-from blocktally.plans.registry.orgs import registered, with_alias
+from blocktally.plans.registry.orgs import aliased_entries, registered
 from blocktally.workspace import checkpoint
 
 # Keys that end in one of these digits, a quarter of all, are kept out of training.
@@ -52,7 +52,7 @@ def key_features(deliveries: DataFrame) -> DataFrame:
 def known_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
     """(builder_pubkey, known_org) for the keys whose descriptions have exactly one alias."""
     return (
-        with_alias(registered(builders), aliases)
+        aliased_entries(registered(builders), aliases)
         .where("alias_org IS NOT NULL")
         .groupBy("builder_pubkey")
         .agg(F.min("alias_org").alias("known_org"), F.max("alias_org").alias("greatest"))

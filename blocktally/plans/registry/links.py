@@ -7,7 +7,7 @@ from blocktally.operators.counting import count_by_builder
 from blocktally.operators.fence import fence
 from blocktally.operators.graph import connected_components, follow_chains
 from blocktally.operators.joins import lookup
-from blocktally.plans.registry.orgs import registered, with_alias
+from blocktally.plans.registry.orgs import aliased_entries, registered
 from blocktally.rules import REMAINDER_LABEL
 from blocktally.workspace import checkpoint
 
@@ -87,4 +87,4 @@ def _names_ever_carried(builders: DataFrame, aliases: DataFrame, changes: DataFr
     entries = registered(builders).union(registered(changes.where("change_type = 'upsert'")))
     is_name = (F.trim("description") != "") & (F.col("description") != REMAINDER_LABEL)
     name = F.when(is_name, F.coalesce("alias_org", "description"))
-    return with_alias(entries, aliases).select("builder_pubkey", name.alias("name")).distinct()
+    return aliased_entries(entries, aliases).select("builder_pubkey", name.alias("name")).distinct()

@@ -31,6 +31,14 @@ def with_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return lookup(rows, pairs, "description")
 
 
+def aliased_entries(entries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """`with_alias` for a caller to whom repeated rows make no difference.
+
+    No salt can part identical rows, so they are made one first if the aliases need a shuffle.
+    """
+    return with_alias(entries if is_small(aliases) else entries.distinct(), aliases)
+
+
 def with_org(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `alias_org` and `org` to rows that have a `builder_pubkey` and a `description`."""
     label = org_label("alias_org", "description", "builder_pubkey")
@@ -59,12 +67,9 @@ def primary_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _keys_with_orgs(builders: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(builder_pubkey, org), each pair once or more.
-
-    No salt can part identical rows, so they are made one first if the aliases need a shuffle.
-    """
-    rows = registered(builders) if is_small(aliases) else registered(builders).distinct()
-    return with_org(rows, aliases).select("builder_pubkey", "org")
+    """(builder_pubkey, org), each pair once or more."""
+    label = org_label("alias_org", "description", "builder_pubkey").alias("org")
+    return aliased_entries(registered(builders), aliases).select("builder_pubkey", label)
 
 
 def with_primary_org(counts: DataFrame, builders: DataFrame, aliases: DataFrame) -> DataFrame:
