@@ -7,7 +7,7 @@ normaliser and pre-tokenizer split the words; the merges are applied by `TokenAu
 import json
 import re
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +25,7 @@ from blocktally.llm.word_cache import IDS, WordCache
 # Added to the code point of a word's last symbol, which makes that a symbol of its own.
 _WORD_END = 0x1000
 _BYTES_PER_LABEL = 8
+_REMEMBERED_PATHS = 1 << 14
 # Settings of a model or of its added tokens under which the library would give other ids.
 _UNSUPPORTED = """
     dropout continuing_subword_prefix ignore_merges normalized single_word lstrip rstrip
@@ -163,7 +164,7 @@ class WordEncoder:
         self._any_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def __call__(self, texts: list[str]) -> pa.Array:
-        path_of = cache(self._automaton.encode)
+        path_of = lru_cache(_REMEMBERED_PATHS)(self._automaton.encode)
         return pa.array([self._encode(text, path_of) for text in texts], IDS)
 
     def _encode(self, text: str, path_of: Callable[[str], list[int]]) -> list[int]:
