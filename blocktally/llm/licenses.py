@@ -95,11 +95,15 @@ def _template_grams(
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """One row for each band of neighbouring diagonals, with its `votes` in the document's order."""
+    """One row for each band of neighbouring diagonals, with its `votes` in the document's order.
+
+    A band's `anchor` is the first vote of the diagonal that has the most.
+    """
     match = [*KEY, "template", "label", "length", "k"]
     order = Window.partitionBy(*KEY, "template").orderBy("diagonal")
     drift = F.expr(f"if(length < {MIN_WORDS_TO_VARY}, 0, least(length div 5, {MAX_DRIFT}))")
     continues = F.col("diagonal") - F.lag("diagonal").over(order) <= drift
+    strength = F.struct(F.size("votes"), -F.col("diagonal"))
     return (
         votes.select(*match, "position", "offset")
         .distinct()
@@ -109,31 +113,40 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("band", F.sum("opens").over(order))
         .groupBy(*match, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(
+            F.max_by(F.array_min("votes"), strength).alias("anchor"),
+            F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
+        )
     )
 
 
 def _verify(bands: DataFrame, min_similarity: float) -> DataFrame:
-    """(KEY, span) for the bands whose votes advance through enough of their template."""
-    k, first = F.col("k"), F.col("votes")[0]
-
-    def reached(vote: Column, n_words: Column) -> Column:
-        return vote.withField("n_words", n_words)
-
-    def advance(last: Column, vote: Column) -> Column:
-        new_words = F.least(k, vote.position - last.position, vote.offset - last.offset)
-        return F.when(new_words > 0, reached(vote, last.n_words + new_words)).otherwise(last)
-
-    def span(end: Column) -> Column:
-        longer = F.greatest("length", end.position + k - first.position)
-        return F.struct(
-            first.position.cast("long").alias("first_word"),
-            (end.position + k - 1).cast("long").alias("last_word"),
-            "template",
-            "label",
-            (end.n_words / longer).alias("similarity"),
-        )
+    """(KEY, span) for the bands whose votes advance through enough of their template.
 
+    Votes are followed from the anchor outwards, so a fragment beside a match cannot lead it astray.
+    """
+    k, first, last = map(F.col, ("k", "first", "last"))
+
+    def follow(votes: Column, direction: int) -> Column:
+        """The furthest vote reached, with the `n_words` that were matched beyond the anchor's."""
+
+        def advance(reached: Column, vote: Column) -> Column:
+            steps = (direction * (vote[axis] - reached[axis]) for axis in ("position", "offset"))
+            new_words = F.least(k, *steps)
+            further = vote.withField("n_words", reached.n_words + new_words)
+            return F.when(new_words > 0, further).otherwise(reached)
+
+        return F.aggregate(votes, F.col("anchor").withField("n_words", F.lit(0)), advance)
+
+    longer = F.greatest("length", last.position + k - first.position)
+    span = F.struct(
+        first.position.cast("long").alias("first_word"),
+        (last.position + k - 1).cast("long").alias("last_word"),
+        "template",
+        "label",
+        ((first.n_words + k + last.n_words) / longer).alias("similarity"),
+    )
+    ends = {"first": follow(F.reverse("votes"), -1), "last": follow(F.col("votes"), 1)}
     needed = F.when(F.col("length") < MIN_WORDS_TO_VARY, 1.0).otherwise(min_similarity)
-    spans = bands.withColumn("span", F.aggregate("votes", reached(first, k), advance, span))
-    return spans.where(F.col("span.similarity") >= needed).select(*KEY, "span")
+    spans = bands.withColumns(ends).select(*KEY, span.alias("span"), needed.alias("needed"))
+    return spans.where("span.similarity >= needed").drop("needed")

@@ -59,6 +59,15 @@ def test_edited_notices_are_found_across_diagonals_but_fragments_are_not(spark):
     ]
 
 
+def test_fragments_beside_a_notice_change_neither_its_span_nor_its_similarity(spark):
+    grant = words_of(dict(NOTICES)["bsd"])
+    fragments = [grant[:3], grant[1:4], grant[:4] * 50]
+    texts = [" ".join([*fragment, *grant, *grant[-3:]]) for fragment in fragments]
+    found = scan_licenses(documents(spark, numbered(texts))).orderBy("doc_id")
+    spans = [[(x.label, *x[:2], x.similarity) for x in row.licenses] for row in found.collect()]
+    assert spans == [[("bsd", len(x), len(x) + len(grant) - 1, 1)] for x in fragments]
+
+
 def test_empty_table_and_empty_template(spark):
     assert scan_licenses(documents(spark, [])).select("licenses").collect() == []
     with pytest.raises(ValueError, match="a word each"):
