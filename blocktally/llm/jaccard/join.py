@@ -35,6 +35,7 @@ class _Candidates(NamedTuple):
     firsts: DataFrame
     """(set_id, first): the (KEY, doc_id) of each non-empty set's earliest document."""
     sets: DataFrame
+    """(set_id, priority, reach, shingles), where no partner has more than `reach` shingles."""
     cells: DataFrame
 
 
@@ -113,12 +114,13 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
     )
     # The set with the least of its own is the most central in its group, and so the best pivot.
     own_share = "127 * n_private div n_shingles"
-    hopeful = distinct.where(f"100 * (n_shingles - n_private) >= {scheme.percent} * n_shingles")
-    hopeful = hopeful.selectExpr(
+    shareable, percent = "(n_shingles - n_private)", scheme.percent
+    hopeful = distinct.where(f"100 * {shareable} >= {percent} * n_shingles").selectExpr(
         "first.place",
         "first.digest",
         "set_id",
         f"shiftleft({own_share}, 56) | shiftrightunsigned(set_id, 8) AS priority",
+        f"{shareable} * {100 + percent} div {percent} - n_shingles AS reach",
     )
     wanted = keyed_texts(docs).join(hopeful.hint("merge"), KEY).dropDuplicates(KEY).drop(*KEY)
     sets = materialise(_shingled(wanted, scheme, {"shingles array<long>": ShingleSets.to_arrow}))

@@ -2,13 +2,17 @@
 
 Every member is compared with the cell's pivot. Members are compared with each other in tiles of two
 bounded blocks, so a large cell is spread over many tasks and its pairs never become rows.
+
+Most pairs of a large cell need no tile. A cell has a `centre`, at first its pivot. Members that are
+`settled` are connected to the centre, and so to each other. The others meet only the blocks within
+their `reach`, which is the size of their largest possible partner.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktally.llm.batches import changes
@@ -22,6 +26,7 @@ BLOCK_SHINGLES = 1 << 18
 # The holders of a shingle are paired one by one up to this number, and by a matrix product above.
 FEW_HOLDERS = 16
 PRODUCT_COLUMNS = 1024
+_FRACTIONS = 1 << 30
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -29,13 +34,14 @@ Pairs = tuple[np.ndarray, np.ndarray]
 def spanning_links(cells: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """(node, neighbour): edges that connect exactly the sets which all links would.
 
-    Members that link to their pivot are connected through it, and need not meet each other. So a
-    tight group of near copies costs one comparison per member, however large it is.
+    Settled members need not meet each other. So a well linked group of near copies costs a bounded
+    number of comparisons per member, however large it is, and a tight one just one.
     """
-    members = _compare_with_pivots(cells, sets, scheme)
-    settled = members.withColumn("settled", members.linked)
-    among_members = _compare_in_tiles(settled, sets, scheme, _spanning_forest)
-    return _pivot_links(members).unionByName(among_members).drop("similarity")
+    around_pivots = _compare_with_pivots(cells, sets, scheme).drop("similarity")
+    members = _recentre_crowded_cells(around_pivots, sets, scheme)
+    among_members = _compare_in_tiles(members, sets, scheme, _spanning_forest).drop("similarity")
+    settled = around_pivots.unionByName(members).where("settled")
+    return among_members.union(settled.select("set_id", "centre"))
 
 
 def all_links(cells: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -44,7 +50,7 @@ def all_links(cells: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     unsettled = members.withColumn("settled", F.lit(False))
     among_members = _compare_in_tiles(unsettled, sets, scheme, lambda m: np.triu(m).nonzero())
     ends = "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
-    links = _pivot_links(members).unionByName(among_members)
+    links = among_members.union(members.where("settled").select("set_id", "pivot", "similarity"))
     return links.selectExpr(*ends, "similarity").distinct()
 
 
@@ -59,15 +65,54 @@ def _compare_with_pivots(cells: DataFrame, sets: DataFrame, scheme: PartEnum) ->
             "pivot",
             "set_id",
             size.alias("n_shingles"),
-            scheme.links(overlap, size, other_size).alias("linked"),
+            "reach",
+            F.col("pivot").alias("centre"),
+            scheme.links(overlap, size, other_size).alias("settled"),
             (overlap / (size + other_size - overlap)).alias("similarity"),
         )
     )
 
 
-def _pivot_links(members: DataFrame) -> DataFrame:
-    linked = members.where("linked").select("set_id", "pivot", "similarity")
-    return linked.toDF("node", "neighbour", "similarity")
+def _recentre_crowded_cells(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The same members, around a new centre where the pivot left over a block of them unsettled.
+
+    The pivot and one block of such a cell are its panel, whose best linked set becomes the centre.
+    Every other block meets the panel once, and a path of any length in that tile settles a member.
+    """
+
+    def settle(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("set_id")
+        linked, _ = _compare_all(tile, scheme)
+        panel = np.flatnonzero(tile["block"].to_numpy() == 0)
+        centre = panel[linked[np.ix_(panel, panel)].sum(axis=1).argmax()]
+        roots = _roots(linked)
+        found = pa.table(
+            {name: tile[name] for name in ("pivot", "set_id", "n_shingles", "reach")}
+            | {"centre": pa.repeat(tile["set_id"][centre], len(tile))}
+            | {"settled": roots == roots[centre]}
+        )
+        return found.filter(tile["reports"])
+
+    cells = members.groupBy("pivot").agg(
+        F.ceil(F.sum(_room())).alias("n_blocks"),
+        F.sum(F.when(~F.col("settled"), _room())).alias("unsettled"),
+    )
+    crowded = materialise(cells.where("unsettled > 1 AND n_blocks > 1"))
+    if crowded.isEmpty():
+        return members
+    marked = lookup(members, crowded.select("pivot", "n_blocks"), "pivot")
+    pivots = crowded.selectExpr("pivot", "pivot AS set_id", "n_blocks", "0L AS block")
+    recentred = (
+        marked.where("n_blocks IS NOT NULL")
+        .withColumn("block", F.pmod("set_id", "n_blocks"))
+        .unionByName(pivots, allowMissingColumns=True)
+        .selectExpr("*", "explode(if(block = 0, sequence(1L, n_blocks - 1), array(block))) AS tile")
+        .withColumn("reports", F.expr("set_id != pivot AND tile = greatest(block, 1)"))
+        .join(sets.select("set_id", "shingles"), "set_id")
+        .groupBy("pivot", "tile")
+        .applyInArrow(settle, members.schema)
+    )
+    return materialise(recentred.unionByName(marked.where("n_blocks IS NULL").drop("n_blocks")))
 
 
 def _compare_in_tiles(
@@ -76,13 +121,9 @@ def _compare_in_tiles(
     """The edges that `choose` takes from each tile's matrix of links."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        shingles = ShingleSets.from_arrow(tile["shingles"].combine_chunks())
-        sizes, overlaps = shingles.sizes(), count_overlaps(shingles)
-        linked = scheme.links(overlaps, sizes[:, None], sizes)
-        np.fill_diagonal(linked, False)
+        linked, similarities = _compare_all(tile, scheme)
         a, b = choose(linked)
-        similarity = overlaps[a, b] / (sizes[a] + sizes[b] - overlaps[a, b])
-        ids = tile["set_id"]
+        ids, similarity = tile["set_id"], similarities[a, b]
         return pa.table({"node": ids.take(a), "neighbour": ids.take(b), "similarity": similarity})
 
     return (
@@ -94,31 +135,74 @@ def _compare_in_tiles(
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """(set_id, pivot, low, high): two members of a cell share a tile unless both are `settled`.
+    """(set_id, pivot, low, high): members within each other's reach meet, unless both are settled.
 
-    A cell's unsettled members are hashed into its first blocks, and its settled ones into the rest.
+    The unsettled members of each block seek among the blocks of their cell. A tile gets only those
+    members of its two blocks that the `bounds` of the other side leave a chance.
     """
-    room = f"least(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1)"
-    cells = members.groupBy("pivot").agg(
-        F.expr(f"ceil(sum(if(settled, 0, {room}))) AS n_open"),
-        F.expr(f"ceil(sum(if(settled, {room}, 0))) AS n_settled"),
-        F.expr("count(*) AS n_members"),
-    )
-    cells = materialise(cells.where("n_open > 0 AND n_members > 1"))
-    block = "if(settled, n_open + pmod(set_id, n_settled), pmod(set_id, n_open))"
-    partners = "sequence(0L, if(settled, n_open, n_open + n_settled) - 1)"
-    return (
-        lookup(members, cells, "pivot")
-        .where("n_members IS NOT NULL")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
-        .where("block != other OR n_open + n_settled = 1")
-        .select(
-            "set_id",
+
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        bounds = "struct(block, count(*) AS n, min(n_shingles) AS smallest, max(reach) AS reach)"
+        return rows.groupBy("pivot", "block").agg(F.expr(bounds).alias(name)).drop("block")
+
+    members = materialise(_in_blocks(members))
+    seekers = blocks_of(members.where("NOT settled"), "seeker")
+    sides = (
+        lookup(seekers, blocks_of(members, "sought"), "pivot")
+        .where("sought.smallest <= seeker.reach AND seeker.smallest <= sought.reach")
+        .where("sought.block != seeker.block OR sought.n > 1")
+        .selectExpr(
             "pivot",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
+            "least(seeker.block, sought.block) AS low",
+            "greatest(seeker.block, sought.block) AS high",
+            "stack(2, seeker.block, true, sought, sought.block, false, seeker)"
+            " AS (block, seeks, bounds)",
         )
     )
+    return (
+        members.join(sides, ["pivot", "block"])
+        .where("n_shingles <= bounds.reach AND bounds.smallest <= reach")
+        .where("NOT (seeks AND settled)")
+        .select("set_id", "pivot", "low", "high")
+        .distinct()
+    )
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members of cells that are not all settled, each with its `block`.
+
+    A cell fills its blocks layer by layer: unsettled members first, and small ones first. Only the
+    layers' totals are ordered, and a member's place within its layer is drawn by hash.
+    """
+    members = members.withColumn("layer", F.struct("pivot", "settled", "n_shingles"))
+    order = Window.partitionBy("layer.pivot").orderBy("layer")
+    layers = (
+        members.groupBy("layer")
+        .agg(F.sum(_room()).alias("room"))
+        .withColumn("start", F.sum("room").over(order) - F.col("room"))
+        .withColumn("all_settled", F.first("layer.settled").over(order))
+        .where("NOT all_settled")
+    )
+    block = f"floor(start + room * pmod(set_id, {_FRACTIONS}) / {_FRACTIONS}) AS block"
+    return (
+        lookup(members, materialise(layers), "layer")
+        .where("room IS NOT NULL")
+        .selectExpr("pivot", "set_id", "n_shingles", "reach", "settled", block)
+    )
+
+
+def _room() -> Column:
+    """The share of a block that a member takes."""
+    return F.expr(f"least(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1)")
+
+
+def _compare_all(tile: pa.Table, scheme: PartEnum) -> tuple[np.ndarray, np.ndarray]:
+    """For each two different sets of a tile: whether they link, and their similarity."""
+    shingles = ShingleSets.from_arrow(tile["shingles"].combine_chunks())
+    sizes, overlaps = shingles.sizes(), count_overlaps(shingles)
+    np.fill_diagonal(overlaps, 0)
+    similarities = overlaps / (sizes[:, None] + sizes - overlaps)
+    return scheme.links(overlaps, sizes[:, None], sizes), similarities
 
 
 def count_overlaps(sets: ShingleSets) -> np.ndarray:
@@ -146,13 +230,19 @@ def count_overlaps(sets: ShingleSets) -> np.ndarray:
     return overlaps
 
 
-def _spanning_forest(linked: np.ndarray) -> Pairs:
-    """An edge from every node to the first node of its component."""
-    root = np.full(len(linked), -1)
-    for start in np.flatnonzero(linked.any(axis=1)):
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """The first node of each node's component."""
+    root = np.where(linked.any(axis=1), -1, np.arange(len(linked)))
+    for start in np.flatnonzero(root < 0):
         frontier = [start] if root[start] < 0 else []
         while len(frontier):
             root[frontier] = start
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & (root < 0))
-    nodes = np.flatnonzero((root >= 0) & (root != np.arange(len(root))))
+    return root
+
+
+def _spanning_forest(linked: np.ndarray) -> Pairs:
+    """An edge from every node to the first node of its component."""
+    root = _roots(linked)
+    nodes = np.flatnonzero(root != np.arange(len(root)))
     return nodes, root[nodes]

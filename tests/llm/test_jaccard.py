@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blocktally.llm import queries
-from blocktally.llm.jaccard import PartEnum, near_duplicate_groups, similar_pairs
+from blocktally.llm.jaccard import PartEnum, near_duplicate_groups, similar_pairs, verify
 from blocktally.llm.jaccard.shingles import ShingleSets
 from tests.comparison import assert_rows
 from tests.llm.corpus import Prose, assert_meets_sql, documents, in_order, numbered, odd_rows
@@ -45,18 +46,54 @@ def brute_force_links(rows, scheme):
             yield i, j, overlap / (len(a) + len(b) - overlap)
 
 
-def test_groups_match_brute_force(large_spark, small_batches):
-    docs = documents(large_spark, corpus())
-    rows = in_order(docs)
+def brute_force_groups(rows):
+    """(doc_id, n_shingles, component_id) of each of `rows`."""
     leaders = list(range(len(rows)))
     for i, j, _ in brute_force_links(rows, PartEnum()):
         first, second = sorted((leaders[i], leaders[j]))
-        leaders = [first if leader == second else leader for leader in leaders]
-    expected = [
+        if first != second:
+            leaders = [first if leader == second else leader for leader in leaders]
+    return [
         (doc_id, len(shingles_of(text, 5)), rows[leader][0])
         for (doc_id, text), leader in zip(rows, leaders)
     ]
-    assert_rows(near_duplicate_groups(docs), expected)
+
+
+def form_letters(prose):
+    """One body with endings of many lengths. The longer endings keep a letter from any link."""
+    body = prose.sentence(184)
+    return [f"{body} {prose.sentence(25 + n % 30)}" for n in range(720)]
+
+
+def form_letters_with_a_poor_pivot(prose):
+    """The last text but one has no shingle of its own, yet links with none of the letters."""
+    letters = form_letters(prose)
+    outlier = f"{letters[0]} {prose.sentence(20)}"
+    return [*letters, outlier, f"{outlier} again"]
+
+
+def loose_copies(prose):
+    original = prose.sentence(200)
+    return [original, *(prose.reworded(original, 0.025) for _ in range(240))]
+
+
+def test_groups_match_brute_force(large_spark, small_batches):
+    docs = documents(large_spark, corpus())
+    assert_rows(near_duplicate_groups(docs), brute_force_groups(in_order(docs)))
+
+
+def test_a_crowd_around_one_original_matches_brute_force(spark, small_batches):
+    docs = documents(spark, numbered(loose_copies(Prose())))
+    assert_rows(near_duplicate_groups(docs), brute_force_groups(in_order(docs)))
+
+
+@pytest.mark.parametrize("family", [form_letters, form_letters_with_a_poor_pivot])
+def test_a_large_family_is_grouped_without_meeting_in_all_pairs(spark, small_batches, family):
+    texts = family(Prose())
+    docs = documents(spark, numbered(texts))
+    with patch.object(verify, "_tiles", wraps=verify._tiles) as tiles:
+        assert_rows(near_duplicate_groups(docs), brute_force_groups(in_order(docs)))
+    assert verify._tiles(*tiles.call_args.args).count() < 3 * len(texts)
 
 
 @pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(40, 3, parts=4, tolerated=2, spare=1)])
