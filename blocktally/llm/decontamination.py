@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blocktally.llm.batches import Batches, per_worker, slices
 from blocktally.llm.documents import KEY, annotate, keyed_texts
 from blocktally.llm.hashing import Words
-from blocktally.llm.latent import fit_basis, inverse_document_frequencies
+from blocktally.llm.latent import VECTOR_WEIGHT, fit_basis, inverse_document_frequencies
 from blocktally.llm.passages import (
     BLOCK_WORDS,
     PASSAGE_WORDS,
@@ -31,8 +31,6 @@ from blocktally.workspace import materialise
 
 LEAK_SCHEMA = "place long, digest long, item_id long, overlap double, has_answer boolean"
 SCORES_AT_ONCE = 1 << 19
-# The latent vectors of a text take several times its bytes.
-_SEARCH_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -44,8 +42,8 @@ class LeakSettings:
     `min_overlap`, or `min_overlap_with_answer` and the item's answer word for word. An item without
     an answer has its last `closing_words` words for one. Items under `min_item_words` are ignored.
 
-    The space is fitted on documents drawn by hash, about `sample_bytes` of them; IDF and the search
-    cover all. The benchmark is broadcast in blocks of `block_chars`, each searched by itself.
+    IDF, the fit of the space and the search each cover all documents. The benchmark is broadcast
+    in blocks of `block_chars`, each fitted and searched by itself.
     """
 
     min_overlap: float = 0.6
@@ -54,7 +52,6 @@ class LeakSettings:
     min_item_words: int = 5
     min_cosine: float = 0.3
     rank: int = 192
-    sample_bytes: int = 8 << 20
     block_chars: int = 1 << 19
 
 
@@ -69,14 +66,11 @@ def mark_contamination(
     columns and empty tables are treated as `documents` says.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    idf = inverse_document_frequencies(texts, n_texts)
-    drawn = F.pmod(F.xxhash64(*KEY), F.lit(n_bytes or 1)) < settings.sample_bytes
-    sample = materialise(texts.where(drawn).select("text").distinct())
+    idf = inverse_document_frequencies(texts, texts.count())
 
     found = [spark.createDataFrame([], LEAK_SCHEMA).limit(0)]
     for items in _blocks(benchmark, settings):
-        detector = per_worker(spark, LeakDetector(items, idf, sample, settings))
+        detector = per_worker(spark, LeakDetector(items, idf, texts, settings))
         found.append(materialise(texts.mapInArrow(lambda rows: detector().scan(rows), LEAK_SCHEMA)))
     leak = F.struct("item_id", "overlap", "has_answer")
     findings = (
@@ -132,11 +126,9 @@ class Item(NamedTuple):
 
 
 class LeakDetector:
-    """One block of the benchmark in a latent space that is fitted to it and to `sample`."""
+    """One block of the benchmark in a latent space that is fitted to it and to `texts`."""
 
-    def __init__(
-        self, items: list[Row], idf: np.ndarray, sample: DataFrame, settings: LeakSettings
-    ):
+    def __init__(self, items: list[Row], idf: np.ndarray, texts: DataFrame, settings: LeakSettings):
         self._settings = settings
         words = plain_words(pa.array([item.text for item in items]))
         answers = plain_words(pa.array([item.answer for item in items]))
@@ -148,7 +140,7 @@ class LeakDetector:
 
         self._vocabulary = Vocabulary(idf, np.unique(terms_of(words.hashes)))
         queries = PassageMatrix(words, self._vocabulary)
-        self._basis = fit_basis(sample, queries, self._vocabulary, settings.rank)
+        self._basis = fit_basis(texts, queries, self._vocabulary, settings.rank)
         self._query_item, self._query_number = queries.text, queries.number
         vectors = queries.times(self._basis)
         self._query_lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
@@ -159,7 +151,7 @@ class LeakDetector:
 
     def scan(self, batches: Batches) -> Batches:
         """A row of `LEAK_SCHEMA` for each item in each text, from the place where it fits best."""
-        for batch in slices(batches, weight=_SEARCH_WEIGHT):
+        for batch in slices(batches, weight=VECTOR_WEIGHT):
             words = plain_words(batch["text"])
             texts, best = _by_text(words), {}
             for row, item, block in self.candidates(words):

@@ -4,6 +4,8 @@ The matrix is never formed. Each task multiplies its own passages with a thin ba
 products up, and only that sum, one row per column of the matrix, is orthogonalised centrally.
 """
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,10 @@ POWER_ITERATIONS = 1
 # Terms in fewer documents than this are all equally telling, so that no single one dominates.
 RARE_SHARE = 0.01
 ROWS_PER_STRIPE = 256
+# The latent vectors of a text take several times its bytes.
+VECTOR_WEIGHT = 4
+# Eigenvalues under this share of the largest are rounding noise.
+_NOISE = 1e-6
 
 
 def inverse_document_frequencies(texts: DataFrame, n_texts: int) -> np.ndarray:
@@ -59,6 +65,9 @@ def fit_basis(
 
     Both halves weigh the same however many rows they have, so the space describes the corpus but
     still tells the queries apart. The random start is drawn from the span of the queries.
+
+    Each power iteration reads all `texts` once. The vectors then come from the Nyström form of the
+    last product (section 5.4 of the paper), which takes no further pass.
     """
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
@@ -66,11 +75,13 @@ def fit_basis(
         return of_queries + _mean_gram_times(texts, vocabulary, basis)
 
     draws = np.random.default_rng(0).standard_normal((len(queries.text), rank + OVERSAMPLING))
-    basis = np.linalg.qr(queries.transposed_times(draws)).Q
+    product = queries.transposed_times(draws)
     for _ in range(POWER_ITERATIONS):
-        basis = np.linalg.qr(gram_times(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors
-    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+        basis = np.linalg.qr(product).Q
+        product = gram_times(basis)
+    values, rotation = np.linalg.eigh(basis.T @ product)
+    root = product @ rotation / np.sqrt(np.maximum(values, _NOISE * values[-1]))
+    return np.linalg.svd(root, full_matrices=False).U[:, :rank].astype(np.float32)
 
 
 def _mean_gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
@@ -80,7 +91,7 @@ def _mean_gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray
 
     def multiply(batches: Batches) -> Batches:
         total, n_passages = np.zeros(basis.shape), 0
-        for batch in slices(batches):
+        for batch in slices(batches, weight=VECTOR_WEIGHT):
             matrix = PassageMatrix(plain_words(batch["text"]), vocabulary)
             total += matrix.transposed_times(matrix.times(basis))
             n_passages += len(matrix.text)
@@ -89,14 +100,21 @@ def _mean_gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray
             {"first_row": edges[:-1], "n_passages": [n_passages] * len(sums), "sums": sums}
         )
 
-    def add(stripes: pa.Table) -> pa.Table:
-        sums = unpack(stripes["sums"], np.float64)[0].reshape(len(stripes), -1).sum(axis=0)
-        n_passages = stripes["n_passages"].to_numpy().sum(keepdims=True)
-        columns = stripes["first_row"][:1], n_passages, [sums.tobytes()]
-        return pa.table(list(columns), stripes.column_names)
+    def add(batches: Batches) -> Batches:
+        # A stripe comes once from every task, so only its running sum is held.
+        sums, counts = {}, Counter()
+        for batch in slices(batches, "sums"):
+            for row, n_passages, values in zip(*batch.to_pydict().values()):
+                sums[row] = sums.get(row, 0) + np.frombuffer(values)
+                counts[row] += n_passages
+        for row, total in sums.items():
+            yield pa.record_batch(
+                {"first_row": [row], "n_passages": [counts[row]], "sums": [total.tobytes()]}
+            )
 
     by_task = texts.select("text").mapInArrow(multiply, schema)
-    stripes = by_task.groupBy("first_row").applyInArrow(add, schema).toArrow().sort_by("first_row")
+    added = by_task.repartition("first_row").mapInArrow(add, schema)
+    stripes = added.toArrow().sort_by("first_row")
     if not len(stripes):
         return np.zeros(basis.shape)
     total = unpack(stripes["sums"], np.float64)[0].reshape(basis.shape)

@@ -17,6 +17,7 @@ TERM_BITS = 20
 N_TERMS = 1 << TERM_BITS
 _PADDING = N_TERMS
 _BLOCKS_IN_CACHE = 512
+_GROUP_BLOCKS = 16
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -66,23 +67,37 @@ class PassageMatrix:
     def times(self, dense: np.ndarray) -> np.ndarray:
         """This matrix times one with a row per column of it."""
         table = np.pad(dense * self._column_idf, ((0, 1), (0, 0))).astype(np.float32)
-        sums = np.zeros((len(self._columns), dense.shape[1]), np.float32)
-        for first in range(0, len(sums), _BLOCKS_IN_CACHE):
-            blocks = slice(first, first + _BLOCKS_IN_CACHE)
-            for columns in self._columns[blocks].T:
-                sums[blocks] += table.take(columns, axis=0)
-        return self._of_passages(sums) / self._lengths
+        return self._of_passages(_sum_rows(table, self._columns)) / self._lengths
 
     def transposed_times(self, dense: np.ndarray) -> np.ndarray:
         """The transpose of this matrix times one with a row per passage."""
-        of_blocks = np.zeros((len(self._columns), dense.shape[1]))
-        for half in range(2):
-            of_blocks[self._first + half] += dense / self._lengths
-        n_columns = len(self._column_idf)
-        block, word = np.nonzero(self._columns < n_columns)
-        columns = self._columns[block, word]
-        sums = [np.bincount(columns, values[block], n_columns) for values in of_blocks.T]
-        return np.transpose(sums) * self._column_idf
+        starting = np.zeros((len(self._columns) + 2, dense.shape[1]), np.float32)
+        starting[self._first + 1] = dense / self._lengths
+        of_blocks = starting[1:] + starting[:-1]
+
+        # The blocks of each column are listed in groups, padded with the last row, which is zero.
+        n_columns, columns = len(self._column_idf), self._columns.ravel()
+        counts = np.bincount(columns, minlength=n_columns)[:n_columns]
+        order = np.argsort(columns.astype(np.min_scalar_type(n_columns)), kind="stable")
+        first_groups = offsets_of(-(-counts // _GROUP_BLOCKS))
+        groups = np.full((first_groups[-1], _GROUP_BLOCKS), len(self._columns))
+        column, index = enumerate_runs(counts)
+        blocks = order[: len(column)] // BLOCK_WORDS
+        groups.ravel()[first_groups[column] * _GROUP_BLOCKS + index] = blocks
+
+        sums, used = np.zeros((n_columns, dense.shape[1])), np.flatnonzero(counts)
+        sums[used] = np.add.reduceat(_sum_rows(of_blocks, groups), first_groups[used])
+        return sums * self._column_idf
 
     def _of_passages(self, of_blocks: np.ndarray) -> np.ndarray:
         return (of_blocks[:-1] + of_blocks[1:])[self._first]
+
+
+def _sum_rows(table: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each row of `groups`, the sum of the rows of `table` that it lists."""
+    sums = np.zeros((len(groups), table.shape[1]), table.dtype)
+    for first in range(0, len(sums), _BLOCKS_IN_CACHE):
+        part = slice(first, first + _BLOCKS_IN_CACHE)
+        for rows in groups[part].T:
+            sums[part] += table.take(rows, axis=0)
+    return sums

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from blocktally.llm import decontamination
 from blocktally.llm.decontamination import LeakSettings, mark_contamination
 from blocktally.llm.documents import keyed_texts
-from blocktally.llm.latent import fit_basis, inverse_document_frequencies
-from blocktally.llm.passages import PassageMatrix, Vocabulary, plain_words, terms_of
+from blocktally.llm.latent import fit_basis, idf_of, inverse_document_frequencies
+from blocktally.llm.passages import N_TERMS, PassageMatrix, Vocabulary, plain_words, terms_of
 from tests.comparison import assert_rows
 from tests.llm.corpus import Prose, documents, numbered, odd_rows
 from tests.tables import frame
@@ -81,6 +82,30 @@ def test_randomised_svd_is_nearly_as_good_as_the_exact_one(spark):
     assert np.linalg.norm(dense @ basis) > 0.97 * best
 
 
+def test_the_space_is_fitted_on_every_document_of_a_large_corpus(spark, monkeypatch):
+    n_fitted = []
+
+    def counting_fit(texts, *rest):
+        n_fitted.append(texts.count())
+        return fit_basis(texts, *rest)
+
+    monkeypatch.setattr(decontamination, "fit_basis", counting_fit)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat(md5(string(id)) || ' ', 1500) text")
+    marked = mark_contamination(docs, frame(spark, BENCHMARK, [(1, Prose().sentence(20))]))
+    assert n_fitted == [400]
+    assert marked.where("NOT contaminated").count() == 400
+
+
+@pytest.mark.parametrize("texts", [[""], ["x1 x2"], [*Prose().lines(40, 50), "", "x1"]])
+def test_the_transposed_product_is_that_of_the_dense_matrix(texts):
+    terms = np.unique(terms_of(plain_words(pa.array(Prose().lines(20, 50))).hashes))
+    vocabulary = Vocabulary(idf_of(np.arange(N_TERMS) % 50, 50), terms)
+    matrix = PassageMatrix(plain_words(pa.array(texts)), vocabulary)
+    factor = np.random.default_rng(0).standard_normal((len(matrix.text), 3))
+    expected = matrix.times(np.eye(len(terms))).T @ factor
+    assert matrix.transposed_times(factor) == pytest.approx(expected, abs=1e-5)
+
+
 def test_empty_tables(spark):
     item = [(1, Prose().sentence(20))]
     assert mark_contamination(documents(spark, []), frame(spark, BENCHMARK, item)).collect() == []
