@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blocktally.filesystem import FileSystem
+from blocktally.workspace import small_tasks
 
 APPENDS_PER_COMPACTION = 64
 
@@ -159,12 +160,13 @@ class VersionedTable:
         """Write to a new folder, and return the folders in it that hold data."""
         folder = f"write=w{uuid.uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if not self.partition_by:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        with small_tasks(rows):
+            if not self.partition_by:
+                rows.write.parquet(f"{self.path}/{folder}")
+                return [folder]
+            # Rebalancing gathers each partition into few files, yet splits one that is too large.
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer.parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in self._files.names(f"{folder}/{self.partition_by}=*")]
 
     def _commit(self, before: Version, folders: list[str], progress: dict[str, Any]) -> None:
