@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.masks import mask_number, mask_of
 from blocktally.functions.times import MINUTE, Ticks, elapsed, micros
 from blocktally.sources import Source
+from blocktally.workspace import materialise, small_tasks
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -31,6 +32,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once, and all columns share one shuffle. Whole numbers and times are grouped
     64 at a time under a bit mask, which shrinks that shuffle for ids and other dense columns.
+    A task holds the distinct values that it meets, so the count runs at once, in `small_tasks`.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
     first_positions = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
@@ -45,6 +47,8 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("count(text) + coalesce(sum(bit_count(mask)), 0) AS n_distinct"),
         F.expr("max(length(text)) AS max_length"),
     )
+    with small_tasks(cells):
+        figures = materialise(figures)
     # Starting from the list of columns keeps those of empty tables.
     directory = cells.sparkSession.tvf.posexplode(F.lit([list(column) for column in columns]))
     return (

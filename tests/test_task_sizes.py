@@ -41,6 +41,7 @@ def most_tasks(spark, action):
     "name",
     [
         "labelled_deliveries",
+        "source_profile",
     ],
 )
 def test_a_task_takes_at_most_16_mb_of_deliveries(coarse_spark, tmp_path, name):
