@@ -25,6 +25,7 @@ from blocktally.streaming.late_rows import LateRowsStream
 from blocktally.streaming.live_share import LiveOrgShareStream
 from blocktally.streaming.profits import ProfitMatchStream
 from blocktally.streaming.registry import RegistryStream
+from blocktally.workspace import small_tasks
 
 # Each streaming job, the tables it streams, and the static tables it is set up with.
 STREAMS = {
@@ -110,7 +111,8 @@ def stream(source: Folder, args: Namespace) -> None:
     every = timedelta(seconds=args.every) if args.every else None
     options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
     streams = [source.stream(table, **options) for table in streamed]
-    job.start(*streams, every=every).awaitTermination()
+    with small_tasks(*streams):
+        job.start(*streams, every=every).awaitTermination()
 
 
 def query(source: Folder, args: Namespace) -> None:

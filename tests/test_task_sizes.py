@@ -43,6 +43,7 @@ def most_tasks(spark, action):
         "labelled_deliveries",
         "source_profile",
         "deliveries_incremental_load",
+        "stream_threshold_alerts",
     ],
 )
 def test_a_task_takes_at_most_16_mb_of_deliveries(coarse_spark, tmp_path, name):
