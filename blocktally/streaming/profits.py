@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blocktally.functions.times import DAY, EPOCH, HOUR, MICROSECOND, Ticks, micros, utc_date
 from blocktally.streaming.job import StreamJob, holds_batch
-from blocktally.workspace import materialise
+from blocktally.workspace import materialise, small_tasks
 
 MEASURED_WITHIN = HOUR
 LATENESS = 5 * DAY
@@ -77,12 +77,10 @@ class ProfitMatchStream(StreamJob):
             return
         newest = self.waiting.progress().get("newest_micros", [_NO_TIME, _NO_TIME])
         in_time = batch.where(F.unix_micros("time") >= min(newest) - micros(self.lateness))
-        events = materialise(
-            in_time.withColumn("is_new", F.lit(True))
-            .unionByName(self.waiting.read().drop("date").withColumn("is_new", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.every("is_new").alias("is_new"))
-        )
+        waiting = self.waiting.read().drop("date").withColumn("is_new", F.lit(False))
+        both = in_time.withColumn("is_new", F.lit(True)).unionByName(waiting)
+        with small_tasks(both):
+            events = materialise(both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new")))
         if not holds_batch(self.matches, batch_id):
             self.matches.accrue(match_profits(events), batch_id=batch_id)
 

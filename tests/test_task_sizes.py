@@ -44,6 +44,7 @@ def most_tasks(spark, action):
         "source_profile",
         "deliveries_incremental_load",
         "stream_threshold_alerts",
+        "stream_profit_match",
     ],
 )
 def test_a_task_takes_at_most_16_mb_of_deliveries(coarse_spark, tmp_path, name):
