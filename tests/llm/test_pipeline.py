@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from blocktally.llm import decontamination
 from blocktally.llm.tokenizer_files import load_tokenizer
 from blocktally.workspace import materialise
 from tests.comparison import assert_rows
@@ -47,6 +48,24 @@ def test_each_stage_takes_odd_rows(spark, tmp_path):
     assert counts == [6, len(rows), len(rows) - 1, len(rows), len(rows)]
 
 
+def test_decontamination_weighs_and_fits_on_every_document(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def measured(step):
+        def run(texts, *rest):
+            sizes.append(tuple(texts.selectExpr("count(*)", "sum(length(text))").first()))
+            return step(texts, *rest)
+
+        return run
+
+    for name in ("inverse_document_frequencies", "fit_basis"):
+        monkeypatch.setattr(decontamination, name, measured(getattr(decontamination, name)))
+    write_benchmark(spark, tmp_path, [Prose().sentence(30)])
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat(md5(string(id)) || ' ', 1500) text")
+    assert corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).count() == 400
+    assert sizes == [(400, 400 * 33 * 1500)] * 2
+
+
 def test_empty_table(spark, tmp_path):
     write_benchmark(spark, tmp_path, [])
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
