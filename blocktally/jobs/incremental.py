@@ -16,7 +16,7 @@ from blocktally.functions.times import EPOCH, MICROSECOND, as_utc, instant, utc_
 from blocktally.plans.reports.counts import daily_counts
 from blocktally.sinks import VersionedTable
 from blocktally.sources.schemas import as_ddl, column_types
-from blocktally.workspace import checkpoint
+from blocktally.workspace import checkpoint, materialise, small_tasks
 
 _BEGINNING = datetime.min.replace(tzinfo=UTC)
 
@@ -56,8 +56,10 @@ class IncrementalJob(ABC):
             if n_rows == taken.count():
                 return False
             limit = mark if last is None else EPOCH + last * MICROSECOND
-            # Rows beyond the mark may still be coming in, so they are read only once.
-            seen, beyond = taken, checkpoint(arrivals.where(~_arrived_before(limit)))
+            # Rows beyond the mark may still be coming in, so they are read only once. A bulk import
+            # may put all rows there, and later steps cannot split the parts of a checkpoint.
+            with small_tasks(arrivals):
+                seen, beyond = taken, checkpoint(arrivals.where(~_arrived_before(limit)))
             arrivals = arrivals.where(_arrived_before(limit)).union(beyond)
         folder = f"_taken/{uuid.uuid4().hex}"
         beyond.write.parquet(f"{self.table.path}/{folder}")
@@ -84,16 +86,18 @@ class DeliveryLoad(IncrementalJob):
         super().__init__(VersionedTable(spark, path, schema, "insert_date"))
 
     def summary(self) -> DataFrame:
-        """Rows, distinct builders and last arrival that each load added to each date."""
-        return (
-            self.table.read()
-            .groupBy("load_no", "insert_date")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_distinct("builder_pubkey").alias("n_builders"),
-                F.max("arrived_at").alias("last_arrival"),
-            )
+        """Rows, distinct builders and last arrival that each load added to each date.
+
+        A task holds the distinct keys that it meets, so the count runs at once, in `small_tasks`.
+        """
+        stored = self.table.read()
+        added = stored.groupBy("load_no", "insert_date").agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("builder_pubkey").alias("n_builders"),
+            F.max("arrived_at").alias("last_arrival"),
         )
+        with small_tasks(stored):
+            return materialise(added)
 
     def _store(self, arrivals: DataFrame, seen: DataFrame, **progress: Any) -> None:
         # Copies share their `arrived_at`, so no stored row but those `seen` can come again.

@@ -1,11 +1,17 @@
 """Jobs that sort or group single rows answer more input with more tasks, not larger ones."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from blocktally import workspace
 from blocktally.catalogue import ready_made_queries
+from blocktally.jobs.incremental import DailyCountsRefresh, DeliveryLoad
+from blocktally.sources import Folder
 from blocktally.sources.schemas import SCHEMAS
-from tests.tables import add_file, delivery
+from tests.comparison import assert_rows
+from tests.tables import END, NOON, add_file, delivery, frame
 
 N_FILES = 7
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -31,7 +37,7 @@ def most_tasks(spark, action):
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         return max(tracker.getJobIdsForGroup())
 
-    first = marker_job()
+    first = marker_job() + 1
     action()
     stages = [x for job in range(first, marker_job()) for x in tracker.getJobInfo(job).stageIds]
     return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
@@ -56,6 +62,27 @@ def test_a_task_takes_at_most_16_mb_of_deliveries(coarse_spark, tmp_path, name):
     assert most_tasks(coarse_spark, lambda: query(coarse_spark, str(tmp_path)).collect()) >= N_FILES
 
 
+@pytest.mark.parametrize("kind", [DeliveryLoad, DailyCountsRefresh])
+def test_rows_that_arrived_at_once_are_split_too(coarse_spark, tmp_path, monkeypatch, kind):
+    for _ in range(N_FILES):
+        add_file(tmp_path, "deliveries", [delivery("key", arrived_at=END)])
+    job, stored = kind(coarse_spark, tmp_path / "stored"), []
+    monkeypatch.setattr(job, "_store", lambda arrivals, seen, **progress: stored.append(arrivals))
+    job.run(Folder(coarse_spark, tmp_path).table("deliveries"))
+    (arrivals,) = stored
+    by_task = arrivals.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert_rows(by_task.select("count"), [(1,)] * N_FILES)
+
+
+def test_the_summary_of_a_load_takes_at_most_16_mb_a_task(coarse_spark, tmp_path):
+    times = [NOON - timedelta(days=days) for days in range(N_FILES)]
+    rows = [delivery(key, time, END) for time in times for key in ("a", "a", "b", None)]
+    load = DeliveryLoad(coarse_spark, tmp_path)
+    load.run(frame(coarse_spark, "deliveries", rows))
+    expected = [(1, time.date(), 4, 2, END) for time in times]
+    assert most_tasks(coarse_spark, lambda: assert_rows(load.summary(), expected)) >= N_FILES
+
+
 @pytest.mark.parametrize("n_rows, n_partitions", [(1, 1), (1 << 27, 256), (1 << 30, 2048)])
 def test_shuffle_partitions_grow_with_the_input(coarse_spark, n_rows, n_partitions):
     rows = coarse_spark.range(n_rows)
